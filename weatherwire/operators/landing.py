@@ -97,3 +97,13 @@ def reconcile(topic_records: DataFrame, landed: DataFrame) -> DataFrame:
         F.coalesce("topic_messages", F.lit(0)).alias("topic_messages"),
         F.coalesce("landing_files", F.lit(0)).alias("landing_files"),
     )
+
+
+def replay_readings(archived: DataFrame) -> DataFrame:
+    """Readings of archived files, parsed and typed exactly as topic payloads are:
+    (path, channel_id, Year, Month, Day, Time, Sensor, Value)."""
+    from weatherwire.operators.messages import parse_payload_column
+    from weatherwire.operators.readings import readings_long
+
+    msgs = parse_payload_column(archived, "value")
+    return readings_long(msgs, keep=["path", "channel_id"])

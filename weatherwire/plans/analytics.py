@@ -159,3 +159,18 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = _elements(spark, tables_dir)
     zoned = S.with_zone(e, tables.stations(spark, tables_dir))
     return MD.anomaly_scores(zoned)
+
+
+def latest_reading_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's latest finite value of each sensor by event time (ties: later
+    arrival, then partition, then offset)."""
+    from weatherwire.functions import is_finite
+    from weatherwire.operators.readings import sensor_values
+
+    msgs = M.timed(_messages(spark, tables_dir))
+    v = sensor_values(msgs, DEFAULT_SPEC, keep=["channel_id", "event_time", "timestamp", "partition", "offset"])
+    v = v.where(is_finite(F.col("Value")))
+    best = F.max(F.struct("event_time", "timestamp", "partition", "offset", "Value"))
+    return v.groupBy("channel_id", "Sensor").agg(best.alias("_b")).select(
+        "channel_id", "Sensor", "_b.event_time", "_b.Value"
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from weatherwire.operators import landing as L
 from weatherwire.operators import messages as M
-from weatherwire.operators import readings as R
 from weatherwire.sources import tables
 
 
@@ -42,14 +41,7 @@ def topic_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     return L.reconcile(topic_side, landed)
 
 
-def replay_readings(archived: DataFrame) -> DataFrame:
-    """Readings of archived files, parsed and typed exactly as topic payloads are:
-    (path, channel_id, Year, Month, Day, Time, Sensor, Value)."""
-    msgs = M.parse_payload_column(archived, "value")
-    return R.readings_long(msgs, keep=["path", "channel_id"])
-
-
 def landing_replay_readings_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings backfilled from every archivable landed file."""
     arch = L.archive_rows(L.scan(tables.landing_files(spark, tables_dir)))
-    return replay_readings(arch)
+    return L.replay_readings(arch)
