@@ -435,6 +435,278 @@ SELECT channel_id, rank::INT AS rank, neighbor_id, distance_km FROM (
 ) WHERE rank <= 3"""
 
 
+_ZONES_CTE = """zone_names AS (
+  SELECT name FROM pg_timezone_names() WHERE name LIKE '%/%' OR name = 'UTC'
+),
+zones AS (
+  SELECT s.channel_id, z.name AS valid_zone, coalesce(z.name, 'America/Belem') AS zone
+  FROM stations s LEFT JOIN zone_names z ON z.name = regexp_replace(s.zone, '^\\s+|\\s+$', '', 'g')
+)"""
+
+READINGS_STATION_LOCAL_SQL = f"""WITH {MESSAGES_CTE}, {_ZONES_CTE},
+mz AS (
+  SELECT m.*, coalesce(z.zone, 'America/Belem') AS zone FROM messages m LEFT JOIN zones z USING (channel_id)
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT channel_id, \"partition\", \"offset\", zone, timezone('UTC', event_tz) AS event_time, "
+    f"timezone(zone, event_tz) AS local_time, '{name}' AS \"Sensor\", {measure(field)} AS \"Value\" FROM mz"
+    for field, name in SENSORS
+)
+
+READINGS_BY_FIELD_NAMES_SQL = f"""WITH {MESSAGES_CTE},
+names AS (
+  SELECT channel_id, i, regexp_replace(field_names[i], '^\\s+|\\s+$', '', 'g') AS sensor
+  FROM stations, generate_series(1, 6) t(i)
+  WHERE len(field_names) >= i AND field_names[i] IS NOT NULL
+),
+raw AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT channel_id, \"partition\", \"offset\", {i} AS i, field{i} AS raw FROM messages WHERE channel_id IS NOT NULL"
+    for i in range(1, 7)
+) + f"""
+)
+SELECT r.channel_id, r."partition", r."offset", 'field' || r.i AS field, n.sensor, {measure('r.raw')} AS value
+FROM raw r JOIN names n ON n.channel_id = r.channel_id AND n.i = r.i"""
+
+_QUARANTINE_CTE = f"""{MESSAGES_CTE},
+q AS (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+                 WHEN try(decode(value)) IS NULL THEN 'invalid_utf8'
+                 WHEN NOT is_obj THEN 'not_json_object'
+                 WHEN created_at IS NULL THEN 'missing_created_at'
+                 WHEN event_tz IS NULL THEN 'bad_created_at'
+                 WHEN entry_id IS NULL THEN 'bad_entry_id' END AS reason
+  FROM messages
+)"""
+
+MESSAGE_QUARANTINE_SQL = f"""WITH {_QUARANTINE_CTE}
+SELECT "partition", "offset", reason, value_text FROM q WHERE reason IS NOT NULL"""
+
+CHANNEL_ACTIVITY_SUMMARY_SQL = f"""WITH {_QUARANTINE_CTE}
+SELECT q.channel_id, count(*) AS row_count, count(DISTINCT ("partition", "offset")) AS messages,
+  count(DISTINCT entry_id) AS entries, timezone('UTC', min(event_tz)) AS first_event,
+  timezone('UTC', max(event_tz)) AS last_event, min(ts) AS first_arrival, max(ts) AS last_arrival,
+  count(DISTINCT ("partition", "offset")) FILTER (WHERE reason IS NOT NULL) AS malformed,
+  bool_or(s.channel_id IS NOT NULL) AS registered
+FROM q LEFT JOIN stations s ON s.channel_id = q.channel_id GROUP BY q.channel_id"""
+
+_DAILY_CTE = f"""{_KEPT_CTE}, {_ZONES_CTE},
+kz AS (
+  SELECT k.channel_id, (timezone(coalesce(z.zone, 'America/Belem'), k.event_tz))::DATE AS local_date,
+    {measure('field3')} AS h, {measure('field4')} AS t, {measure('field6')} AS p
+  FROM kept k LEFT JOIN zones z USING (channel_id)
+),
+daily AS (
+  SELECT channel_id, local_date, count(*) AS messages,
+    min(t) FILTER (WHERE {finite('t')}) AS t_min, max(t) FILTER (WHERE {finite('t')}) AS t_max,
+    avg(t::DOUBLE) FILTER (WHERE {finite('t')}) AS t_mean, avg(h::DOUBLE) FILTER (WHERE {finite('h')}) AS h_mean,
+    avg(p::DOUBLE) FILTER (WHERE {finite('p')}) AS p_mean
+  FROM kz GROUP BY channel_id, local_date
+)"""
+
+DAILY_STATION_SUMMARY_SQL = f"""WITH {_DAILY_CTE}
+SELECT * FROM daily"""
+
+TOP_HOT_STATIONS_DAILY_SQL = f"""WITH {_DAILY_CTE}
+SELECT local_date, rank::INT AS rank, channel_id, t_max FROM (
+  SELECT local_date, channel_id, t_max,
+    row_number() OVER (PARTITION BY local_date ORDER BY t_max DESC, channel_id) AS rank
+  FROM daily WHERE t_max IS NOT NULL
+) WHERE rank <= 10"""
+
+HOURLY_CLIMATOLOGY_SQL = f"""WITH {_KEPT_CTE}, {_ZONES_CTE}
+SELECT e.channel_id, e."Sensor", hour(timezone(coalesce(z.zone, 'America/Belem'), e.event_tz))::INT AS local_hour,
+  count(*) AS n, avg(e."Value"::DOUBLE) AS mean_value, stddev_samp(e."Value"::DOUBLE) AS stddev
+FROM elements e LEFT JOIN zones z USING (channel_id) GROUP BY ALL"""
+
+GAP_INTERPOLATION_SQL = f"""WITH {_KEPT_CTE},
+cands AS (SELECT channel_id, "Sensor", entry_id, event_time FROM kept_values WHERE NOT {finite('"Value"')}),
+pn AS (
+  SELECT c.*, p.event_time AS pt, p."Value" AS pv, n.event_time AS nt, n."Value" AS nv
+  FROM cands c
+  LEFT JOIN LATERAL (SELECT e.event_time, e."Value" FROM elements e
+      WHERE e.channel_id = c.channel_id AND e."Sensor" = c."Sensor" AND e.event_time < c.event_time
+      ORDER BY e.event_time DESC, e.entry_id DESC LIMIT 1) p ON true
+  LEFT JOIN LATERAL (SELECT e.event_time, e."Value" FROM elements e
+      WHERE e.channel_id = c.channel_id AND e."Sensor" = c."Sensor" AND e.event_time > c.event_time
+      ORDER BY e.event_time, e.entry_id LIMIT 1) n ON true
+)
+SELECT channel_id, "Sensor", entry_id, event_time,
+  CASE WHEN pt IS NOT NULL AND nt IS NOT NULL
+        AND epoch_us(event_time) - epoch_us(pt) <= 3600000000 AND epoch_us(nt) - epoch_us(event_time) <= 3600000000
+       THEN pv::DOUBLE + (nv::DOUBLE - pv::DOUBLE) * (epoch_us(event_time) - epoch_us(pt))::DOUBLE
+            / (epoch_us(nt) - epoch_us(pt))::DOUBLE END AS filled
+FROM pn"""
+
+REGULAR_GRID_RESAMPLE_SQL = f"""WITH {_KEPT_CTE},
+last_at AS (
+  SELECT channel_id, "Sensor", event_time, arg_max("Value", entry_id) AS v FROM elements GROUP BY ALL
+),
+bounds AS (
+  SELECT channel_id, "Sensor", time_bucket(INTERVAL 10 MINUTE, min(event_time)) AS g0,
+         time_bucket(INTERVAL 10 MINUTE, max(event_time)) AS g1
+  FROM elements GROUP BY ALL
+),
+grid AS (SELECT channel_id, "Sensor", unnest(generate_series(g0, g1, INTERVAL 10 MINUTE)) AS t FROM bounds),
+j AS (
+  SELECT g.channel_id, g."Sensor", g.t, l.event_time AS src, l.v
+  FROM grid g ASOF LEFT JOIN last_at l
+    ON g.channel_id = l.channel_id AND g."Sensor" = l."Sensor" AND g.t >= l.event_time
+)
+SELECT channel_id, "Sensor", t,
+  CASE WHEN epoch_us(t) - epoch_us(src) <= 3600000000 THEN src END AS source_time,
+  CASE WHEN epoch_us(t) - epoch_us(src) <= 3600000000 THEN v END AS value
+FROM j"""
+
+SPIKE_DETECTION_SQL = f"""WITH {_KEPT_CTE},
+nb AS (
+  SELECT *,
+    list_concat(list("Value"::DOUBLE) OVER (PARTITION BY channel_id, "Sensor" ORDER BY event_time, entry_id
+                                           ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+                list("Value"::DOUBLE) OVER (PARTITION BY channel_id, "Sensor" ORDER BY event_time, entry_id
+                                           ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)) AS ns
+  FROM elements
+),
+m AS (
+  SELECT channel_id, "Sensor", entry_id, event_time, "Value", len(ns) AS k,
+         list_aggregate(ns, 'median') AS neighbour_median FROM nb
+)
+SELECT channel_id, "Sensor", entry_id, event_time, "Value", neighbour_median,
+       "Value"::DOUBLE - neighbour_median AS deviation
+FROM m WHERE k >= 4 AND abs("Value"::DOUBLE - neighbour_median) >
+  CASE "Sensor" WHEN 'Temperature' THEN 8 WHEN 'Humidity' THEN 25 WHEN 'Pressure' THEN 15 END"""
+
+STATION_REGISTRY_VALIDATION_SQL = f"""WITH {_ZONES_CTE},
+c AS (
+  SELECT s.channel_id, [
+    CASE WHEN s.zone IS NULL THEN 'zone_missing' END,
+    CASE WHEN s.zone IS NOT NULL AND z.valid_zone IS NULL THEN 'zone_invalid' END,
+    CASE WHEN s.latitude IS NULL OR s.longitude IS NULL THEN 'no_coordinates' END,
+    CASE WHEN coalesce(s.latitude NOT BETWEEN -90 AND 90, false) OR coalesce(s.longitude NOT BETWEEN -180 AND 180, false)
+         THEN 'coordinates_out_of_range' END,
+    CASE WHEN NOT (list_contains(list_transform(s.field_names, lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))), 'humidity')
+              AND list_contains(list_transform(s.field_names, lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))), 'temperature')
+              AND list_contains(list_transform(s.field_names, lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))), 'pressure'))
+         THEN 'sensor_field_missing' END,
+    CASE WHEN s.name <> regexp_replace(s.name, '^\\s+|\\s+$', '', 'g') THEN 'name_untrimmed' END,
+    CASE WHEN NOT coalesce(contains(s.url, '/channels/' || s.channel_id::VARCHAR || '/'), false) THEN 'url_mismatch' END
+  ] AS all_issues
+  FROM stations s LEFT JOIN zones z USING (channel_id)
+)
+SELECT channel_id, list_filter(all_issues, lambda x: x IS NOT NULL) AS issues
+FROM c WHERE len(list_filter(all_issues, lambda x: x IS NOT NULL)) > 0"""
+
+REPEATED_POLL_RATE_SQL = f"""WITH {_KEPT_POLLS_CTE},
+t AS (
+  SELECT channel_id, body,
+    CASE json_type(obj, '$.created_at') WHEN 'VARCHAR' THEN json_extract_string(obj, '$.created_at')
+         WHEN 'NULL' THEN 'None' ELSE json_extract(obj, '$.created_at')::VARCHAR END AS c,
+    poll_seq, polled_at, poll_id
+  FROM kp
+),
+l AS (
+  SELECT *, lag(c) OVER w AS pc, lag(body) OVER w AS pb FROM t
+  WINDOW w AS (PARTITION BY channel_id ORDER BY poll_seq, polled_at, poll_id)
+)
+SELECT channel_id, count(*) AS kept, count(DISTINCT c) AS distinct_created_at,
+  count(*) FILTER (WHERE c = pc) AS repeats, count(*) FILTER (WHERE c = pc AND body <> pb) AS changed_payload
+FROM l GROUP BY channel_id"""
+
+TOPIC_LANDING_RECONCILIATION_SQL = f"""WITH {MESSAGES_CTE}, {_LANDING_CTE},
+t AS (
+  SELECT channel_id, created_at, count(DISTINCT ("partition", "offset")) AS topic_messages
+  FROM messages WHERE channel_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
+),
+l AS (
+  SELECT channel_id, json_extract_string(obj, '$.created_at') AS created_at, count(*) AS landing_files
+  FROM scanned WHERE channel_id IS NOT NULL AND json_type(obj, '$.created_at') = 'VARCHAR' GROUP BY ALL
+)
+SELECT coalesce(t.channel_id, l.channel_id) AS channel_id, coalesce(t.created_at, l.created_at) AS created_at,
+  t.channel_id IS NOT NULL AS in_topic, l.channel_id IS NOT NULL AS in_landing,
+  coalesce(t.topic_messages, 0) AS topic_messages, coalesce(l.landing_files, 0) AS landing_files
+FROM t FULL OUTER JOIN l ON t.channel_id = l.channel_id AND t.created_at = l.created_at"""
+
+_ARCHIVE_CTE = f"""{_LANDING_CTE},
+archived AS (
+  SELECT path, channel_id, object_name AS object_key, value, length, obj,
+    (timezone('UTC', {instant_tz("CASE WHEN json_type(obj, '$.created_at') = 'VARCHAR' THEN json_extract_string(obj, '$.created_at') END")}))::DATE AS event_date
+  FROM scanned WHERE is_obj AND object_name LIKE '%.json'
+)"""
+
+BRONZE_ARCHIVE_SQL = f"""WITH {_ARCHIVE_CTE}
+SELECT path, channel_id, object_key, event_date, value FROM archived"""
+
+BRONZE_PARTITION_INVENTORY_SQL = f"""WITH {_ARCHIVE_CTE}
+SELECT event_date, count(*) AS files, sum(length) AS bytes, count(DISTINCT channel_id) AS channels
+FROM archived GROUP BY event_date"""
+
+LANDING_REPLAY_READINGS_SQL = f"""WITH {_ARCHIVE_CTE},
+f AS (
+  SELECT path, channel_id, {", ".join(f"{_string_field('obj', k)} AS {k}" for k in _STRING_FIELDS)}
+  FROM archived
+),
+ft AS (SELECT *, {instant_tz('created_at')} AS event_tz FROM f)
+""" + "\nUNION ALL\n".join(
+    f"SELECT path, channel_id, {_CAL}, '{name}' AS \"Sensor\", {measure(field)} AS \"Value\" FROM ft"
+    for field, name in SENSORS
+)
+
+INGEST_FANOUT_SQL = f"""WITH {_KEPT_POLLS_CTE}
+SELECT poll_id, channel_id, poll_seq, object_key, body AS value,
+  (timezone('UTC', {instant_tz("CASE WHEN json_type(obj, '$.created_at') = 'VARCHAR' THEN json_extract_string(obj, '$.created_at') ELSE json_extract(obj, '$.created_at')::VARCHAR END")}))::DATE AS event_date
+FROM kp"""
+
+_TIMED_VALUES_CTE = f"""{MESSAGES_CTE},
+tv AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT channel_id, entry_id, event_time, ts, \"partition\", \"offset\", '{name}' AS \"Sensor\", {measure(field)} AS \"Value\" FROM timed"
+    for field, name in SENSORS
+) + """
+)"""
+
+WINDOWED_SENSOR_STREAM_SQL = f"""WITH {_TIMED_VALUES_CTE}
+SELECT channel_id, "Sensor", time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start,
+  time_bucket(INTERVAL 10 MINUTE, event_time) + INTERVAL 10 MINUTE AS window_end,
+  count(*) AS n, avg("Value"::DOUBLE) AS mean_value, max("Value") AS max_value
+FROM tv WHERE {finite('"Value"')} GROUP BY ALL"""
+
+DAILY_EXTREMES_STREAM_SQL = f"""WITH {_TIMED_VALUES_CTE}
+SELECT channel_id, event_time::DATE AS event_date, min("Value") AS t_min, max("Value") AS t_max
+FROM tv WHERE "Sensor" = 'Temperature' AND {finite('"Value"')} GROUP BY ALL"""
+
+SILVER_READINGS_UPSERT_SQL = f"""WITH {MESSAGES_CTE},
+v AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT channel_id, entry_id, '{name}' AS \"Sensor\", timezone('UTC', event_tz) AS event_time, "
+    f"{measure(field)} AS \"Value\", \"partition\", \"offset\", ts FROM messages "
+    f"WHERE channel_id IS NOT NULL AND entry_id IS NOT NULL"
+    for field, name in SENSORS
+) + """
+)
+SELECT channel_id, entry_id, "Sensor", event_time, "Value", "partition", "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_id, entry_id, "Sensor"
+            ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS rn FROM v
+) WHERE rn = 1"""
+
+ACTIVITY_SESSIONS_SQL = f"""WITH {MESSAGES_CTE},
+d AS (SELECT DISTINCT channel_id, event_time FROM timed),
+f AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+  FROM d WINDOW w AS (PARTITION BY channel_id ORDER BY event_time)
+),
+g AS (SELECT *, sum(s) OVER (PARTITION BY channel_id ORDER BY event_time) AS sid FROM f)
+SELECT channel_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events
+FROM g GROUP BY channel_id, sid"""
+
+HEAVY_HITTER_CHANNELS_SQL = f"""WITH {MESSAGES_CTE},
+c AS (SELECT key_text, count(*) AS est_count FROM messages GROUP BY key_text)
+SELECT key_text, est_count FROM c WHERE est_count >= 0.01 * (SELECT sum(est_count) FROM c)"""
+
+ENTRY_DEDUP_STREAM_KEYS_SQL = f"""WITH {MESSAGES_CTE}
+SELECT DISTINCT channel_id, entry_id FROM messages WHERE channel_id IS NOT NULL AND entry_id IS NOT NULL"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -471,4 +743,27 @@ def reference_queries() -> dict[str, str]:
         "latest_object": LATEST_OBJECT_SQL,
         "object_key_collisions": OBJECT_KEY_COLLISIONS_SQL,
         "nearest_stations": NEAREST_STATIONS_SQL,
+        "readings_station_local": READINGS_STATION_LOCAL_SQL,
+        "readings_by_field_names": READINGS_BY_FIELD_NAMES_SQL,
+        "message_quarantine": MESSAGE_QUARANTINE_SQL,
+        "channel_activity_summary": CHANNEL_ACTIVITY_SUMMARY_SQL,
+        "daily_station_summary": DAILY_STATION_SUMMARY_SQL,
+        "top_hot_stations_daily": TOP_HOT_STATIONS_DAILY_SQL,
+        "hourly_climatology": HOURLY_CLIMATOLOGY_SQL,
+        "gap_interpolation": GAP_INTERPOLATION_SQL,
+        "regular_grid_resample": REGULAR_GRID_RESAMPLE_SQL,
+        "spike_detection": SPIKE_DETECTION_SQL,
+        "station_registry_validation": STATION_REGISTRY_VALIDATION_SQL,
+        "repeated_poll_rate": REPEATED_POLL_RATE_SQL,
+        "topic_landing_reconciliation": TOPIC_LANDING_RECONCILIATION_SQL,
+        "bronze_archive": BRONZE_ARCHIVE_SQL,
+        "bronze_partition_inventory": BRONZE_PARTITION_INVENTORY_SQL,
+        "landing_replay_readings": LANDING_REPLAY_READINGS_SQL,
+        "ingest_fanout": INGEST_FANOUT_SQL,
+        "windowed_sensor_stream": WINDOWED_SENSOR_STREAM_SQL,
+        "daily_extremes_stream": DAILY_EXTREMES_STREAM_SQL,
+        "silver_readings_upsert": SILVER_READINGS_UPSERT_SQL,
+        "activity_sessions": ACTIVITY_SESSIONS_SQL,
+        "heavy_hitter_channels": HEAVY_HITTER_CHANNELS_SQL,
+        "stream_resume": READINGS_LONG_SQL,
     }
