@@ -14,9 +14,7 @@ def parse_feed(text: Column, schema: T.StructType = FEED_SCHEMA) -> Column:
     unknown keys are ignored; a non-string value of a string field keeps its compact
     JSON text; a value of the wrong type nulls only its own field; text that is not
     one JSON object nulls every field."""
-    parsed = F.from_json(text, schema)
-    ok = is_json_object(text)
-    return F.when(ok, parsed)
+    return F.from_json(text, schema)
 
 
 def is_json_object(text: Column) -> Column:

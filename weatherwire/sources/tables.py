@@ -16,7 +16,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Keep every core busy on row-wise work when the input has fewer splits than the
+    cluster has cores (a small table in one file is read by one task). Large inputs
+    already have more splits than cores and are returned untouched, without a
+    shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
