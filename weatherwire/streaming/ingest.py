@@ -22,6 +22,8 @@ from weatherwire.sources.feeds import fetch
 from weatherwire.sources.topic import KafkaTopic
 from weatherwire.streaming.runs import greatest_version, run_bounded, write_batch_version
 
+FILES_PER_DATE = 4
+
 LANDED_DDL = "poll_id bigint, channel_id bigint, poll_seq bigint, object_key string, value string"
 
 
@@ -78,9 +80,14 @@ def fanout_batch(
     """One micro-batch of polls to the landing table, the raw topic, the bronze table
     and the error table. Every write is keyed by the batch id, so a replayed batch
     rewrites its own output instead of adding to it (Kafka: at-least-once)."""
+    batch = batch.persist()
     kept = P.kept_polls(batch)
     landed = kept.select("poll_id", "channel_id", "poll_seq", "object_key", F.col("body").alias("value"), "event_date")
-    landed.write.mode("overwrite").partitionBy("event_date").json(f"{landing}/_batch={batch_id}")
+    # a few files per date: rows of one date go to at most FILES_PER_DATE tasks
+    spread = F.pmod(F.xxhash64("poll_id"), F.lit(FILES_PER_DATE))
+    landed.repartition("event_date", spread).write.mode("overwrite").partitionBy("event_date").json(
+        f"{landing}/_batch={batch_id}"
+    )
     msgs = kept.select(F.col("channel_id").cast("string").alias("key"), F.col("body").alias("value"))
     if isinstance(topic, KafkaTopic):
         msgs.write.format("kafka").options(**topic.sink_options()).save()
@@ -93,6 +100,7 @@ def fanout_batch(
     write_batch_version(latest, bronze, batch_id)
     failed = P.failed_polls(batch).select("poll_id", "channel_id", "poll_seq", "polled_at", "reason")
     failed.write.mode("overwrite").parquet(f"{errors}/_batch={batch_id}")
+    batch.unpersist()
 
 
 def start_fanout(
