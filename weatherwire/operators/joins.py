@@ -1,0 +1,34 @@
+"""Joining message-sized data with small reference tables (the station registry,
+per-station models) without letting one busy key become one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables up to this many rows are broadcast (a registry row is well under
+# 1 KB, so this stays far below executor memory).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_ROWS,
+    salts: int = 32,
+) -> DataFrame:
+    """``big`` joined with ``small`` on ``on`` (``how`` is inner or left).
+
+    The small side's row count is checked first (an action on the small table
+    only). Under ``max_rows`` it is broadcast, so the big side is not shuffled at
+    all. Above it, both sides are joined on the keys plus a salt: each small row is
+    copied ``salts`` times and each big row takes a salt from a hash of its own
+    columns, so a key holding a third of the big side still spreads over ``salts``
+    tasks and a recomputed task salts its rows the same way."""
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    return big.withColumn("_salt", salt).join(salted_small, [*on, "_salt"], how).drop("_salt")

@@ -9,6 +9,7 @@ from weatherwire.functions import to_float32, wall_clock
 from weatherwire.operators import messages as M
 from weatherwire.operators import readings as R
 from weatherwire.operators import stations as S
+from weatherwire.operators.joins import join_small
 from weatherwire.sources import tables
 from weatherwire.spec import DEFAULT_SPEC
 
@@ -57,7 +58,7 @@ def readings_by_field_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["channel_id", "partition", "offset"], fields, "field", "raw"
     )
     names = S.field_name_rows(tables.stations(spark, tables_dir))
-    joined = long.join(names, ["channel_id", "field"])
+    joined = join_small(long, names, ["channel_id", "field"], "inner")
     return joined.select(
         "channel_id", "partition", "offset", "field", "sensor",
         to_float32(F.col("raw")).alias("value"),

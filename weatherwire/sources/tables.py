@@ -31,7 +31,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, STATIONS)
+    """The station registry: small and bounded by the number of stations, so it is
+    read as is (its size stays visible to the planner)."""
+    return spark.read.parquet(table_path(tables_dir, STATIONS))
 
 
 def sensor_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
