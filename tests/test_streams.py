@@ -106,3 +106,46 @@ def test_fetch_isolates_failures(spark):
     assert got[1] == (body, None)
     assert got[2][0] is None and got[2][1]
     assert got[3] == ("-1", None)
+
+
+def test_quarantine_split_is_exact_and_streams(spark, data_root):
+    from weatherwire.streaming import quality as Q
+
+    d = f"{data_root}/odd"
+    topic = tables.sensor_topic(spark, d)
+    clean, bad = Q.split_quarantine(topic)
+    assert clean.count() + bad.count() == topic.count()
+    assert_same_rows(_rows(bad.select("partition", "offset", "reason", "value_text")),
+                     _rows(job("message_quarantine")(spark, d)))
+    assert clean.exceptAll(topic).count() == 0
+    j = new_job_dir(spark, "quarantine-test")
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "sensor_topic.parquet").parquet(d)
+    Q.start_quarantine(stream, f"{j}/q", f"{j}/c", f"{j}/ck", bounded=True)
+    assert spark.read.parquet(f"{j}/q").count() == bad.count()
+    assert spark.read.parquet(f"{j}/c").count() == clean.count()
+
+
+def test_rejects_hold_every_non_ok_reading(spark, data_root):
+    from weatherwire.operators import messages as M
+    from weatherwire.streaming import quality as Q
+
+    d = f"{data_root}/sf0.001"
+    j = new_job_dir(spark, "rejects-test")
+    validated = Q.write_rejects(M.decode_messages(tables.sensor_topic(spark, d)), f"{j}/rejects")
+    rejects = spark.read.parquet(f"{j}/rejects")
+    assert rejects.count() == validated.where(F.col("status") != "ok").count() > 0
+    assert rejects.where(F.col("status") == "ok").count() == 0
+
+
+def test_alert_stream_publishes_each_entry_once(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    j = new_job_dir(spark, "alerts-test")
+    rest = _split_topic(spark, d, j)
+    ST.start_alerts(_stream(spark, j), f"{j}/alerts", f"{j}/ck", bounded=True)
+    rest.write.parquet(f"{j}/raw/part=2")
+    ST.start_alerts(_stream(spark, j), f"{j}/alerts", f"{j}/ck", bounded=True)
+    raw = spark.read.json(f"{j}/alerts")
+    out = raw.select(F.from_json("value", "channel_id long, entry_id long, Sensor string, alert string").alias("a"))
+    keys = out.select("a.channel_id", "a.entry_id", "a.Sensor")
+    assert out.count() == keys.distinct().count() > 0
+    assert raw.where(F.col("key").isNull()).count() == 0

@@ -125,9 +125,11 @@ def forecast_next_hour(hourly_temp: DataFrame, zones: DataFrame, holdout_days: i
     h = h.join(zones, "channel_id", "left").withColumn(
         "zone", F.coalesce("zone", F.lit("America/Belem"))
     ).withColumn("lh", F.hour(local_wall(F.col("hour"), F.col("zone"))))
-    h = h.withColumn(
-        "_cut", F.max("hour").over(Window.partitionBy()) - F.make_dt_interval(days=F.lit(holdout_days))
-    )
+    latest = hourly_temp.agg(F.max("hour")).first()[0]  # one scalar: the newest hour
+    if latest is None:
+        return hourly_temp.select("channel_id", "hour", F.col("mean_value").alias("actual"),
+                                  F.col("mean_value").alias("predicted")).limit(0)
+    h = h.withColumn("_cut", F.lit(latest) - F.make_dt_interval(days=F.lit(holdout_days)))
     prev = h.select("channel_id", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("y").alias("y_prev"))
     d = h.join(prev, ["channel_id", "hour"])
     train_src = h.where(F.col("hour") < F.col("_cut"))
@@ -138,7 +140,9 @@ def forecast_next_hour(hourly_temp: DataFrame, zones: DataFrame, holdout_days: i
         "f_anom", F.coalesce(F.col("y_prev") - F.col("clim_prev"), F.lit(0.0))
     ).withColumn("label", F.col("y") - F.col("y_prev"))
     feats = VectorAssembler(inputCols=["f_diurnal", "f_anom"], outputCol="features")
-    d = feats.transform(d)
+    # one row per channel and hour: materialized once, since fitting and scoring
+    # read it several times
+    d = feats.transform(d).checkpoint()
     train = d.where(F.col("hour") < F.col("_cut"))
     valid_from = F.col("_cut") - F.make_dt_interval(days=F.lit(7))
     fit_part = train.where(F.col("hour") < valid_from)
