@@ -174,3 +174,36 @@ def latest_reading_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame
     return v.groupBy("channel_id", "Sensor").agg(best.alias("_b")).select(
         "channel_id", "Sensor", "_b.event_time", "_b.Value"
     )
+
+
+# Pressure ranges (inclusive) of readings sent in millibars and in pascals.
+MBAR_RANGE = (800.0, 1100.0)
+PA_RANGE = (80_000.0, 110_000.0)
+
+
+def pressure_unit_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels whose pressure readings look like pascals rather than millibars:
+    per channel, finite pressure readings of kept entries, how many fall in the
+    millibar range and in the pascal range, and the pascal share."""
+    e = _elements(spark, tables_dir).where(F.col("Sensor") == "Pressure")
+    agg = e.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("Value").between(*MBAR_RANGE)).alias("in_mbar_range"),
+        F.count_if(F.col("Value").between(*PA_RANGE)).alias("in_pa_range"),
+    )
+    return agg.withColumn("pa_share", F.col("in_pa_range") / F.col("readings")).where(
+        F.col("in_pa_range") > 0
+    )
+
+
+def sensor_availability_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, UTC event date and sensor: kept messages with a readable event
+    time, how many carried a finite value, and that share."""
+    from weatherwire.functions import is_finite, utc_date
+
+    r = SE.kept_readings(_messages(spark, tables_dir))
+    agg = r.groupBy("channel_id", utc_date(F.col("event_time")).alias("event_date"), "Sensor").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(is_finite(F.col("Value"))).alias("finite"),
+    )
+    return agg.withColumn("availability", F.col("finite") / F.col("messages"))

@@ -707,6 +707,22 @@ ENTRY_DEDUP_STREAM_KEYS_SQL = f"""WITH {MESSAGES_CTE}
 SELECT DISTINCT channel_id, entry_id FROM messages WHERE channel_id IS NOT NULL AND entry_id IS NOT NULL"""
 
 
+PRESSURE_UNIT_SUSPECTS_SQL = f"""WITH {_KEPT_CTE}
+SELECT * FROM (
+  SELECT channel_id, count(*) AS readings,
+    count(*) FILTER (WHERE "Value" BETWEEN 800 AND 1100) AS in_mbar_range,
+    count(*) FILTER (WHERE "Value" BETWEEN 80000 AND 110000) AS in_pa_range,
+    count(*) FILTER (WHERE "Value" BETWEEN 80000 AND 110000) / count(*) AS pa_share
+  FROM elements WHERE "Sensor" = 'Pressure' GROUP BY channel_id
+) WHERE in_pa_range > 0"""
+
+SENSOR_AVAILABILITY_DAILY_SQL = f"""WITH {_KEPT_CTE}
+SELECT channel_id, event_time::DATE AS event_date, "Sensor", count(*) AS messages,
+  count(*) FILTER (WHERE {finite('"Value"')}) AS finite,
+  count(*) FILTER (WHERE {finite('"Value"')}) / count(*) AS availability
+FROM kept_values GROUP BY ALL"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -766,4 +782,6 @@ def reference_queries() -> dict[str, str]:
         "activity_sessions": ACTIVITY_SESSIONS_SQL,
         "heavy_hitter_channels": HEAVY_HITTER_CHANNELS_SQL,
         "stream_resume": READINGS_LONG_SQL,
+        "pressure_unit_suspects": PRESSURE_UNIT_SUSPECTS_SQL,
+        "sensor_availability_daily": SENSOR_AVAILABILITY_DAILY_SQL,
     }
