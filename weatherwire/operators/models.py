@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weatherwire.operators.joins import join_small
+from weatherwire.spec import DEFAULT_ZONE
 from weatherwire.operators.stations import local_wall
 
 _CORR_SCHEMA = T.StructType([
@@ -123,7 +124,7 @@ def forecast_next_hour(hourly_temp: DataFrame, zones: DataFrame, holdout_days: i
 
     h = hourly_temp.select("channel_id", "hour", F.col("mean_value").alias("y"))
     h = h.join(zones, "channel_id", "left").withColumn(
-        "zone", F.coalesce("zone", F.lit("America/Belem"))
+        "zone", F.coalesce("zone", F.lit(DEFAULT_ZONE))
     ).withColumn("lh", F.hour(local_wall(F.col("hour"), F.col("zone"))))
     latest = hourly_temp.agg(F.max("hour")).first()[0]  # one scalar: the newest hour
     if latest is None:

@@ -37,7 +37,9 @@ MEASURE_RE = (
 
 def instant_tz(text: str) -> str:
     """Feed time text -> TIMESTAMPTZ, NULL unless it matches the pattern."""
-    g = lambda i: f"regexp_extract({text}, '^{INSTANT_RE}$', {i})"
+    def g(i: int) -> str:
+        return f"regexp_extract({text}, '^{INSTANT_RE}$', {i})"
+
     norm = (
         f"CASE WHEN {g(2)} = '' THEN {g(1)} || 'T00:00:00Z' "
         f"ELSE {g(1)} || 'T' || {g(2)} || CASE WHEN {g(3)} = '' THEN 'Z' ELSE {g(3)} END END"
