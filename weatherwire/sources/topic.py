@@ -23,7 +23,11 @@ class KafkaTopic:
     topic: str
     options: dict = field(default_factory=dict)
 
-    def source_options(self, max_offsets_per_trigger: int | None = None) -> dict:
+    def source_options(
+        self, max_offsets_per_trigger: int | None = None, min_partitions: int | None = None
+    ) -> dict:
+        """Reader options. ``min_partitions`` splits large topic partitions into more
+        Spark tasks than the topic has partitions."""
         opts = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.topic,
@@ -32,6 +36,8 @@ class KafkaTopic:
         }
         if max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+        if min_partitions:
+            opts["minPartitions"] = str(min_partitions)
         opts.update(self.options)
         return opts
 
