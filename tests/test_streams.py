@@ -149,3 +149,30 @@ def test_alert_stream_publishes_each_entry_once(spark, data_root):
     keys = out.select("a.channel_id", "a.entry_id", "a.Sensor")
     assert out.count() == keys.distinct().count() > 0
     assert raw.where(F.col("key").isNull()).count() == 0
+
+
+def test_fanout_sinks_hold_the_same_payloads(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    j = new_job_dir(spark, "fanout-test")
+    polls = tables.polls(spark, d)
+    h = F.pmod(F.xxhash64("poll_id"), F.lit(2))
+    polls.where(h == 0).write.parquet(f"{j}/polls/part=1")
+    schema = polls.schema
+
+    def run():
+        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{j}/polls")
+        I.start_fanout(src, f"{j}/landing", f"{j}/topic", f"{j}/bronze", f"{j}/errors", f"{j}/ck", bounded=True)
+
+    run()
+    polls.where(h == 1).write.parquet(f"{j}/polls/part=2")
+    run()
+    landed = I.read_landed(spark, f"{j}/landing")
+    assert_same_rows(_rows(landed), _rows(job("landed_polls")(spark, d)))
+    topic = I.read_topic_messages(spark, f"{j}/topic")
+    assert_same_rows(_rows(topic), _rows(landed.select(F.col("channel_id").cast("string"), "value")))
+    assert_same_rows(_rows(I.read_bronze(spark, f"{j}/bronze").select("channel_id", "object_key", "poll_seq", "value")),
+                     _rows(job("bronze_last_write_wins")(spark, d).select("channel_id", "object_key", "poll_seq", "value")))
+    errors = spark.read.parquet(f"{j}/errors")
+    n_polls = polls.select("poll_id").distinct().count()
+    assert errors.count() + landed.count() == n_polls
+    assert errors.where(F.col("reason").isNull()).count() == 0
