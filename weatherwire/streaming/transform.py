@@ -36,12 +36,18 @@ def start_transform(
     bounded: bool = False,
     spec: FeedSpec = DEFAULT_SPEC,
     timeout_s: int = 1800,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish the transformed messages to a Kafka topic or a file topic (JSON lines
     under ``sink``). One checkpoint per writer; restarting on the same checkpoint
     continues from the saved offsets. A file topic commits each micro-batch once;
-    Kafka delivery is at-least-once."""
-    out = transform(topic_stream, spec)
+    Kafka delivery is at-least-once.
+
+    ``partitions`` spreads each micro-batch over that many tasks before parsing, for
+    file topics made of a few large files; Kafka sources split with
+    ``minPartitions`` instead, without a shuffle."""
+    src = topic_stream.repartition(partitions) if partitions else topic_stream
+    out = transform(src, spec)
     writer = out.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if isinstance(sink, KafkaTopic):
         writer = writer.format("kafka").options(**sink.sink_options())
