@@ -15,9 +15,6 @@ from weatherwire.operators import messages as M
 from weatherwire.operators import readings as R
 from weatherwire.streaming.runs import run_bounded
 
-QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "reason", "value_text"]
-
-
 def split_quarantine(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): clean rows are the input rows unchanged; quarantined rows
     carry their coordinates, arrival time, first reason and decoded text. Together
