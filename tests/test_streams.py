@@ -176,3 +176,20 @@ def test_fanout_sinks_hold_the_same_payloads(spark, data_root):
     n_polls = polls.select("poll_id").distinct().count()
     assert errors.count() + landed.count() == n_polls
     assert errors.where(F.col("reason").isNull()).count() == 0
+
+
+def test_compaction_keeps_what_readers_see(spark, data_root):
+    from weatherwire.streaming.runs import compact
+
+    d = f"{data_root}/sf0.001"
+    j = new_job_dir(spark, "compact-test")
+    rest = _split_topic(spark, d, j)
+    ST.start_latest_state(_stream(spark, j), f"{j}/latest", f"{j}/ck", bounded=True)
+    rest.write.parquet(f"{j}/raw/part=2")
+    ST.start_latest_state(_stream(spark, j), f"{j}/latest", f"{j}/ck", bounded=True)
+    before = _rows(ST.read_latest_state(spark, f"{j}/latest"))
+    merged = ST.greatest_version(spark, f"{j}/latest", ["channel_id", "Sensor"], ST.LATEST_ORDER)
+    version = compact(spark, f"{j}/latest", merged.select(
+        "channel_id", "Sensor", *ST.LATEST_ORDER, "Value"))
+    assert version >= 1
+    assert_same_rows(_rows(ST.read_latest_state(spark, f"{j}/latest")), before)

@@ -84,10 +84,16 @@ def greatest_version(spark: SparkSession, table: str, keys: list[str], order: li
     )
 
 
-def compact(spark: SparkSession, table: str, merged: DataFrame, batch_id: int) -> None:
-    """Write ``merged`` (a merge of the log up to ``batch_id``) as that version. Older
-    versions become redundant and may be dropped by the table's owner."""
-    merged.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def compact(spark: SparkSession, table: str, merged: DataFrame) -> int:
+    """Fold the version log into one version: ``merged`` (the table as a reader sees
+    it, e.g. ``latest_version(...)``) is written as a version numbered after every
+    existing one, so readers see the same rows and older versions become redundant.
+    Returns the new version number. Run it between micro-batches of the writer
+    (for example from the writer's own ``foreachBatch`` every N batches)."""
+    newest = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    version = int(newest) + 1 if newest is not None else 0
+    merged.write.mode("overwrite").parquet(f"{table}/batch_id={version}")
+    return version
 
 
 def first_rank(df: DataFrame, keys: list[str], order: list) -> DataFrame:
