@@ -24,10 +24,12 @@ def spread(df: DataFrame) -> DataFrame:
     cluster has cores (a small table in one file is read by one task). Large inputs
     already have more splits than cores and are returned untouched, without a
     shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext (Spark Connect)
+            root = None
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
