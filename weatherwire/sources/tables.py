@@ -19,32 +19,15 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Keep every core busy on row-wise work when the input has fewer splits than the
-    cluster has cores (a small table in one file is read by one task). Large inputs
-    already have more splits than cores and are returned untouched, without a
-    shuffle."""
+def spread(df: DataFrame, max_splits: int = 16) -> DataFrame:
+    """Keep every core busy on row-wise work when a small input arrives in a few
+    splits (a table in one file is read by one task): inputs with at most
+    ``max_splits`` splits and fewer splits than cores are spread round-robin. Larger
+    inputs are returned untouched, so big tables are never reshuffled for
+    parallelism alone."""
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) read as is
         return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The station registry: small and bounded by the number of stations, so it is
-    read as is (its size stays visible to the planner)."""
-    return spark.read.parquet(table_path(tables_dir, STATIONS))
-
-
-def sensor_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, SENSOR_TOPIC)
-
-
-def polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, POLLS)
-
-
-def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, LANDING_FILES)
+    return df.repartition(cores) if splits < cores and splits <= max_splits else df
