@@ -7,6 +7,8 @@ share state by accident. Restarting a job means passing the same folders again.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,13 +17,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``). A session on one
+    machine that names none gets a new temporary folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # sessions without a SparkContext (Spark Connect)
             root = None
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.conf.get("spark.master", "")):
+        root = tempfile.mkdtemp(prefix="weatherwire-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
