@@ -73,8 +73,9 @@ def _unlist(column: pa.Array) -> list[np.ndarray]:
     return [np.zeros(0, np.uint64) if x is None else x for x in (None if not v.is_valid else v.values.to_numpy().view(np.uint64) for v in column)]
 
 
-def _shared(hashed: DataFrame) -> DataFrame:
-    """``(doc_id, hash, first)`` for hashes that several documents have."""
+def _shared(hashes: DataFrame) -> DataFrame:
+    """``(doc_id, hash, first)`` for each of a document's ``hashes`` that other documents have too."""
+    hashed = hashes.select("doc_id", F.explode("hashes").alias("hash"))
     firsts = hashed.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     return hashed.join(firsts.select("hash", "first"), "hash")
 
@@ -119,13 +120,12 @@ def remove_repeats(documents: DataFrame, window: int = 50, doc_id: str = "doc_id
         )
 
     key, content = F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")
-    gather = lambda found: found.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
-    explode = lambda own: own.where("doc_id is not null").select("doc_id", F.explode("found").alias("hash"))
+    gather = lambda found: materialize(found.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
 
-    halves = explode(documents.select(key, candidates(content).alias("found")))
-    suspects = materialize(gather(_shared(halves)))
+    halves = materialize(documents.where(key.isNotNull()).select(key, candidates(content).alias("hashes")))
+    suspects = gather(_shared(halves))
     texts = documents.select(key, content).join(suspects, "doc_id")
-    windows = materialize(explode(texts.select("doc_id", hashes("text", "hashes").alias("found"))))
+    windows = materialize(texts.select("doc_id", hashes("text", "hashes").alias("hashes")))
     repeated = gather(_shared(windows).where("first < doc_id")).select(F.col("doc_id").alias("_id"), F.col("hashes").alias("_repeated"))
     joined = documents.join(repeated, documents[doc_id].cast("long") == F.col("_id"), "left").drop("_id")
     added = joined.withColumn("_cut", cut(F.col(text), F.col("_repeated")))
