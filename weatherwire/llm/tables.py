@@ -28,6 +28,6 @@ def materialize(df: DataFrame) -> DataFrame:
     before = conf.get(CLEANUP)
     conf.set(CLEANUP, "true")
     try:
-        return df.checkpoint()
+        return df.select("*").checkpoint()  # the setting holds for frames made after it
     finally:
         conf.set(CLEANUP, before)
