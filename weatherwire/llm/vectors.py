@@ -21,8 +21,8 @@ from weatherwire.llm.tables import materialize
 SAMPLE, MOST_CELLS = 20_000, 256
 #: Vectors wanted in a cell, and those compared with one another at once.
 CELL, BLOCK = 16_384, 8_192
-#: Rows of a product held at once.
-STRIP = 256
+#: Rows of a product held at once, and twice the rounding error of one in single precision.
+STRIP, DOUBT = 256, 2e-5
 
 
 def usable(vector: Column) -> Column:
@@ -72,20 +72,32 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def _compare(left: tuple, right: tuple, threshold: float, same: bool) -> list[tuple[int, int, int]]:
-    """``(node, copies linked, a linked node)`` for the nodes of one block that have links to the other."""
-    (ids, x, copies, home), (ids_r, y, copies_r, home_r) = left, right
-    found = []
-    for s in range(0, len(ids), STRIP):
-        near = x[s : s + STRIP] @ y.T >= threshold
-        near &= home[s : s + STRIP, None] | home_r
+def near_pairs(x: np.ndarray, y: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``x`` and ``y`` whose product reaches the threshold in double precision; of one
+    block with itself, each pair once. Single precision settles all but the closest calls."""
+    rows, columns, short = [], [], (x.astype(np.float32), y.astype(np.float32))
+    for s in range(0, len(x), STRIP):
+        first = s if same else 0
+        product = short[0][s : s + STRIP] @ short[1][first:].T
+        r, c = np.nonzero(product >= threshold - DOUBT)
+        close = np.flatnonzero(product[r, c] < threshold + DOUBT)
+        sure = np.ones(len(r), bool)
+        sure[close] = np.einsum("ij,ij->i", x[s + r[close]], y[first + c[close]]) >= threshold
         if same:
-            near[np.arange(len(near)), np.arange(s, s + len(near))] = False
-        hit = np.nonzero(near.any(axis=1))[0]
-        links = near[hit] @ copies_r
-        first = np.where(near[hit], ids_r, np.iinfo(np.int64).max).min(axis=1)
-        found += zip(ids[s + hit].tolist(), links.tolist(), first.tolist(), strict=True)
-    return found
+            sure &= c > r
+        rows.append(s + r[sure])
+        columns.append(first + c[sure])
+    return np.concatenate(rows), np.concatenate(columns)
+
+
+def tally(ids: np.ndarray, copies: np.ndarray, at: np.ndarray, other: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of ``count`` rows that is ``at`` one end of a pair: its position, the copies
+    linked to it and the smallest id among them."""
+    links = np.bincount(at, copies[other], count).astype(np.int64)
+    least = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(least, at, ids[other])
+    hit = np.flatnonzero(links)
+    return hit, links[hit], least[hit]
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.95, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -116,29 +128,30 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, vec_id: str = "
                     names=["node", "copies", "vector", "length", "cell", "home"],
                 )
 
-    placed = distinct.select("node", "copies", "vector").mapInArrow(place, f"node long, copies long, vector {item}, length int, cell int, home boolean")
+    placed = materialize(distinct.select("node", "copies", "vector").mapInArrow(place, f"node long, copies long, vector {item}, length int, cell int, home boolean"))
     sizes = placed.groupBy("length", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     pairs = placed.join(sizes, ["length", "cell"]).select(
         "node", "copies", "vector", "length", "cell", "home", mine.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j")
     )
 
+    tasks = sizes.agg(F.sum(F.col("blocks") * (F.col("blocks") + 1) / 2)).first()[0]
+
     def compare(group: pa.Table) -> pa.Table:
-        if group.num_rows == 0:
-            return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
-        group = group.combine_chunks()
-        i, j = (group.column(c).to_numpy() for c in ("i", "j"))
-        ids, copies, home = (group.column(c).to_numpy() for c in ("node", "copies", "home"))
+        i, j, ids, copies, home = (group.column(c).to_numpy() for c in ("i", "j", "node", "copies", "home"))
         x = unit(_matrix(group.column("vector").combine_chunks()))
-        sides = [(ids[m], x[m], copies[m], home[m]) for m in ((i <= j), (i >= j))]
-        found = _compare(*sides, threshold, same=bool((i == j).all()))
-        if not (i == j).all():
-            found += _compare(*sides[::-1], threshold, same=False)
-        return pa.table({n: pa.array([x[k] for x in found], pa.int64()) for k, n in enumerate(("node", "links", "other"))})
-
-    found = materialize(
-        pairs.groupBy("length", "cell", F.least("i", "j").alias("p"), F.greatest("i", "j").alias("q")).applyInArrow(compare, "node long, links long, other long")
-    )
+        left, right = np.flatnonzero(i <= j), np.flatnonzero(i >= j)
+        a, b = near_pairs(x[left], x[right], threshold, same=len(left) == len(right) == len(i))
+        a, b = left[a], right[b]
+        met = home[a] | home[b]
+        a, b = a[met], b[met]
+        ends = [tally(ids, copies, *pair, len(ids)) for pair in ((a, b), (b, a))]
+        at, links, other = (np.concatenate(x) for x in zip(*ends, strict=True))
+        return pa.table({"node": ids[at], "links": links, "other": other})
+
+    keys = ["length", "cell", "p", "q"]
+    met = pairs.withColumns({"p": F.least("i", "j"), "q": F.greatest("i", "j")}).repartition(int(tasks or 1), *keys)
+    found = materialize(met.groupBy(*keys).applyInArrow(compare, "node long, links long, other long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found, "node", "other")
     classes = (
