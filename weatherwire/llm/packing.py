@@ -10,6 +10,7 @@ import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from weatherwire.llm.tokens import byte_bpe
 
-#: Ids that end a document, and open sequences of a packer.
-END, OPEN = (2).to_bytes(4, "little"), 1024
+#: The id that ends a document, and the open sequences of a packer.
+END, OPEN = 2, 1024
 
 
 class BestFit:
@@ -74,10 +75,10 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, doc_id: str
         packer = BestFit(capacity, first=(context.partitionId() if context else 0) << 33)
         encode = byte_bpe(tokenizer)
         for batch in batches:
-            ids = encode([t or "" for t in batch.column(1).to_pylist()])
+            ids = (np.array([*encode(t or ""), END], "<u4").tobytes() for t in batch.column(1).to_pylist())
             rows = [
                 (at, piece, start, length, zlib.crc32(own[4 * start : 4 * (start + length)]))
-                for at, own in enumerate(x + END for x in ids)
+                for at, own in enumerate(ids)
                 for piece, (start, length) in enumerate(pieces(len(own) // 4, capacity))
             ]
             rows.sort(key=lambda r: -r[3])

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weatherwire.llm.tables import materialize
+
 #: Vectors in an indexed block, queries sent to a block together, and queries scored at once.
 BLOCK, BATCH, STRIP = 16_384, 4_096, 256
 #: Share of rows that may stay possible members when the scan of segments ends.
@@ -96,6 +98,7 @@ def top_k(
         .where("id is not null and v is not null").groupBy("id").agg(F.min("v").alias("v"), F.max("asks").alias("asks"))
         .withColumn("length", F.size("v"))
     )
+    impacts = materialize(impacts)
     sizes = impacts.groupBy("length").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.greatest(F.lit(1), F.ceil(F.count_if("asks") / BATCH)).cast("int").alias("batches")
     )
@@ -118,6 +121,8 @@ def top_k(
         return pa.table({n: np.concatenate([x[i] for x in found]) for i, n in enumerate(("query_id", "vec_id", "score"))})
 
     keys = ["length", "block", "batch"]
-    found = indexed.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
+    tasks = int(sizes.agg(F.sum(F.col("blocks") * F.col("batches"))).first()[0] or 1)
+    spread = lambda side: side.repartition(tasks, *keys).groupBy(*keys)
+    found = spread(indexed).cogroup(spread(asked)).applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,23 +1,20 @@
 """SentencePiece encoding and decoding on the ``tokenizers`` library.
 
 The model file is a protobuf. Its normaliser, white-space marker, piece scores and byte
-fallback are rebuilt as a ``tokenizers`` pipeline that encodes many strings on all
-threads. Each worker checks the ids of every word that it meets for the first time
-against the ``sentencepiece`` library and stops the job if they differ."""
+fallback are rebuilt as a ``tokenizers`` pipeline that encodes many texts on all
+threads. Of each batch, one text in ``CHECKED`` is encoded by the ``sentencepiece`` library
+too, and the job stops if the ids differ."""
 
 from __future__ import annotations
 
 from functools import cache
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherwire.llm.tokens import WordEncoder
-
 MARK = "▁"
+CHECKED = 32
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
@@ -42,7 +39,7 @@ def merges(pieces: dict[str, float]) -> list[tuple[str, str]]:
 
 
 def build(model):
-    """The ``tokenizers`` pipeline of a parsed model, without the space put before a text."""
+    """The ``tokenizers`` pipeline of a parsed model, for texts in which spaces are marked already."""
     from tokenizers import Regex, Tokenizer, models, normalizers
 
     trained, rules = model.trainer_spec, model.normalizer_spec
@@ -57,9 +54,9 @@ def build(model):
         raise ValueError("the model is neither unigram nor byte-pair encoding")
     steps = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
     if rules.remove_extra_whitespaces:
-        steps.append(normalizers.Replace(Regex(" {2,}"), " "))
+        steps += [normalizers.Replace(Regex(f"{MARK}+"), MARK), normalizers.Replace(Regex(f"(?<=.){MARK}$"), "")]
     tokenizer = Tokenizer(core)
-    tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
+    tokenizer.normalizer = normalizers.Sequence(steps)
     return tokenizer
 
 
@@ -70,26 +67,20 @@ class Codec:
         from sentencepiece import SentencePieceProcessor
 
         model = read_model(path)
-        tokenizer, own = build(model), SentencePieceProcessor(model_file=path)
-        rules = model.normalizer_spec
-        self.prefix = " " if rules.add_dummy_prefix else ""
+        self.tokenizer, self.own = build(model), SentencePieceProcessor(model_file=path)
+        self.prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
         self.pieces = [
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else b"" if p.type == CONTROL else p.piece.replace(MARK, " ").encode() for p in model.pieces
         ]
 
-        def checked(words: list[str]):
-            ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            plain = [w.removeprefix(self.prefix) for w in words]
-            for word, a, b in zip(words, ids, own.encode(plain), strict=True):
-                if a != b:
-                    raise ValueError(f"{word!r} has ids {a}, and {b} by the sentencepiece library")
-            return ids
-
-        # Only where no piece runs on into the next word, and no rule looks past a space, do words stand alone.
-        joined = rules.remove_extra_whitespaces or any(a != MARK and b == MARK for p in model.pieces for a, b in pairwise(p.piece))
-        self.encode = WordEncoder(checked, whole=lambda text: joined or MARK in text, prefix=self.prefix)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        marked = [(self.prefix + text).replace(" ", MARK) if text else "" for text in texts]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        if ids[::CHECKED] != self.own.encode(texts[::CHECKED], num_threads=1):
+            raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on this model")
+        return ids
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.pieces.__getitem__, ids)).decode(errors="replace").removeprefix(self.prefix)
 
 
@@ -106,8 +97,7 @@ def encode(text: Column | str, model: str) -> Column:
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
         ids = codec(model).encode([t or "" for t in texts.to_pylist()])
-        ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        return pa.array(ids, pa.list_(pa.int32()))
 
     return of(text)
 

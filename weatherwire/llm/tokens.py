@@ -1,68 +1,37 @@
-"""Token ids of texts by the ``tokenizers`` library, word by word.
-
-A pre-tokenizer splits a text before a single space that stands between two words, so
-words can be encoded alone and their ids put together. Most words of a corpus repeat:
-each worker encodes a word once and keeps its ids as bytes. Only words that it
-hasn't met reach the tokenizer, many at a time."""
+"""Token ids by the vocabulary of a byte-level ``tokenizer.json``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from functools import cache
 
-import numpy as np
-
-#: Words whose ids a worker keeps; beyond that it starts anew.
-KEPT = 600_000
-
-
-class WordEncoder:
-    """Ids of whole texts, as little-endian unsigned 32-bit numbers.
+#: How the vocabulary's pre-tokenizer splits a text.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
-    ``encode`` gives the ids of many strings, ``whole`` tells which texts must not be
-    split (those that hold a special token), and ``prefix`` goes before each text that
-    isn't empty."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], whole: Callable[[str], bool] = lambda text: False, prefix: str = ""):
-        self.encode, self.whole, self.prefix, self.known = encode, whole, prefix, {}
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in such a vocabulary: itself if it shows, else one from U+0100 on."""
+    shown = [b for b in range(256) if chr(b).isprintable() and b != ord(" ")]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        words = [[text] if self.whole(text) else split_words(text) for text in texts]
-        if self.prefix:
-            words = [[self.prefix + own[0], *own[1:]] if text else [] for text, own in zip(texts, words, strict=True)]
-        new = list({w for own in words for w in own}.difference(self.known))
-        if len(self.known) + len(new) > KEPT:
-            self.known = {}
-            new = list({w for own in words for w in own})
-        for s in range(0, len(new), 10_000):
-            part = new[s : s + 10_000]
-            self.known |= {w: np.array(ids, "<u4").tobytes() for w, ids in zip(part, self.encode(part), strict=True)}
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
+@cache
+def byte_bpe(path: str) -> Callable[[str], list[int]]:
+    """The encoder of a file, one for each worker, without tokens put around a text.
 
-def split_words(text: str) -> list[str]:
-    """Cut before each single space between two other characters that aren't white space."""
-    words = text.split(" ")
-    if all(w and not w[0].isspace() and not w[-1].isspace() for w in words):
-        return words[:1] + [" " + w for w in words[1:]]
-    cut = words[:1]
-    for w in words[1:]:
-        if w and cut[-1] and not w[0].isspace() and not cut[-1][-1].isspace():
-            cut.append(" " + w)
-        else:
-            cut[-1] += " " + w
-    return cut
+    The ids are those of the ``tokenizers`` library. The merges run in ``tiktoken``, which
+    is several times as fast on the same vocabulary; texts that hold one of the special
+    tokens go to ``tokenizers`` itself."""
+    from tiktoken import Encoding
+    from tokenizers import Tokenizer
 
+    tokenizer, of = Tokenizer.from_file(path), byte_characters()
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(map(of.__getitem__, token)): i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token not in special}
+    fast = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-@cache
-def byte_bpe(path: str) -> WordEncoder:
-    """The encoder of a byte-level ``tokenizer.json``, one for each worker. No special
-    tokens are added; those that stand in a text are encoded as such."""
-    from tokenizers import Tokenizer
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids if any(s in text for s in special) else fast(text)
 
-    tokenizer = Tokenizer.from_file(path)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return WordEncoder(
-        lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)),
-        whole=lambda text: any(s in text for s in special),
-    )
+    return encode
