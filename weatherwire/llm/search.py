@@ -1,8 +1,8 @@
 """Exact top-k inner-product search by an impact-ordered, score-at-a-time index.
 
-Components are quantised to integers. A block of vectors is indexed as posting
-segments: the rows that hold one impact in one dimension. Segments are added to the
-scores in descending order of impact. What is left of a vector can change a score by at
+Components are quantised to integers, and a block of vectors is indexed as posting
+segments by the power of two of their impact. Segments are added to the scores in
+descending order of impact, for many queries at once. What is left of a vector can change a score by at
 most the product of two norms, so each score has a lower and an upper bound at any time.
 Once the rows whose upper bound reaches the k-th lower bound are few, no other row can
 be a member, and these are scored exactly."""
@@ -18,8 +18,9 @@ from weatherwire.llm.tables import materialize
 
 #: Vectors in an indexed block, queries sent to a block together, and queries scored at once.
 BLOCK, BATCH, STRIP = 16_384, 4_096, 256
-#: Share of rows that may stay possible members when the scan of segments ends.
-MEMBERS = 1 / 32
+#: Share of rows that may stay possible members when the scan of segments ends, and the
+#: share of the squared impacts left from which on that is looked at.
+MEMBERS, CHECK = 1 / 32, 1 / 8
 
 
 def quantise(vector: Column, scale: int) -> Column:
@@ -29,39 +30,38 @@ def quantise(vector: Column, scale: int) -> Column:
 
 
 class ImpactIndex:
-    """Posting segments of a block of integer vectors, in descending order of impact."""
+    """Posting segments of a block of integer vectors, in descending order of impact. A
+    segment holds the components between two powers of two, by the rows that have any."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
         order = np.argsort(ids)
         self.ids, self.rows = ids[order], rows[order]
-        row, dim = np.nonzero(self.rows)
-        impact = self.rows[row, dim]
-        order = np.lexsort((row, dim, impact, -np.abs(impact)))
-        row, dim, impact = row[order], dim[order], impact[order]
-        new = np.flatnonzero((np.diff(impact) != 0) | (np.diff(dim) != 0)) + 1
-        starts = np.concatenate([[0], new]) if len(row) else np.zeros(0, int)
-        self.segments = list(zip(impact[starts], dim[starts], np.split(row, new), strict=False)) if len(row) else []
+        bands = np.frexp(np.abs(self.rows).astype(float))[1]
+        largest = int(np.abs(self.rows).max(initial=0))
+        self.exact = np.float32 if largest**2 * self.rows.shape[1] < 1 << 24 else np.float64
+        self.segments = []
+        for band in range(largest.bit_length(), 0, -1):
+            held = np.where(bands == band, self.rows, 0)
+            own = np.flatnonzero(held.any(axis=1))
+            self.segments.append((own, held[own].astype(self.exact), np.square(held[own].astype(float)).sum(axis=1)))
 
     def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query position, row id and exact score of the ``k`` best rows of each query, itself excluded."""
-        scores = np.zeros((len(self.ids), len(queries)), np.int64)
+        scores = np.zeros((len(self.ids), len(queries)), self.exact)
         own_row = np.minimum(np.searchsorted(self.ids, query_ids), len(self.ids) - 1)
         own = self.ids[own_row] == query_ids
         energy = np.square(self.rows.astype(float)).sum(axis=1)
-        size = np.linalg.norm(queries.astype(float), axis=1)
-        member = self._possible(scores, energy, size, own_row, own, k)
-        checked, level = energy.sum(), None
-        for impact, dim, rows in self.segments:
-            if abs(impact) != level and energy.sum() < checked / 2:
-                checked = energy.sum()
+        size, total = np.linalg.norm(queries.astype(float), axis=1), energy.sum()
+        member = None
+        for rows, impacts, squares in self.segments:
+            scores[rows] += impacts @ queries.T.astype(self.exact)
+            energy[rows] -= squares
+            if energy.sum() < CHECK * total:
                 member = self._possible(scores, energy, size, own_row, own, k)
                 if member.sum() <= MEMBERS * member.size:
                     break
-            level = abs(impact)
-            scores[rows] += impact * queries[:, dim]
-            energy[rows] -= float(impact) ** 2
-        else:
-            member = self._possible(scores, np.zeros_like(energy), size, own_row, own, k)
+        if member is None:
+            member = self._possible(scores, energy, size, own_row, own, k)
         query, row = np.nonzero(member.T)
         exact = np.concatenate([
             np.einsum("ij,ij->i", queries[query[s : s + 65536]], self.rows[row[s : s + 65536]]) for s in range(0, len(row), 65536)
@@ -74,7 +74,7 @@ class ImpactIndex:
 
     def _possible(self, scores, energy, size, own_row, own, k: int) -> np.ndarray:
         """The rows that may still be among the ``k`` best of each query."""
-        slack = np.sqrt(np.maximum(energy, 0))[:, None] * size + 1e-6
+        slack = (np.sqrt(np.maximum(energy, 0))[:, None] * size).astype(scores.dtype) * self.exact(1 + 1e-6)
         low = scores - slack
         low[own_row[own], np.flatnonzero(own)] = -np.inf
         bar = np.partition(low, len(low) - k, axis=0)[len(low) - k] if len(low) > k else np.full(len(size), -np.inf)
@@ -91,8 +91,7 @@ def top_k(
 
     Vectors that are null or hold null or non-finite components take no part, nor do
     rows without an id. Rows that repeat an id count once, with the smallest of their
-    vectors. Only vectors of one length are compared. Scaled components should stay
-    below 2**28."""
+    vectors. Only vectors of one length are compared. Scores should stay below 2**53."""
     impacts = (
         vectors.select(F.col(vec_id).cast("long").alias("id"), quantise(F.col(vector), scale).alias("v"), queries.alias("asks"))
         .where("id is not null and v is not null").groupBy("id").agg(F.min("v").alias("v"), F.max("asks").alias("asks"))
