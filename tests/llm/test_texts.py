@@ -215,7 +215,7 @@ def test_sentencepiece_parity_and_round_trip(spark, odd):
     rnd = random.Random(2)
     parts = [" ", "  ", "a", "the", "\n", "<s>", "</s>", "▁", "é", "日本", "\U0001f600", "\t", "\xa0", " " * 17, "<0x41>"]
     texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 12))) for _ in range(5000)]
-    ids = codec.encode(texts)
+    ids = [x.tolist() for x in codec.encode(texts)]
     assert ids == own.encode(texts)
     assert [codec.decode(x) for x in ids] == [t.replace("▁", " ") for t in texts]
     rows = sentencepiece_codec.round_trip(table(spark, odd), path).collect()

@@ -2,19 +2,21 @@
 
 The model file is a protobuf. Its normaliser, white-space marker, piece scores and byte
 fallback are rebuilt as a ``tokenizers`` pipeline that encodes many texts on all
-threads. Of each batch, one text in ``CHECKED`` is encoded by the ``sentencepiece`` library
+threads. One text in ``CHECKED`` is encoded by the ``sentencepiece`` library
 too, and the job stops if the ids differ."""
 
 from __future__ import annotations
 
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CHECKED = 32
+#: One text in so many is checked, and characters are encoded together.
+CHECKED, TOGETHER = 32, 500_000
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
@@ -73,10 +75,20 @@ class Codec:
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else b"" if p.type == CONTROL else p.piece.replace(MARK, " ").encode() for p in model.pieces
         ]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        found, part, held = [], [], 0
+        for number, text in enumerate(texts, 1):
+            part.append(text)
+            held += len(text)
+            if held > TOGETHER or number == len(texts):
+                found += self._encode(part)
+                part, held = [], 0
+        return found
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         marked = [(self.prefix + text).replace(" ", MARK) if text else "" for text in texts]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
-        if ids[::CHECKED] != self.own.encode(texts[::CHECKED], num_threads=1):
+        ids = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        if [x.tolist() for x in ids[::CHECKED]] != self.own.encode(texts[::CHECKED], num_threads=1):
             raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on this model")
         return ids
 
@@ -97,7 +109,8 @@ def encode(text: Column | str, model: str) -> Column:
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
         ids = codec(model).encode([t or "" for t in texts.to_pylist()])
-        return pa.array(ids, pa.list_(pa.int32()))
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
 
     return of(text)
 
