@@ -2,21 +2,27 @@
 
 The model file is a protobuf. Its normaliser, white-space marker, piece scores and byte
 fallback are rebuilt as a ``tokenizers`` pipeline that encodes many texts on all
-threads. One text in ``CHECKED`` is encoded by the ``sentencepiece`` library
+threads of a task (``spark.task.cpus``). One text in ``CHECKED`` is encoded by the ``sentencepiece`` library
 too, and the job stops if the ids differ."""
 
 from __future__ import annotations
 
+import os
+import re
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
 #: One text in so many is checked, and characters are encoded together.
 CHECKED, TOGETHER = 32, 500_000
+#: Texts are encoded in stretches that end between two words: merging takes longer than in proportion to the length.
+STRETCH = re.compile(rf"(?s).{{1000,}}?[^{MARK}\s](?={MARK}[^{MARK}\s])|.+\Z")
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
@@ -68,8 +74,12 @@ class Codec:
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
+        context = TaskContext.get()
+        os.environ.setdefault("RAYON_NUM_THREADS", str(context.cpus() if context else os.cpu_count()))
         model = read_model(path)
         self.tokenizer, self.own = build(model), SentencePieceProcessor(model_file=path)
+        # A piece that runs on into the next word forbids cutting between words.
+        self.cut = not any(MARK in p.piece.lstrip(MARK) for p in model.pieces)
         self.prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
         self.pieces = [
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else b"" if p.type == CONTROL else p.piece.replace(MARK, " ").encode() for p in model.pieces
@@ -87,7 +97,9 @@ class Codec:
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         marked = [(self.prefix + text).replace(" ", MARK) if text else "" for text in texts]
-        ids = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        parts = [STRETCH.findall(text) if self.cut else [text] for text in marked]
+        coded = iter(self.tokenizer.encode_batch_fast([p for own in parts for p in own], add_special_tokens=False))
+        ids = [np.array([i for e in islice(coded, len(own)) for i in e.ids], np.int32) for own in parts]
         if [x.tolist() for x in ids[::CHECKED]] != self.own.encode(texts[::CHECKED], num_threads=1):
             raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on this model")
         return ids
