@@ -48,14 +48,3 @@ def test_prefix_sum_and_max_match_plain_window(spark):
                 want = want.withColumn("p", F.coalesce("p", F.lit(0.0)))
             assert_same_rows([tuple(r) for r in got.select("id", "p").collect()],
                              [tuple(r) for r in want.select("id", "p").collect()], rel=1e-9)
-
-
-def test_salted_join_equals_broadcast_join(spark):
-    from weatherwire.operators.joins import join_small
-
-    big = spark.createDataFrame(_rows(7), "k int, b int, o int, id int, v double")
-    small = spark.createDataFrame([(k, f"name-{k}") for k in range(1, 5)], "k int, name string")
-    for how in ("left", "inner"):
-        a = join_small(big, small, ["k"], how)
-        s = join_small(big, small, ["k"], how, max_rows=0, salts=8)
-        assert_same_rows([tuple(r) for r in s.select(*a.columns).collect()], [tuple(r) for r in a.collect()])

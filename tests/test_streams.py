@@ -13,7 +13,7 @@ from weatherwire.spec import TOPIC_SCHEMA
 from weatherwire.streaming import ingest as I
 from weatherwire.streaming import state as ST
 from weatherwire.streaming import transform as TR
-from weatherwire.streaming.runs import new_job_dir, write_batch_version
+from weatherwire.streaming.runs import new_job_dir, run_bounded, write_batch_version
 
 
 def _rows(df):
@@ -102,7 +102,7 @@ def test_fetch_isolates_failures(spark):
     urls = spark.createDataFrame(
         [(1, ok), (2, "file:///nonexistent/made-up.json"), (3, "data:text/plain;base64,LTE=")], "id long, url string"
     )
-    got = {r.id: (r.value, r.error) for r in fetch(urls, partitions=2).collect()}
+    got = {r.id: (r.value, r.error) for r in fetch(urls, per_task=2).collect()}
     assert got[1] == (body, None)
     assert got[2][0] is None and got[2][1]
     assert got[3] == ("-1", None)
@@ -178,18 +178,64 @@ def test_fanout_sinks_hold_the_same_payloads(spark, data_root):
     assert errors.where(F.col("reason").isNull()).count() == 0
 
 
-def test_compaction_keeps_what_readers_see(spark, data_root):
+def test_compaction_leaves_the_stream_its_batch_numbers(spark, data_root):
+    """Fold, remove what the fold covers, run another batch: the table equals one that never was folded."""
+    import shutil
+
     from weatherwire.streaming.runs import compact
 
-    d = f"{data_root}/sf0.001"
     j = new_job_dir(spark, "compact-test")
-    rest = _split_topic(spark, d, j)
-    ST.start_latest_state(_stream(spark, j), f"{j}/latest", f"{j}/ck", bounded=True)
+    rest = _split_topic(spark, f"{data_root}/sf0.001", j)
+    tables_at = (f"{j}/latest", f"{j}/plain")
+    for table in tables_at:
+        ST.start_latest_state(_stream(spark, j), table, f"{table}-ck", bounded=True)
+    merged = ST.greatest_version(spark, tables_at[0], ["channel_id", "Sensor"], ST.LATEST_ORDER)
+    through = compact(spark, tables_at[0], merged.select("channel_id", "Sensor", *ST.LATEST_ORDER, "Value"))
     rest.write.parquet(f"{j}/raw/part=2")
-    ST.start_latest_state(_stream(spark, j), f"{j}/latest", f"{j}/ck", bounded=True)
-    before = _rows(ST.read_latest_state(spark, f"{j}/latest"))
-    merged = ST.greatest_version(spark, f"{j}/latest", ["channel_id", "Sensor"], ST.LATEST_ORDER)
-    version = compact(spark, f"{j}/latest", merged.select(
-        "channel_id", "Sensor", *ST.LATEST_ORDER, "Value"))
-    assert version >= 1
-    assert_same_rows(_rows(ST.read_latest_state(spark, f"{j}/latest")), before)
+    for table in tables_at:
+        ST.start_latest_state(_stream(spark, j), table, f"{table}-ck", bounded=True)
+    for batch in range(through + 1):
+        shutil.rmtree(f"{tables_at[0]}/batch_id={batch}".removeprefix("file:"))
+    assert_same_rows(*(_rows(ST.read_latest_state(spark, table)) for table in tables_at))
+
+
+def test_streams_read_a_table_of_many_files(spark, data_root):
+    """A table is one file or a folder of files, in one micro-batch or several."""
+    from weatherwire.streaming.runs import table_stream
+
+    d = f"{data_root}/sf0.001"
+    j = new_job_dir(spark, "folder-test")
+    topic = tables.sensor_topic(spark, d)
+    topic.repartition(3).write.parquet(f"{j}/sensor_topic.parquet")
+    want = _rows(job("sensor_stream_transform")(spark, d))
+    assert want
+    assert_same_rows(_rows(job("sensor_stream_transform")(spark, j)), want)
+    writer = table_stream(spark, j, tables.SENSOR_TOPIC, topic.schema, max_files=1).writeStream.format("parquet")
+    query = run_bounded(writer.option("checkpointLocation", f"{j}/ck"), path=f"{j}/copy")
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+    assert spark.read.parquet(f"{j}/copy").count() == topic.count()
+
+
+def test_polling_feeds_the_fanout(spark):
+    """Polled bodies, made up for the test, reach landing, topic and bronze alike."""
+    j = new_job_dir(spark, "poll-fanout-test")
+    bodies = [f'{{"created_at":"2024-01-0{i}T00:00:00Z","entry_id":{i}}}' for i in range(1, 6)]
+    urls = [(i, "data:application/json;base64," + base64.b64encode(b.encode()).decode()) for i, b in enumerate(bodies)]
+    channels = spark.createDataFrame([*urls, (9, "file:///nonexistent/made-up.json")], "channel_id long, url string")
+    I.start_polling(spark, channels, f"{j}/log", f"{j}/ck", bounded=True)
+    log = spark.read.parquet(f"{j}/log")
+    assert log.select("poll_id").distinct().count() == log.count()
+    stream = spark.readStream.schema(log.schema).parquet(f"{j}/log")
+    I.start_fanout(stream, f"{j}/landing", f"{j}/topic", f"{j}/bronze", f"{j}/errors", f"{j}/ck2", bounded=True)
+    for found in (I.read_landed(spark, f"{j}/landing"), I.read_topic_messages(spark, f"{j}/topic"), I.read_bronze(spark, f"{j}/bronze")):
+        assert {r.value for r in found.select("value").collect()} == set(bodies)
+    assert {r.channel_id for r in spark.read.parquet(f"{j}/errors").collect()} == {9}
+
+
+def test_trailing_line_feeds_are_not_read_over(spark):
+    from weatherwire.functions.instants import parse_instant
+    from weatherwire.functions.text import digits_to_long
+
+    rows = spark.createDataFrame([("2024-01-01T00:00:00Z\n", "12\n"), ("2024-01-01T00:00:00Z", "12")], "t string, k string")
+    got = rows.select(parse_instant(F.col("t")).isNull(), digits_to_long(F.col("k"))).collect()
+    assert [tuple(r) for r in got] == [(True, None), (False, 12)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # optional Z / +hh:mm / -hh:mm offset.
 INSTANT_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 _MICROS_PER_HOUR = 3_600_000_000

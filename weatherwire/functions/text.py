@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def decode_utf8(col: Column | str) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weatherwire.operators.joins import join_small
 from weatherwire.operators.stations import local_wall
 from weatherwire.spec import DEFAULT_ZONE
 
@@ -178,7 +177,7 @@ def anomaly_scores(elements_zoned: DataFrame, threshold: float = 4.0, min_n: int
     model = e.groupBy("channel_id", "Sensor", "local_hour").agg(
         F.count(F.lit(1)).alias("_n"), F.avg(v).alias("_mu"), F.stddev_samp(v).alias("_sd")
     ).checkpoint()
-    j = join_small(e, model, ["channel_id", "Sensor", "local_hour"], "inner")
+    j = e.join(model, ["channel_id", "Sensor", "local_hour"], "inner")
     z = F.when((F.col("_n") >= min_n) & (F.col("_sd") > 0), F.abs(v - F.col("_mu")) / F.col("_sd"))
     return j.select(
         "channel_id", "Sensor", "entry_id", "event_time", "Value",

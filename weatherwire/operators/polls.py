@@ -47,10 +47,10 @@ def object_key(created_at_text: Column) -> Column:
     return F.concat(F.lit(OBJECT_PREFIX), created_at_text, F.lit(OBJECT_SUFFIX))
 
 
-def kept_polls(polls: DataFrame) -> DataFrame:
-    """Kept polls, one per poll_id, with ``created_at_text`` ('None' for JSON null),
+def kept_polls(polls: DataFrame, distinct: bool = False) -> DataFrame:
+    """Kept polls, one per poll_id (``distinct``: the input has each once), with ``created_at_text`` ('None' for JSON null),
     ``object_key`` and the UTC ``event_date`` of the record."""
-    p = unique_polls(polls).where(is_kept(F.col("http_status"), F.col("body")))
+    p = (polls if distinct else unique_polls(polls)).where(is_kept(F.col("http_status"), F.col("body")))
     text = json_value_text(F.col("body"), "created_at")
     parsed_at = F.from_json(F.col("body"), "created_at string")["created_at"]
     instant = parse_instant(parsed_at)
@@ -59,9 +59,9 @@ def kept_polls(polls: DataFrame) -> DataFrame:
     ).withColumn("event_date", utc_date(instant))
 
 
-def failed_polls(polls: DataFrame) -> DataFrame:
-    """Polls that are not kept, one per poll_id, with a reason."""
-    p = unique_polls(polls)
+def failed_polls(polls: DataFrame, distinct: bool = False) -> DataFrame:
+    """Polls that are not kept, one per poll_id (``distinct``: the input has each once), with a reason."""
+    p = polls if distinct else unique_polls(polls)
     reason = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("http_status").isNull(), F.lit("no response"))

@@ -44,12 +44,10 @@ def with_zone(
     messages: DataFrame, stations: DataFrame, default_zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Attach each message's station zone (``default_zone`` when NULL, invalid or
-    unregistered). The registry is joined by ``join_small``: broadcast after a size
-    check, salted otherwise, so a busy channel never lands in one task."""
-    from weatherwire.operators.joins import join_small
-
+    unregistered). The planner broadcasts the registry while its measured size allows
+    it, and splits a busy channel's partition otherwise."""
     zones = station_zones(stations, default_zone).select("channel_id", F.col("zone").alias("_zone"))
-    return join_small(messages, zones, ["channel_id"], "left") \
+    return messages.join(zones, ["channel_id"], "left") \
         .withColumn("zone", F.coalesce(F.col("_zone"), F.lit(default_zone))).drop("_zone")
 
 

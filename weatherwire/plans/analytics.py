@@ -12,9 +12,10 @@ from weatherwire.operators import models as MD
 from weatherwire.operators import series as SE
 from weatherwire.operators import stations as S
 from weatherwire.operators import stats as ST
-from weatherwire.operators.readings import alert_column, validity_status
 from weatherwire.sources import tables
-from weatherwire.spec import DEFAULT_SPEC
+from weatherwire.spec import DEFAULT_SPEC, TOPIC_SCHEMA
+from weatherwire.streaming.runs import new_job_dir, table_stream
+from weatherwire.streaming.state import read_alerts, start_alerts
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,13 +119,12 @@ def exact_sensor_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Low humidity and high/low temperature alerts, once per feed entry."""
-    r = SE.kept_readings(_messages(spark, tables_dir))
-    ok = validity_status(F.col("raw_text"), F.col("Value"), F.col("Sensor"), DEFAULT_SPEC.ranges) == "ok"
-    alerts = r.where(ok).withColumn("alert", alert_column(F.col("Sensor"), F.col("Value")))
-    return alerts.where(F.col("alert").isNotNull()).select(
-        "channel_id", "entry_id", "event_time", "Sensor", "Value", "alert"
-    )
+    """Low humidity and high/low temperature alerts, once per feed entry, as the
+    continuous job publishes them to its alerts topic."""
+    job = new_job_dir(spark, "threshold_alerts")
+    topic = table_stream(spark, tables_dir, tables.SENSOR_TOPIC, TOPIC_SCHEMA)
+    start_alerts(topic, f"{job}/alerts", f"{job}/checkpoint", bounded=True)
+    return read_alerts(spark, f"{job}/alerts")
 
 
 def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:

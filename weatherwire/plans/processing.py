@@ -9,9 +9,10 @@ from weatherwire.functions import to_float32
 from weatherwire.operators import messages as M
 from weatherwire.operators import readings as R
 from weatherwire.operators import stations as S
-from weatherwire.operators.joins import join_small
 from weatherwire.sources import tables
-from weatherwire.spec import DEFAULT_SPEC
+from weatherwire.spec import DEFAULT_SPEC, TOPIC_SCHEMA
+from weatherwire.streaming import quality as Q
+from weatherwire.streaming.runs import new_job_dir, run_bounded, table_stream
 
 
 def payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,9 +33,13 @@ def readings_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw topic as a reader delivers it: each (topic, partition, offset) once,
-    key and value decoded."""
-    return M.topic_messages(tables.sensor_topic(spark, tables_dir))
+    """The raw topic read as a stream from its earliest offset: each (topic, partition,
+    offset) once, key and value decoded."""
+    job = new_job_dir(spark, "topic_read")
+    topic = table_stream(spark, tables_dir, tables.SENSOR_TOPIC, TOPIC_SCHEMA)
+    writer = M.topic_messages(topic).writeStream.format("parquet").option("checkpointLocation", f"{job}/checkpoint")
+    run_bounded(writer, path=f"{job}/messages")
+    return spark.read.parquet(f"{job}/messages")
 
 
 def readings_station_local(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def readings_by_field_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["channel_id", "partition", "offset"], fields, "field", "raw"
     )
     names = S.field_name_rows(tables.stations(spark, tables_dir))
-    joined = join_small(long, names, ["channel_id", "field"], "inner")
+    joined = long.join(names, ["channel_id", "field"], "inner")
     return joined.select(
         "channel_id", "partition", "offset", "field", "sensor",
         to_float32(F.col("raw")).alias("value"),
@@ -67,17 +72,19 @@ def readings_by_field_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading with its validity status (missing, unparsable, not_finite,
-    out_of_range, ok)."""
+    out_of_range, ok); those that aren't ok also go to a rejects table."""
     msgs = M.decode_messages(tables.sensor_topic(spark, tables_dir))
-    return R.measure_validation(msgs).select(
+    return Q.write_rejects(msgs, f"{new_job_dir(spark, 'measure_validation')}/rejects").select(
         "partition", "offset", "Sensor", "raw_text", "Value", "status"
     )
 
 
 def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw messages that cannot give a timed reading, each with its first reason."""
-    split = M.quarantine_split(tables.sensor_topic(spark, tables_dir))
-    return split.where(F.col("reason").isNotNull()).select(
+    """Raw messages that cannot give a timed reading, each with its first reason.
+    They are written to a quarantine table, and the other rows, unchanged, to a clean one."""
+    job = new_job_dir(spark, "message_quarantine")
+    Q.write_quarantine(tables.sensor_topic(spark, tables_dir), f"{job}/quarantine", f"{job}/clean")
+    return spark.read.parquet(f"{job}/quarantine").select(
         "partition", "offset", "reason", "value_text"
     )
 

@@ -17,37 +17,44 @@ def _fetcher(url_col: str, timeout_s: float):
         import time
         import urllib.request
 
+        import pandas as pd
+
         for pdf in batches:
-            values, errors, elapsed = [], [], []
+            values, errors, statuses, elapsed = [], [], [], []
             for url in pdf[url_col]:
-                t0 = time.monotonic()
+                t0, status = time.monotonic(), None
                 try:
                     with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                        raw = resp.read()
+                        raw, status = resp.read(), resp.status or 200  # schemes without a status have answered
                     values.append(raw.decode("utf-8", errors="replace"))
                     errors.append(None)
                 except Exception as exc:  # every failure becomes this row's error
                     values.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}" or type(exc).__name__)
+                    status = getattr(exc, "code", None)
+                statuses.append(status)
                 elapsed.append(int((time.monotonic() - t0) * 1000))
             out = pdf.copy()
             out["value"] = values
             out["error"] = errors
+            out["http_status"] = pd.array(statuses, dtype="Int32")
             out["elapsed_ms"] = elapsed
             yield out
 
     return fetch_partition
 
 
-def fetch(urls: DataFrame, url_col: str = "url", timeout_s: float = 10.0, partitions: int | None = None) -> DataFrame:
-    """Add ``value`` (response text), ``error`` and ``elapsed_ms`` to every row.
-    ``partitions`` spreads the requests over that many tasks."""
-    df = urls.repartition(partitions) if partitions else urls
+def fetch(urls: DataFrame, url_col: str = "url", timeout_s: float = 10.0, per_task: int = 50) -> DataFrame:
+    """Add ``value`` (response text), ``error``, ``http_status`` and ``elapsed_ms`` to every
+    row. Requests are spread over tasks of about ``per_task`` URLs, so the slowest task
+    waits for so many timeouts at most, however many feeds there are."""
+    df = urls.repartition(-(-urls.count() // per_task) or 1)
     schema = T.StructType(
         df.schema.fields
         + [
             T.StructField("value", T.StringType()),
             T.StructField("error", T.StringType()),
+            T.StructField("http_status", T.IntegerType()),
             T.StructField("elapsed_ms", T.IntegerType()),
         ]
     )

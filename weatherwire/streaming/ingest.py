@@ -22,8 +22,6 @@ from weatherwire.sources.feeds import fetch
 from weatherwire.sources.topic import KafkaTopic
 from weatherwire.streaming.runs import greatest_version, run_bounded, write_batch_version
 
-FILES_PER_DATE = 4
-
 LANDED_DDL = "poll_id bigint, channel_id bigint, poll_seq bigint, object_key string, value string"
 
 
@@ -46,7 +44,8 @@ def start_polling(
 ) -> StreamingQuery:
     """Fetch every channel's URL once per tick. ``channels`` holds (channel_id, url).
     Each tick's polls are written as one version of ``log_table`` (idempotent), with
-    poll_seq = tick number and polled_at = fetch time."""
+    poll_seq = tick number, polled_at = fetch time and a poll_id made of channel and tick,
+    so that the log can feed ``start_fanout``."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def poll(batch: DataFrame, batch_id: int) -> None:
@@ -56,8 +55,8 @@ def start_polling(
         due = channels.select("channel_id", "url").withColumn("poll_seq", F.lit(int(tick)))
         polled = fetch(due, "url", timeout_s).withColumn("polled_at", F.current_timestamp())
         write_batch_version(
-            polled.select("channel_id", "poll_seq", "polled_at", "url", F.col("value").alias("body"),
-                          "error", "elapsed_ms"),
+            polled.select(F.xxhash64("channel_id", "poll_seq").alias("poll_id"), "channel_id", "poll_seq", "polled_at", "url",
+                          "http_status", F.col("value").alias("body"), "error", "elapsed_ms"),
             log_table, batch_id,
         )
 
@@ -77,15 +76,14 @@ def fanout_batch(
     bronze: str,
     errors: str,
 ) -> None:
-    """One micro-batch of polls to the landing table, the raw topic, the bronze table
+    """One micro-batch of polls, each poll_id once, to the landing table, the raw topic, the bronze table
     and the error table. Every write is keyed by the batch id, so a replayed batch
     rewrites its own output instead of adding to it (Kafka: at-least-once)."""
     batch = batch.persist()
-    kept = P.kept_polls(batch)
+    kept = P.kept_polls(batch, distinct=True).persist()
     landed = kept.select("poll_id", "channel_id", "poll_seq", "object_key", F.col("body").alias("value"), "event_date")
-    # a few files per date: rows of one date go to at most FILES_PER_DATE tasks
-    spread = F.pmod(F.xxhash64("poll_id"), F.lit(FILES_PER_DATE))
-    landed.repartition("event_date", spread).write.mode("overwrite").partitionBy("event_date").json(
+    # rows are grouped by date, with as many tasks for a date as its volume needs
+    landed.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").json(
         f"{landing}/_batch={batch_id}"
     )
     msgs = kept.select(F.col("channel_id").cast("string").alias("key"), F.col("body").alias("value"))
@@ -98,8 +96,9 @@ def fanout_batch(
         "channel_id", "object_key", "_b.poll_seq", "_b.polled_at", "_b.poll_id", "_b.value"
     )
     write_batch_version(latest, bronze, batch_id)
-    failed = P.failed_polls(batch).select("poll_id", "channel_id", "poll_seq", "polled_at", "reason")
+    failed = P.failed_polls(batch, distinct=True).select("poll_id", "channel_id", "poll_seq", "polled_at", "reason")
     failed.write.mode("overwrite").parquet(f"{errors}/_batch={batch_id}")
+    kept.unpersist()
     batch.unpersist()
 
 

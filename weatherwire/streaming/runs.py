@@ -11,7 +11,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,14 +39,14 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """Stream the files of one table in a folder (``<name>.parquet``), new files
-    included as they appear."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+    """Stream one table of a folder, new files included as they appear. The table is one
+    file or a folder of files: a pattern matches either, where a plain path must be a
+    folder. ``max_files`` bounds a micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def run_bounded(writer: DataStreamWriter, timeout_s: int = 1800, path: str | None = None) -> StreamingQuery:
@@ -78,7 +79,7 @@ def write_batch_version(batch: DataFrame, table: str, batch_id: int) -> None:
 
 def latest_version(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Merge a version log by taking, per key, the row of the newest batch."""
-    log = spark.read.parquet(table)
+    log = _versions(spark, table)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in cols]))
     return log.groupBy(*keys).agg(best.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
@@ -87,7 +88,7 @@ def latest_version(spark: SparkSession, table: str, keys: list[str]) -> DataFram
 def greatest_version(spark: SparkSession, table: str, keys: list[str], order: list[str]) -> DataFrame:
     """Merge a version log by taking, per key, the row greatest in ``order``: an older
     version never replaces a newer one, whatever order batches came in."""
-    log = spark.read.parquet(table)
+    log = _versions(spark, table)
     cols = [c for c in log.columns if c not in keys and c not in order and c != "batch_id"]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols]))
     return log.groupBy(*keys).agg(best.alias("_v")).select(
@@ -95,19 +96,29 @@ def greatest_version(spark: SparkSession, table: str, keys: list[str], order: li
     )
 
 
+def _folded(table: str) -> str:
+    """Where ``compact`` keeps its folds, beside the log that the stream writes."""
+    return f"{table.rstrip('/')}-folded"
+
+
+def _versions(spark: SparkSession, table: str) -> DataFrame:
+    """The newest fold of a version log and the versions after it."""
+    log = spark.read.parquet(table)
+    try:
+        folds = spark.read.parquet(_folded(table))
+    except AnalysisException:  # never compacted
+        return log
+    through = folds.agg(F.max("through")).first()[0]
+    fold = folds.where(F.col("through") == through).withColumnRenamed("through", "batch_id")
+    return fold.unionByName(log.where(F.col("batch_id") > through))
+
+
 def compact(spark: SparkSession, table: str, merged: DataFrame) -> int:
-    """Fold the version log into one version: ``merged`` (the table as a reader sees
-    it, e.g. ``latest_version(...)``) is written as a version numbered after every
-    existing one, so readers see the same rows and older versions become redundant.
-    Returns the new version number. Run it between micro-batches of the writer
-    (for example from the writer's own ``foreachBatch`` every N batches)."""
-    newest = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
-    version = int(newest) + 1 if newest is not None else 0
-    merged.write.mode("overwrite").parquet(f"{table}/batch_id={version}")
-    return version
-
-
-def first_rank(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Rows ranked first within ``keys`` by ``order`` (inside one micro-batch)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """Fold the version log: ``merged`` (the table as a reader sees it, e.g.
+    ``latest_version(...)``) is written beside the log, marked with the last batch that
+    it covers, which is returned. Readers take it and the batches after it, so covered
+    versions can be removed, and the stream's own batch numbers stay free. Run it
+    between micro-batches of the writer."""
+    through = int(_versions(spark, table).agg(F.max("batch_id")).first()[0])
+    merged.write.mode("overwrite").parquet(f"{_folded(table)}/through={through}")
+    return through

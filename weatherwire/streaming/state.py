@@ -8,7 +8,7 @@ Each ``read_*`` function reads the job's table as it stands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -191,8 +191,8 @@ def start_key_counts(topic_stream: DataFrame, table: str, checkpoint: str, bound
 def read_heavy_hitters(spark: SparkSession, table: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of all rows counted so far."""
     counts = latest_version(spark, table, ["key_text"]).select("key_text", "est_count")
-    total = F.sum("est_count").over(Window.partitionBy())
-    return counts.withColumn("_n", total).where(F.col("est_count") >= F.col("_n") * share).drop("_n")
+    total = counts.agg(F.sum("est_count").alias("_n"))
+    return counts.join(F.broadcast(total), F.col("est_count") >= F.col("_n") * share).drop("_n")
 
 
 # ------------------------------------------------------------ silver upsert
@@ -240,8 +240,8 @@ def start_alerts(
 ) -> StreamingQuery:
     """Alerts over the raw topic, once per feed entry (first arrival), published as
     JSON messages to an alerts topic (Kafka, or JSON lines under a folder)."""
-    msgs = M.timed(M.decode_messages(topic_stream)).where(F.col("entry_id").isNotNull())
-    first = msgs.dropDuplicates(["channel_id", "entry_id"])
+    msgs = M.keyed(M.decode_messages(topic_stream)).where(F.col("entry_id").isNotNull())
+    first = msgs.dropDuplicates(["channel_id", "entry_id"]).where(F.col("event_time").isNotNull())
     v = R.sensor_values(first, DEFAULT_SPEC, keep=["channel_id", "entry_id", "event_time"])
     ok = R.validity_status(F.col("raw_text"), F.col("Value"), F.col("Sensor"), DEFAULT_SPEC.ranges) == "ok"
     alerts = v.where(ok).withColumn("alert", R.alert_column(F.col("Sensor"), F.col("Value")))
@@ -254,3 +254,9 @@ def start_alerts(
     if isinstance(sink, KafkaTopic):
         return _go(writer.format("kafka").options(**sink.sink_options()), bounded)
     return _go(writer.format("json"), bounded, sink)
+
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Alerts published to a file topic, as columns."""
+    fields = "channel_id long, entry_id long, event_time timestamp, Sensor string, Value float, alert string"
+    return spark.read.schema("key string, value string").json(sink).select(F.from_json("value", fields).alias("a")).select("a.*")

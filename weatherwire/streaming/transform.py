@@ -83,10 +83,11 @@ def start_preview(
     long = R.readings_long(M.decode_messages(topic_stream, spec), spec)
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        head = batch.limit(rows)
+        head = batch.limit(rows).persist()  # one choice of rows for both outputs
         head.show(rows, truncate=False)
         if preview_table:
             head.write.mode("overwrite").parquet(f"{preview_table}/batch_id={batch_id}")
+        head.unpersist()
 
     writer = long.writeStream.option("checkpointLocation", checkpoint).foreachBatch(show)
     return run_bounded(writer) if bounded else writer.start()
