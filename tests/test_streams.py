@@ -239,3 +239,16 @@ def test_trailing_line_feeds_are_not_read_over(spark):
     rows = spark.createDataFrame([("2024-01-01T00:00:00Z\n", "12\n"), ("2024-01-01T00:00:00Z", "12")], "t string, k string")
     got = rows.select(parse_instant(F.col("t")).isNull(), digits_to_long(F.col("k"))).collect()
     assert [tuple(r) for r in got] == [(True, None), (False, 12)]
+
+
+def test_keyed_transform_adds_the_channel_only(spark, data_root):
+    d = f"{data_root}/odd"
+    keyed = job("sensor_stream_transform_keyed")(spark, d)
+    assert_same_rows(_rows(keyed.select("value")), _rows(job("sensor_stream_transform")(spark, d)))
+    digits = tables.sensor_topic(spark, d).select(F.decode("key", "UTF-8").alias("k")).where(F.col("k").rlike("^[0-9]+$"))
+    assert_same_rows(_rows(keyed.groupBy("key").count().where("key is not null")), _rows(digits.groupBy("k").agg(F.count("*") * 3)))
+
+
+def test_restarted_alerts_equal_one_run(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    assert_same_rows(_rows(job("alerts_stream")(spark, d)), _rows(job("threshold_alerts")(spark, d)))

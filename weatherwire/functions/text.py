@@ -20,9 +20,14 @@ def is_valid_utf8(col: Column | str) -> Column:
     return F.is_valid_utf8(c.cast("string"))
 
 
+def is_digits(text: Column) -> Column:
+    """True when the text is one or more ASCII digits and nothing else."""
+    return text.rlike(_DIGITS)
+
+
 def digits_to_long(text: Column) -> Column:
     """The text as a BIGINT when it is all ASCII digits, else NULL."""
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+    return F.when(is_digits(text), text.try_cast("bigint"))
 
 
 def channel_from_key(key: Column | str = "key") -> Column:

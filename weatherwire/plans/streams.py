@@ -29,6 +29,22 @@ def sensor_stream_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.read_transformed(spark, f"{job}/topic")
 
 
+def sensor_stream_transform_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continuous transform with each message keyed by its channel."""
+    job = new_job_dir(spark, "sensor_stream_transform_keyed")
+    TR.start_transform(_topic(spark, tables_dir), f"{job}/topic", f"{job}/checkpoint", bounded=True, keyed=True)
+    return TR.read_transformed(spark, f"{job}/topic", keyed=True)
+
+
+def alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threshold alerts, each feed entry judged once on its first copy, also when the
+    job is stopped and started again: the second run on the checkpoint adds nothing."""
+    job = new_job_dir(spark, "alerts_stream")
+    for _ in range(2):
+        ST.start_alerts(_topic(spark, tables_dir), f"{job}/alerts", f"{job}/checkpoint", bounded=True)
+    return ST.read_alerts(spark, f"{job}/alerts")
+
+
 def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Console preview of each micro-batch; returns the rows that were shown."""
     job = new_job_dir(spark, "stream_preview")

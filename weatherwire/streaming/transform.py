@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weatherwire.functions import to_json_message
+from weatherwire.functions.text import is_digits
 from weatherwire.operators import messages as M
 from weatherwire.operators import readings as R
 from weatherwire.sources.topic import KafkaTopic
@@ -23,10 +24,14 @@ READING_COLUMNS = ["Year", "Month", "Day", "Time", "Sensor", "Value"]
 READING_DDL = "Year int, Month string, Day int, Time string, Sensor string, Value float"
 
 
-def transform(topic: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFrame:
-    """Topic rows (batch or stream) -> keyless ``value`` JSON messages, one per sensor."""
-    long = R.readings_long(M.decode_messages(topic, spec), spec)
-    return long.select(to_json_message(*READING_COLUMNS).alias("value"))
+def transform(topic: DataFrame, spec: FeedSpec = DEFAULT_SPEC, keyed: bool = False) -> DataFrame:
+    """Topic rows (batch or stream) -> ``value`` JSON messages, one per sensor. ``keyed``
+    puts the channel's digits before them as ``key``, NULL where a row's key has none."""
+    value = to_json_message(*READING_COLUMNS).alias("value")
+    if not keyed:
+        return R.readings_long(M.decode_messages(topic, spec), spec).select(value)
+    long = R.readings_long(M.decode_messages(topic, spec), spec, ["key_text"])
+    return long.select(F.when(is_digits(F.col("key_text")), F.col("key_text")).alias("key"), value)
 
 
 def start_transform(
@@ -37,6 +42,7 @@ def start_transform(
     spec: FeedSpec = DEFAULT_SPEC,
     timeout_s: int = 1800,
     partitions: int | None = None,
+    keyed: bool = False,
 ) -> StreamingQuery:
     """Publish the transformed messages to a Kafka topic or a file topic (JSON lines
     under ``sink``). One checkpoint per writer; restarting on the same checkpoint
@@ -45,24 +51,25 @@ def start_transform(
 
     ``partitions`` spreads each micro-batch over that many tasks before parsing, for
     file topics made of a few large files; Kafka sources split with
-    ``minPartitions`` instead, without a shuffle."""
+    ``minPartitions`` instead, without a shuffle. ``keyed`` messages carry their channel,
+    for consumers that partition by station."""
     src = topic_stream.repartition(partitions) if partitions else topic_stream
-    out = transform(src, spec)
+    out = transform(src, spec, keyed)
     writer = out.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if isinstance(sink, KafkaTopic):
         writer = writer.format("kafka").options(**sink.sink_options())
         path = None
     else:
-        writer = writer.format("text")
+        writer = writer.format("json" if keyed else "text")
         path = sink
     if bounded:
         return run_bounded(writer, timeout_s, path)
     return writer.start(path) if path else writer.start()
 
 
-def read_transformed(spark: SparkSession, sink: str) -> DataFrame:
+def read_transformed(spark: SparkSession, sink: str, keyed: bool = False) -> DataFrame:
     """A file topic written by the transform."""
-    return spark.read.text(sink)
+    return spark.read.schema("key string, value string").json(sink) if keyed else spark.read.text(sink)
 
 
 def parse_transformed(messages: DataFrame) -> DataFrame:
