@@ -117,3 +117,14 @@ def test_quarantine_reasons_in_order(spark):
 def test_decode_replaces_each_invalid_byte(spark):
     df = spark.createDataFrame([(b"a\xffb",), (None,)], "v binary")
     assert [r[0] for r in df.select(decode_utf8("v")).collect()] == ["a�b", None]
+
+
+def test_only_one_complete_object_is_a_payload(spark):
+    """Texts made up for the test; all but the first two are no single JSON object."""
+    from weatherwire.functions.payload import is_json_object, parse_feed
+
+    good = ['{"created_at":"x","entry_id":1}', ' {"created_at":"x","entry_id":1}\n']
+    bad = [good[0] + t for t in (" tail", good[0], "," + good[0], "]", "}")] + ["{'created_at':'x','entry_id':1}", '{"created_at":"x","entry_id":NaN}', "", "[]"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    got = rows.select("i", parse_feed(F.col("t"))["created_at"].alias("c"), is_json_object(F.col("t")).alias("o")).orderBy("i").collect()
+    assert [(r.c, r.o) for r in got] == [("x", True)] * 2 + [(None, False)] * len(bad)

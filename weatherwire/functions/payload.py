@@ -9,17 +9,26 @@ from pyspark.sql import types as T
 from weatherwire.spec import FEED_SCHEMA
 
 
+def is_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value. The JSON functions stop reading after
+    the first value, so it is read inside a list and inside an object: text behind it,
+    another value or a stray bracket then breaks one of them."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return held.isNotNull() & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+
 def parse_feed(text: Column, schema: T.StructType = FEED_SCHEMA) -> Column:
     """Permissive parse of one JSON object into ``schema``. Keys match case-sensitively;
     unknown keys are ignored; a non-string value of a string field keeps its compact
     JSON text; a value of the wrong type nulls only its own field; text that is not
     one JSON object nulls every field."""
-    return F.from_json(text, schema)
+    return F.when(is_one_value(text), F.from_json(text, schema))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (NULL/empty/truncated/array/scalar: False)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & is_one_value(text), F.lit(False))
 
 
 def json_keys(text: Column) -> Column:
