@@ -186,3 +186,31 @@ def anomaly_scores(elements_zoned: DataFrame, threshold: float = 4.0, min_n: int
 
 
 __all__ = ["anomaly_scores", "cluster_profiles", "forecast_next_hour", "pairwise_correlation"]
+
+
+def silent_estimates(hourly: DataFrame, days: int = 14, history_days: int = 28, groups: int = 16) -> DataFrame:
+    """Hourly means of the last ``days`` days, each estimated as if its station had been
+    silent since then: the station's usual value at that hour of the day, plus the median
+    departure of other stations from theirs in that very hour.
+
+    Stations are hashed into ``groups``; a station's estimates use the other groups only,
+    so its own readings never enter them."""
+    newest = hourly.agg(F.max(F.unix_seconds("hour"))).first()[0]
+    cutoff = (newest or 0) - days * 86400
+    at = F.unix_seconds("hour")
+    h = hourly.withColumn("_of_day", F.pmod(F.floor(at / 3600), F.lit(24)))
+    past = h.where(at < cutoff)
+    usual = past.where(at >= cutoff - history_days * 86400).groupBy("channel_id", "_of_day").agg(
+        F.median("mean_value").alias("_usual")
+    )
+    overall = past.groupBy("channel_id").agg(F.median("mean_value").alias("_overall"))
+    silent = h.where(at >= cutoff).join(overall, "channel_id").join(usual, ["channel_id", "_of_day"], "left").select(
+        "channel_id", "hour", F.col("mean_value").alias("actual"), F.coalesce("_usual", "_overall").alias("_base"),
+        F.pmod(F.xxhash64("channel_id"), F.lit(groups)).alias("_group"),
+    )
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint")), lambda g: g != F.col("_group"))
+    region = silent.select("hour", (F.col("actual") - F.col("_base")).alias("_off"), F.explode(others).alias("_group"))
+    region = region.groupBy("hour", "_group").agg(F.median("_off").alias("_off"))
+    return silent.join(region, ["hour", "_group"], "left").select(
+        "channel_id", "hour", "actual", (F.col("_base") + F.coalesce("_off", F.lit(0.0))).alias("estimated")
+    )

@@ -1,9 +1,9 @@
 """Per-sensor time series of each channel: ordered operations without hot tasks.
 
 A series element is one finite reading of a kept (deduplicated) feed entry with a
-readable event time. Series are ordered by (event_time, entry_id). All operators
-bucket a series by UTC day (see ``scan``), so a busy channel spreads over as many
-tasks as it has days.
+readable event time. Series are ordered by (event_time, entry_id). Operators that look
+at neighbours cut a series into parts of equal size (see ``scan``), so a busy channel
+spreads over many tasks, even if it sent most of its readings on one day.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weatherwire.functions import floor_instant, is_finite, seconds_between
 from weatherwire.operators.messages import entry_dedup
 from weatherwire.operators.readings import finite_values, sensor_values
-from weatherwire.operators.scan import day_bucket, prefix_aggregate, with_neighbors
+from weatherwire.operators.scan import PART, cut, day_bucket, equal_runs, with_neighbors
 from weatherwire.spec import DEFAULT_SPEC, FeedSpec
 
 SERIES = ["channel_id", "Sensor"]
@@ -36,14 +36,10 @@ def series_elements(messages: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataF
     )
 
 
-def _bucketed(elements: DataFrame) -> DataFrame:
-    return elements.withColumn("_day", day_bucket(F.col("event_time")))
-
-
 def sensor_deltas(elements: DataFrame) -> DataFrame:
     """Each element with the previous element's value, the change and the seconds
     since it."""
-    n = with_neighbors(_bucketed(elements), SERIES, "_day", ORDER, ["event_time", "Value"], before=1)
+    n = with_neighbors(cut(elements, SERIES, ORDER), SERIES, PART, ORDER, ["event_time", "Value"], before=1)
     prev = F.try_element_at(F.col("_before"), F.lit(-1))
     return n.select(
         "channel_id", "Sensor", "entry_id", "event_time", "Value",
@@ -56,7 +52,7 @@ def sensor_deltas(elements: DataFrame) -> DataFrame:
 def rolling_mean(elements: DataFrame, preceding: int = 5) -> DataFrame:
     """Mean of each element and up to ``preceding`` earlier elements (count-based,
     gaps in time do not reset it)."""
-    n = with_neighbors(_bucketed(elements), SERIES, "_day", ORDER, ["Value"], before=preceding)
+    n = with_neighbors(cut(elements, SERIES, ORDER), SERIES, PART, ORDER, ["Value"], before=preceding)
     total = F.aggregate(
         F.col("_before"), F.col("Value").cast("double"), lambda acc, x: acc + x["Value"].cast("double")
     )
@@ -70,20 +66,26 @@ def rolling_mean(elements: DataFrame, preceding: int = 5) -> DataFrame:
 
 def stuck_runs(elements: DataFrame, min_length: int = 10) -> DataFrame:
     """Maximal runs of consecutive equal values at least ``min_length`` long."""
-    n = with_neighbors(_bucketed(elements), SERIES, "_day", ORDER, ["Value"], before=1)
-    prev = F.try_element_at(F.col("_before"), F.lit(-1))["Value"]
-    starts = n.withColumn(
-        "_start", F.when(prev.isNull() | (prev != F.col("Value")), F.lit(1)).otherwise(F.lit(0))
-    )
-    runs = prefix_aggregate(starts, SERIES, "_day", ORDER, "_start", how="sum", out="_run")
-    agg = runs.groupBy(*SERIES, "_run").agg(
-        F.min("event_time").alias("run_start"),
-        F.max("event_time").alias("run_end"),
-        F.count(F.lit(1)).alias("run_length"),
-        F.min_by("Value", F.struct(*ORDER)).alias("Value"),
+    runs = equal_runs(cut(elements, SERIES, ORDER), SERIES, PART, ORDER, "Value", "Value")
+    return runs.where(F.col("length") >= min_length).select(
+        *SERIES, F.col("first.event_time").alias("run_start"), F.col("last.event_time").alias("run_end"),
+        F.col("length").alias("run_length"), "Value",
     )
-    return agg.where(F.col("run_length") >= min_length).select(
-        *SERIES, "run_start", "run_end", "run_length", "Value"
+
+
+def alert_incidents(readings: DataFrame) -> DataFrame:
+    """Spells of an alert: maximal runs of consecutive ``readings`` (series columns,
+    entry_id, event_time, Value, and ``alert``, NULL for none) with the same alert. An
+    incident clears at the next reading without it and is open while there is none."""
+    runs = equal_runs(cut(readings, SERIES, ORDER), SERIES, PART, ORDER, "alert", "Value")
+    return runs.where(F.col("alert").isNotNull()).select(
+        "channel_id", "alert",
+        F.col("first.entry_id").alias("first_entry_id"),
+        F.col("first.event_time").alias("opened_at"),
+        F.col("last.event_time").alias("last_alert_at"),
+        F.col("next.event_time").alias("cleared_at"),
+        F.col("length").alias("readings"),
+        F.when(F.col("alert").startswith("low"), F.col("low")).otherwise(F.col("high")).alias("extreme"),
     )
 
 
@@ -100,7 +102,7 @@ def spikes(
     """Elements far from the median of up to ``half_window`` neighbours on each side."""
     thresholds = thresholds or DEFAULT_SPIKE_THRESHOLDS
     n = with_neighbors(
-        _bucketed(elements), SERIES, "_day", ORDER, ["Value"], before=half_window, after=half_window
+        cut(elements, SERIES, ORDER), SERIES, PART, ORDER, ["Value"], before=half_window, after=half_window
     )
     vals = F.array_sort(
         F.transform(F.concat("_before", "_after"), lambda x: x["Value"].cast("double"))
@@ -127,13 +129,18 @@ def regular_grid(elements: DataFrame, step_s: int = 600, max_age_s: int = 3600)
     element's grid point to the last one's, carrying the latest element at or before
     each point forward for at most ``max_age_s`` seconds.
 
-    Grid points are generated per (series, day) and merged with the elements of the
-    same day in one sorted pass; the last element of the previous day is the only
-    carry a point can need, since ``max_age_s`` is under a day."""
+    Only the last element between two grid points can be carried, so elements are first
+    reduced to one a step, before any shuffle by day. Grid points are generated per
+    (series, day) and merged with the elements of the same day in one sorted pass; the
+    last element of the previous day is the only carry a point can need, since
+    ``max_age_s`` is under a day."""
     assert max_age_s < 86400 and 86400 % step_s == 0
-    e = _bucketed(elements)
+    el = F.struct("event_time", "entry_id", "Value")
+    step = F.ceil(F.unix_micros("event_time") / F.lit(step_s * 1_000_000))
+    e = elements.groupBy(*SERIES, step.alias("_step")).agg(F.max(el).alias("_e"), F.min("event_time").alias("_t0"))
+    e = e.select(*SERIES, "_t0", "_e.*").withColumn("_day", day_bucket(F.col("event_time")))
     bounds = e.groupBy(*SERIES).agg(
-        floor_instant(F.min("event_time"), step_s).alias("_g0"),
+        floor_instant(F.min("_t0"), step_s).alias("_g0"),
         floor_instant(F.max("event_time"), step_s).alias("_g1"),
     )
     days = bounds.select(
@@ -150,7 +157,6 @@ def regular_grid(elements: DataFrame, step_s: int = 600, max_age_s: int = 3600)
         "_g0", "_g1",
     ).where(F.col("t").between(F.col("_g0"), F.col("_g1"))).drop("_g0", "_g1")
 
-    el = F.struct("event_time", "entry_id", "Value")
     rows = e.select(*SERIES, "_day", F.col("event_time").alias("_ts"), F.lit(0).alias("_kind"),
                     F.col("entry_id").alias("_eid"), el.alias("_el")).unionByName(
         grid.select(*SERIES, "_day", F.col("t").alias("_ts"), F.lit(1).alias("_kind"),
@@ -172,30 +178,26 @@ def regular_grid(elements: DataFrame, step_s: int = 600, max_age_s: int = 3600)
     )
 
 
-def interpolate_gaps(readings: DataFrame, elements: DataFrame, max_gap_s: int = 3600) -> DataFrame:
-    """Linear interpolation for readings whose Value is NULL or not finite, between
-    the nearest series elements strictly before and after, each at most
-    ``max_gap_s`` away (so a neighbour never lies beyond the adjacent day)."""
-    assert max_gap_s < 86400
-    cands = readings.where(~is_finite(F.col("Value"))).select(
-        *SERIES, "entry_id", "event_time", F.lit(1).alias("_kind")
-    )
-    el = F.struct("event_time", "entry_id", "Value")
-    good = elements.select(*SERIES, "entry_id", "event_time", F.lit(0).alias("_kind"), el.alias("_el"))
-    rows = good.unionByName(cands.withColumn("_el", F.lit(None).cast(good.schema["_el"].dataType)))
-    rows = rows.withColumn("_day", day_bucket(F.col("event_time"))).withColumn(
-        "_us", F.unix_micros("event_time")
-    )
-    part = Window.partitionBy(*SERIES, "_day")
+def interpolate_gaps(readings: DataFrame, max_gap_s: int = 3600) -> DataFrame:
+    """Linear interpolation for readings whose Value is NULL or not finite, between the
+    nearest finite ones of the series strictly before and after, each at most
+    ``max_gap_s`` away."""
+    good = F.when(is_finite(F.col("Value")), F.struct("event_time", "entry_id", "Value"))
+    rows = readings.select(*SERIES, "entry_id", "event_time", F.unix_micros("event_time").alias("_us"), good.alias("_el"))
+    rows = cut(rows, SERIES, ["_us"])  # equal times share a part, so other parts lie strictly before or after
+    part = Window.partitionBy(*SERIES, PART)
     before = part.orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     after = part.orderBy(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, -1)
     scanned = rows.withColumn("_prev", F.max("_el").over(before)).withColumn(
         "_next", F.min("_el").over(after)
-    ).where(F.col("_kind") == 1)
-    e = elements.withColumn("_day", day_bucket(F.col("event_time")))
-    prev_day = e.groupBy(*SERIES, (F.col("_day") + 1).alias("_day")).agg(F.max(el).alias("_pd"))
-    next_day = e.groupBy(*SERIES, (F.col("_day") - 1).alias("_day")).agg(F.min(el).alias("_nd"))
-    j = scanned.join(prev_day, [*SERIES, "_day"], "left").join(next_day, [*SERIES, "_day"], "left")
+    ).where(F.col("_el").isNull())
+    parts = Window.partitionBy(*SERIES).orderBy(PART)
+    carried = rows.groupBy(*SERIES, PART).agg(F.max("_el").alias("_hi"), F.min("_el").alias("_lo")).select(
+        *SERIES, PART,
+        F.max("_hi").over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias("_pd"),
+        F.min("_lo").over(parts.rowsBetween(1, Window.unboundedFollowing)).alias("_nd"),
+    )
+    j = scanned.join(carried, [*SERIES, PART], "left")
     p = F.coalesce("_prev", "_pd")
     nx = F.coalesce("_next", "_nd")
     t = F.unix_micros("event_time").cast("double")

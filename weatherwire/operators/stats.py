@@ -5,7 +5,7 @@ combined map-side instead of landing whole in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherwire.functions import is_finite, utc_date, utc_hour
@@ -26,20 +26,44 @@ def hourly_stats(readings: DataFrame) -> DataFrame:
 def daily_summary(kept_zoned: DataFrame) -> DataFrame:
     """Per channel and local date (in the row's ``zone``): kept messages and the
     temperature range/mean, humidity and pressure means over finite values."""
-    def fin(c):
-        return F.when(is_finite(F.col(c)), F.col(c))
-
     local_date = F.to_date(local_wall(F.col("event_time"), F.col("zone")))
     return kept_zoned.groupBy("channel_id", local_date.alias("local_date")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.min(fin("Temperature")).alias("t_min"),
-        F.max(fin("Temperature")).alias("t_max"),
-        F.avg(fin("Temperature").cast("double")).alias("t_mean"),
-        F.avg(fin("Humidity").cast("double")).alias("h_mean"),
-        F.avg(fin("Pressure").cast("double")).alias("p_mean"),
+        F.count(F.lit(1)).alias("messages"), *[f.alias(name) for name, f in _day_figures(F.lit(True))]
     )
 
 
+def _day_figures(counted: Column) -> list[tuple[str, Column]]:
+    """Named figures of a day over the ``counted`` messages with a finite value."""
+    def fin(c):
+        return F.when(counted & is_finite(F.col(c)), F.col(c))
+
+    return [
+        ("t_min", F.min(fin("Temperature"))),
+        ("t_max", F.max(fin("Temperature"))),
+        ("t_mean", F.avg(fin("Temperature").cast("double"))),
+        ("h_mean", F.avg(fin("Humidity").cast("double"))),
+        ("p_mean", F.avg(fin("Pressure").cast("double"))),
+    ]
+
+
+def daily_restatements(kept_zoned: DataFrame, grace_s: int = 3600) -> DataFrame:
+    """Days of ``daily_summary`` that got messages after they were closed, ``grace_s``
+    seconds after the station's local midnight: each figure as it stood then
+    (``_closed``) and over all messages (``_final``). ``timestamp`` is the arrival."""
+    days = kept_zoned.withColumn("local_date", F.to_date(local_wall(F.col("event_time"), F.col("zone"))))
+    midnight = F.timestamp_seconds((F.unix_date("local_date") + 1).cast("bigint") * 86400)
+    closing = F.unix_micros(F.to_utc_timestamp(midnight, F.col("zone"))) + grace_s * 1_000_000
+    on_time = F.unix_micros("timestamp") <= closing
+    figures = [
+        column
+        for (name, closed), (_, final) in zip(_day_figures(F.col("_on_time")), _day_figures(F.lit(True)))
+        for column in (closed.alias(f"{name}_closed"), final.alias(f"{name}_final"))
+    ]
+    return days.withColumn("_on_time", on_time).groupBy("channel_id", "local_date").agg(
+        F.count_if("_on_time").alias("messages_closed"), F.count(F.lit(1)).alias("messages_final"), *figures
+    ).where("messages_closed < messages_final")
+
+
 def top_per_group(df: DataFrame, group: str, value: str, tiebreak: str, k: int) -> DataFrame:
     """Ranks 1..k per ``group`` by ``value`` descending, ``tiebreak`` ascending."""
     w = Window.partitionBy(group).orderBy(F.col(value).desc(), F.col(tiebreak).asc())

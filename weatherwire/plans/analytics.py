@@ -9,6 +9,7 @@ from weatherwire.functions import to_float32
 from weatherwire.operators import geo as G
 from weatherwire.operators import messages as M
 from weatherwire.operators import models as MD
+from weatherwire.operators import readings as R
 from weatherwire.operators import series as SE
 from weatherwire.operators import stations as S
 from weatherwire.operators import stats as ST
@@ -45,15 +46,24 @@ def hourly_sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _hourly(spark, tables_dir)
 
 
-def daily_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily temperature range/mean, humidity and pressure means on local calendars."""
+def _daily_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept messages with a readable time, their measures and their station's zone."""
     kept = M.entry_dedup(_messages(spark, tables_dir), carry=DEFAULT_SPEC.sensor_fields)
     kept = kept.where(F.col("event_time").isNotNull()).select(
-        "channel_id", "event_time",
+        "channel_id", "event_time", "timestamp",
         *[to_float32(F.col(f)).alias(n) for f, n in DEFAULT_SPEC.sensors],
     )
-    zoned = S.with_zone(kept, tables.stations(spark, tables_dir))
-    return ST.daily_summary(zoned)
+    return S.with_zone(kept, tables.stations(spark, tables_dir))
+
+
+def daily_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperature range/mean, humidity and pressure means on local calendars."""
+    return ST.daily_summary(_daily_messages(spark, tables_dir))
+
+
+def daily_summary_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily summaries that late messages changed after their day was closed."""
+    return ST.daily_restatements(_daily_messages(spark, tables_dir))
 
 
 def top_hot_stations_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,9 +100,7 @@ def regular_grid_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_interpolation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing or unusable readings filled linearly between good neighbours."""
-    readings = SE.kept_readings(_messages(spark, tables_dir))
-    elements = SE.series_elements(_messages(spark, tables_dir))
-    return SE.interpolate_gaps(readings, elements, 3600)
+    return SE.interpolate_gaps(SE.kept_readings(_messages(spark, tables_dir)), 3600)
 
 
 def hourly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +135,14 @@ def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_alerts(spark, f"{job}/alerts")
 
 
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry, hot and cold spells: when each opened, lasted and cleared, with its extreme."""
+    r = SE.kept_readings(_messages(spark, tables_dir))
+    status = R.validity_status(F.col("raw_text"), F.col("Value"), F.col("Sensor"), DEFAULT_SPEC.ranges)
+    ok = r.where(status == "ok").withColumn("alert", R.alert_column(F.col("Sensor"), F.col("Value")))
+    return SE.alert_incidents(ok.drop("raw_text"))
+
+
 def nearest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's three nearest other stations by great-circle distance."""
     return G.nearest(tables.stations(spark, tables_dir), 3)
@@ -154,6 +170,11 @@ def temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MD.forecast_next_hour(_hourly_temperature(spark, tables_dir), _zones(spark, tables_dir))
 
 
+def silent_station_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly temperatures of the last fourteen days, each station estimated as if it were silent."""
+    return MD.silent_estimates(_hourly_temperature(spark, tables_dir))
+
+
 def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series reading scored against its station's hour-of-day profile."""
     e = _elements(spark, tables_dir)
