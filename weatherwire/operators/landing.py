@@ -43,7 +43,7 @@ def archivable(scanned: DataFrame) -> DataFrame:
 
 def archive_rows(scanned: DataFrame) -> DataFrame:
     return archivable(scanned).select(
-        "path", "channel_id", F.col("object_name").alias("object_key"), "event_date", "value"
+        "path", "channel_id", F.col("object_name").alias("object_key"), "event_date", "length", "value"
     )
 
 
@@ -80,7 +80,17 @@ def landed_records(scanned: DataFrame) -> DataFrame:
         F.col("channel_id").isNotNull() & is_json_object(F.col("value"))
         & is_json_string(F.col("value"), "created_at")
     )
-    return s.select("channel_id", rec["created_at"].alias("created_at"), "path")
+    return s.select("channel_id", rec["created_at"].alias("created_at"), "path", "modification_time", "value")
+
+
+def missing_from_topic(topic_records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Landed records whose (channel_id, created_at text) no topic message has, one a pair:
+    that of the file landed last (ties: the greater path)."""
+    newest = F.max_by(F.struct("path", "value"), F.struct("modification_time", "path"))
+    latest = landed.groupBy("channel_id", "created_at").agg(newest.alias("_f"))
+    return latest.join(topic_records, ["channel_id", "created_at"], "left_anti").select(
+        "channel_id", "created_at", "_f.path", "_f.value"
+    )
 
 
 def reconcile(topic_records: DataFrame, landed: DataFrame) -> DataFrame:

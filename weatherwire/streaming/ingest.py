@@ -12,16 +12,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weatherwire.functions import json_value_text
 from weatherwire.operators import landing as L
 from weatherwire.operators import polls as P
 from weatherwire.sources.feeds import fetch
 from weatherwire.sources.topic import KafkaTopic
 from weatherwire.streaming.runs import greatest_version, run_bounded, write_batch_version
 
+POLL_COLUMNS = ["poll_id", "channel_id", "poll_seq", "polled_at", "url", "http_status", "body", "error", "elapsed_ms"]
+LISTING_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 LANDED_DDL = "poll_id bigint, channel_id bigint, poll_seq bigint, object_key string, value string"
 
 
@@ -46,26 +51,73 @@ def start_polling(
     Each tick's polls are written as one version of ``log_table`` (idempotent), with
     poll_seq = tick number, polled_at = fetch time and a poll_id made of channel and tick,
     so that the log can feed ``start_fanout``."""
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-
     def poll(batch: DataFrame, batch_id: int) -> None:
         tick = batch.agg(F.max("value")).first()[0]
-        if tick is None:
-            return
-        due = channels.select("channel_id", "url").withColumn("poll_seq", F.lit(int(tick)))
-        polled = fetch(due, "url", timeout_s).withColumn("polled_at", F.current_timestamp())
-        write_batch_version(
-            polled.select(F.xxhash64("channel_id", "poll_seq").alias("poll_id"), "channel_id", "poll_seq", "polled_at", "url",
-                          "http_status", F.col("value").alias("body"), "error", "elapsed_ms"),
-            log_table, batch_id,
-        )
-
-    writer = ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(poll)
+        if tick is not None:
+            _fetch_due(_every_channel(channels, tick), log_table, batch_id, timeout_s)
+
+    return _on_ticks(spark, poll, checkpoint, period_s, 1, bounded)
+
+
+def _on_ticks(spark, handle, checkpoint: str, period_s: int, ticks_per_batch: int, bounded: bool) -> StreamingQuery:
+    """Call ``handle(ticks, batch_id)`` every period; ticks are numbered from 0."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", ticks_per_batch).load()
+    writer = ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if not bounded:
         writer = writer.trigger(processingTime=f"{period_s} seconds")
     return _go(writer, bounded)
 
 
+def _every_channel(channels: DataFrame, tick: int) -> DataFrame:
+    """One fetch of each channel's URL, with a poll_id made of channel and tick."""
+    due = channels.select("channel_id", "url").withColumn("poll_seq", F.lit(int(tick)))
+    return due.withColumn("poll_id", F.xxhash64("channel_id", "poll_seq")).withColumn("polled_at", F.current_timestamp())
+
+
+def _fetch_due(due: DataFrame, log_table: str, batch_id: int, timeout_s: float) -> None:
+    """Fetch the ``due`` URLs into one version of the poll log."""
+    polled = fetch(due, "url", timeout_s).withColumnRenamed("value", "body")
+    write_batch_version(polled.select(*POLL_COLUMNS), log_table, batch_id)
+
+
+def start_feed_ingestion(
+    spark: SparkSession,
+    due: Callable[[int, int], DataFrame],
+    job: str,
+    topic: KafkaTopic | str,
+    period_s: int = 120,
+    timeout_s: float = 10.0,
+    ticks_per_batch: int = 1,
+    bounded: bool = False,
+) -> StreamingQuery:
+    """Feeds to landing, raw topic and bronze in one job. On every tick the URLs that
+    ``due(first_tick, last_tick)`` lists (poll_id, channel_id, poll_seq, polled_at, url)
+    are fetched into a poll log, and the log's new part is fanned out. Tables and the
+    checkpoint lie under ``job``. A batch cut short by a stop is fetched again and
+    rewrites all that it wrote, so no fetch is landed twice."""
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("value"), F.max("value")).first()
+        if last is None:
+            return
+        _fetch_due(due(first, last), f"{job}/polls", batch_id, timeout_s)
+        fetched = spark.read.parquet(f"{job}/polls/batch_id={batch_id}")
+        fanout_batch(fetched, batch_id, f"{job}/landing", topic, f"{job}/bronze", f"{job}/errors")
+
+    return _on_ticks(spark, ingest, f"{job}/checkpoint", period_s, ticks_per_batch, bounded)
+
+
+def read_ingested(spark: SparkSession, job: str, topic: str) -> DataFrame:
+    """Per object in bronze: its text, and how often it was landed and published."""
+    keys = ["channel_id", "object_key"]
+    landed = read_landed(spark, f"{job}/landing").groupBy(*keys).agg(F.count(F.lit(1)).alias("landed"))
+    sent = read_topic_messages(spark, topic).select(
+        F.col("key").cast("bigint").alias("channel_id"),
+        P.object_key(json_value_text(F.col("value"), "created_at")).alias("object_key"),
+    ).groupBy(*keys).agg(F.count(F.lit(1)).alias("published"))
+    counted = read_bronze(spark, f"{job}/bronze").join(landed, keys, "left").join(sent, keys, "left")
+    return counted.select(*keys, "value", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("landed", "published")])
+
+
 # ------------------------------------------------------------ fan-out
 
 def fanout_batch(
@@ -136,8 +188,29 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     )
 
 
+def publish_records(records: DataFrame, topic: KafkaTopic | str, log: str) -> None:
+    """Publish landed ``records`` (channel_id, value and more) to the raw topic, keyed by
+    channel. They are written to ``log`` first, so what was published can be looked up."""
+    records.write.parquet(log)
+    messages = records.sparkSession.read.parquet(log).select(
+        F.encode(F.col("channel_id").cast("string"), "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value")
+    )
+    if isinstance(topic, KafkaTopic):
+        messages.write.format("kafka").options(**topic.sink_options()).save()
+    else:
+        messages.write.parquet(topic)
+
+
 # ------------------------------------------------------------ archive and replay
 
+def landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the files of a folder tree, new ones as they appear, as a listing with
+    contents. On a local disk, names may hold colons, which only the raw file system reads."""
+    local = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    reader = spark.readStream.format("binaryFile").options(**local).option("recursiveFileLookup", "true")
+    return reader.schema(LISTING_DDL).load(folder)
+
+
 def start_archive(listing_stream: DataFrame, archive: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
     """Archive each landed JSON file once, content unchanged, partitioned by
     event_date (NULL dates in their own partition). The file sink and the file
@@ -147,6 +220,14 @@ def start_archive(listing_stream: DataFrame, archive: str, checkpoint: str, boun
     return _go(writer, bounded, archive)
 
 
+def read_folder_archive(spark: SparkSession, archive: str, folder: str) -> DataFrame:
+    """The archive of a landing folder, with paths relative to it and sizes in bytes."""
+    relative = F.substr("path", F.instr("path", folder) + len(folder) + 1)
+    return spark.read.parquet(archive).select(
+        relative.alias("relative_path"), "channel_id", "object_key", "event_date", "length", "value"
+    )
+
+
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.parquet(archive).select("path", "channel_id", "object_key", "event_date", "value")
 
