@@ -5,9 +5,10 @@ import datetime as dt
 import math
 
 import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
-from weatherwire.functions import decode_utf8, parse_instant, to_float32, to_json_message
+from weatherwire.functions import decode_utf8, parse_instant, to_float32, to_reading_message
 from weatherwire.operators import messages as M
 from weatherwire.operators import readings as R
 from weatherwire.spec import TOPIC_SCHEMA
@@ -97,7 +98,7 @@ def test_transformed_json_format(spark):
          (2023, "Oct", 20, "9:05:7", "Pressure", float("nan")), (2023, "Oct", 20, "9:05:7", "Pressure", 1.0e7)],
         "Year int, Month string, Day int, Time string, Sensor string, Value float",
     )
-    got = [r[0] for r in df.select(to_json_message("Year", "Month", "Day", "Time", "Sensor", "Value")).collect()]
+    got = [r[0] for r in df.select(to_reading_message("Year", "Month", "Day", "Time", "Sensor", value="Value")).collect()]
     assert got == [
         '{"Year":2023,"Month":"Oct","Day":20,"Time":"9:05:7","Sensor":"Humidity","Value":81.0}',
         '{"Sensor":"Humidity"}',
@@ -106,6 +107,19 @@ def test_transformed_json_format(spark):
     ]
 
 
+def test_floats_print_shortest(spark):
+    sizes = 10.0 ** np.random.default_rng(1).uniform(-37, 38.5, 1000)
+    values = np.concatenate([sizes, -sizes, [5402000000.0, 1e7, 9999999.0, 1e-3, 9.99e-4, 3.4028235e38]]).astype(np.float32)
+    df = spark.createDataFrame([("Pressure", float(v)) for v in values], "Sensor string, Value float")
+    for value, text in df.select("Value", to_reading_message("Sensor", value="Value")).collect():
+        number = text.removeprefix('{"Sensor":"Pressure","Value":').removesuffix("}")
+        assert np.float32(number) == np.float32(value)
+        assert ("E" in number) == (abs(value) >= 1e7 or abs(value) < 1e-3)
+        shortest = np.format_float_scientific(np.float32(value), unique=True).split("e")[0]
+        if "E" in number:
+            assert len(number.split("E")[0].removesuffix(".0")) <= len(shortest.removesuffix("."))
+
+
 def test_quarantine_reasons_in_order(spark):
     payloads = [None, b'{"created_at":"\xff"}', b"[1]", b'{"entry_id":1}', b'{"created_at":5,"entry_id":1}',
                 b'{"created_at":"2024-01-01","entry_id":"1"}', b'{"created_at":"2024-01-01","entry_id":1}']

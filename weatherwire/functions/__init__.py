@@ -1,6 +1,6 @@
 """Column expressions shared by every job."""
 
-from weatherwire.functions.encode import to_json_message
+from weatherwire.functions.encode import shortest_float, to_json_message, to_reading_message
 from weatherwire.functions.instants import (
     INSTANT_PATTERN,
     calendar_columns,
@@ -47,7 +47,9 @@ __all__ = [
     "parse_instant",
     "seconds_between",
     "to_float32",
+    "shortest_float",
     "to_json_message",
+    "to_reading_message",
     "trim_ws",
     "utc_date",
     "utc_hour",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weatherwire.functions import to_json_message
+from weatherwire.functions import to_reading_message
 from weatherwire.functions.text import is_digits
 from weatherwire.operators import messages as M
 from weatherwire.operators import readings as R
@@ -27,7 +27,7 @@ READING_DDL = "Year int, Month string, Day int, Time string, Sensor string, Valu
 def transform(topic: DataFrame, spec: FeedSpec = DEFAULT_SPEC, keyed: bool = False) -> DataFrame:
     """Topic rows (batch or stream) -> ``value`` JSON messages, one per sensor. ``keyed``
     puts the channel's digits before them as ``key``, NULL where a row's key has none."""
-    value = to_json_message(*READING_COLUMNS).alias("value")
+    value = to_reading_message(*READING_COLUMNS[:-1], value=READING_COLUMNS[-1]).alias("value")
     if not keyed:
         return R.readings_long(M.decode_messages(topic, spec), spec).select(value)
     long = R.readings_long(M.decode_messages(topic, spec), spec, ["key_text"])
