@@ -27,6 +27,7 @@ from weatherwire.streaming.runs import greatest_version, run_bounded, write_batc
 
 POLL_COLUMNS = ["poll_id", "channel_id", "poll_seq", "polled_at", "url", "http_status", "body", "error", "elapsed_ms"]
 LISTING_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+ARCHIVE_DDL = "path string, channel_id bigint, object_key string, length bigint, value string, event_date date, _batch bigint"
 LANDED_DDL = "poll_id bigint, channel_id bigint, poll_seq bigint, object_key string, value string"
 
 
@@ -213,23 +214,27 @@ def landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_archive(listing_stream: DataFrame, archive: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
     """Archive each landed JSON file once, content unchanged, partitioned by
-    event_date (NULL dates in their own partition). The file sink and the file
-    source share one checkpoint, so restarts neither skip nor repeat a file."""
+    event_date (NULL dates in their own partition). Rows are grouped by date before the
+    write, with as many tasks for a date as its volume needs. A batch that is run again
+    after a stop rewrites its own folder, so restarts neither skip nor repeat a file."""
+    def store(rows: DataFrame, batch_id: int) -> None:
+        grouped = rows.hint("rebalance", "event_date")
+        grouped.write.mode("overwrite").partitionBy("event_date").parquet(f"{archive}/_batch={batch_id}")
+
     rows = L.archive_rows(L.scan(listing_stream))
-    writer = rows.writeStream.format("parquet").partitionBy("event_date").option("checkpointLocation", checkpoint)
-    return _go(writer, bounded, archive)
+    return _go(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), bounded)
 
 
 def read_folder_archive(spark: SparkSession, archive: str, folder: str) -> DataFrame:
     """The archive of a landing folder, with paths relative to it and sizes in bytes."""
     relative = F.substr("path", F.instr("path", folder) + len(folder) + 1)
-    return spark.read.parquet(archive).select(
+    return spark.read.schema(ARCHIVE_DDL).parquet(archive).select(
         relative.alias("relative_path"), "channel_id", "object_key", "event_date", "length", "value"
     )
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return spark.read.parquet(archive).select("path", "channel_id", "object_key", "event_date", "value")
+    return spark.read.schema(ARCHIVE_DDL).parquet(archive).select("path", "channel_id", "object_key", "event_date", "value")
 
 
 def start_replay(listing_stream: DataFrame, readings: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
