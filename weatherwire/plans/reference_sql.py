@@ -307,20 +307,37 @@ SELECT "partition", "offset", "Sensor", raw_text, "Value",
        ELSE 'out_of_range' END AS status
 FROM v"""
 
-THRESHOLD_ALERTS_SQL = f"""WITH {_KEPT_CTE},
+_ALERTS_CTE = f"""{_KEPT_CTE},
 ok AS (
   SELECT * FROM kept_values WHERE raw_text IS NOT NULL AND {finite('"Value"')} AND (
     ("Sensor" = 'Humidity' AND "Value" BETWEEN 0 AND 100)
     OR ("Sensor" = 'Temperature' AND "Value" BETWEEN -40 AND 60)
     OR ("Sensor" = 'Pressure' AND "Value" BETWEEN 800 AND 1100))
-)
-SELECT * FROM (
+),
+judged AS (
   SELECT channel_id, entry_id, event_time, "Sensor", "Value",
     CASE WHEN "Sensor" = 'Humidity' AND "Value" < 30 THEN 'low_humidity'
          WHEN "Sensor" = 'Temperature' AND "Value" > 35 THEN 'high_temperature'
          WHEN "Sensor" = 'Temperature' AND "Value" < 15 THEN 'low_temperature' END AS alert
   FROM ok
-) WHERE alert IS NOT NULL"""
+)"""
+
+THRESHOLD_ALERTS_SQL = f"""WITH {_ALERTS_CTE}
+SELECT * FROM judged WHERE alert IS NOT NULL"""
+
+ALERT_INCIDENTS_SQL = f"""WITH {_ALERTS_CTE},
+ordered AS (
+  SELECT *, row_number() OVER w AS rn, lead(event_time) OVER w AS next_at,
+    (row_number() OVER w = 1 OR lag(alert) OVER w IS DISTINCT FROM alert)::INT AS opens
+  FROM judged WINDOW w AS (PARTITION BY channel_id, "Sensor" ORDER BY event_time, entry_id)
+),
+spells AS (
+  SELECT *, sum(opens) OVER (PARTITION BY channel_id, "Sensor" ORDER BY rn) AS spell FROM ordered
+)
+SELECT channel_id, alert, arg_min(entry_id, rn) AS first_entry_id, min(event_time) AS opened_at,
+  max(event_time) AS last_alert_at, CASE WHEN NOT bool_or(next_at IS NULL) THEN max(next_at) END AS cleared_at,
+  count(*) AS readings, CASE WHEN alert LIKE 'low%' THEN min("Value") ELSE max("Value") END AS extreme
+FROM spells WHERE alert IS NOT NULL GROUP BY channel_id, "Sensor", alert, spell"""
 
 _POLLS_CTE = """p0 AS (SELECT DISTINCT ON (poll_id) * FROM polls),
 p AS (
@@ -509,6 +526,27 @@ daily AS (
 DAILY_STATION_SUMMARY_SQL = f"""WITH {_DAILY_CTE}
 SELECT * FROM daily"""
 
+DAILY_SUMMARY_RESTATEMENTS_SQL = f"""WITH {_KEPT_CTE}, {_ZONES_CTE},
+local AS (
+  SELECT k.channel_id, coalesce(z.zone, 'America/Belem') AS zone, timezone('UTC', k.ts) AS arrived,
+    (timezone(coalesce(z.zone, 'America/Belem'), k.event_tz))::DATE AS local_date,
+    {measure('field3')} AS h, {measure('field4')} AS t, {measure('field6')} AS p
+  FROM kept k LEFT JOIN zones z USING (channel_id)
+),
+timed_days AS (
+  SELECT channel_id, local_date,
+    arrived <= timezone(zone, (local_date + 1)::TIMESTAMP) + INTERVAL 1 HOUR AS on_time,
+    CASE WHEN {finite('h')} THEN h END AS h, CASE WHEN {finite('t')} THEN t END AS t, CASE WHEN {finite('p')} THEN p END AS p
+  FROM local
+)
+SELECT channel_id, local_date, count(*) FILTER (on_time) AS messages_closed, count(*) AS messages_final,
+  min(t) FILTER (on_time) AS t_min_closed, min(t) AS t_min_final,
+  max(t) FILTER (on_time) AS t_max_closed, max(t) AS t_max_final,
+  avg(t::DOUBLE) FILTER (on_time) AS t_mean_closed, avg(t::DOUBLE) AS t_mean_final,
+  avg(h::DOUBLE) FILTER (on_time) AS h_mean_closed, avg(h::DOUBLE) AS h_mean_final,
+  avg(p::DOUBLE) FILTER (on_time) AS p_mean_closed, avg(p::DOUBLE) AS p_mean_final
+FROM timed_days GROUP BY channel_id, local_date HAVING count(*) FILTER (NOT on_time) > 0"""
+
 TOP_HOT_STATIONS_DAILY_SQL = f"""WITH {_DAILY_CTE}
 SELECT local_date, rank::INT AS rank, channel_id, t_max FROM (
   SELECT local_date, channel_id, t_max,
@@ -628,6 +666,16 @@ SELECT coalesce(t.channel_id, l.channel_id) AS channel_id, coalesce(t.created_at
   coalesce(t.topic_messages, 0) AS topic_messages, coalesce(l.landing_files, 0) AS landing_files
 FROM t FULL OUTER JOIN l ON t.channel_id = l.channel_id AND t.created_at = l.created_at"""
 
+TOPIC_BACKFILL_SQL = f"""WITH {MESSAGES_CTE}, {_LANDING_CTE},
+landed AS (
+  SELECT channel_id, json_extract_string(obj, '$.created_at') AS created_at, path, value, modification_time
+  FROM scanned WHERE channel_id IS NOT NULL AND json_type(obj, '$.created_at') = 'VARCHAR'
+)
+SELECT channel_id, created_at, path, value FROM landed
+WHERE (channel_id, created_at) NOT IN (
+  SELECT (channel_id, created_at) FROM messages WHERE channel_id IS NOT NULL AND created_at IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY channel_id, created_at ORDER BY modification_time DESC, path DESC) = 1"""
+
 _ARCHIVE_CTE = f"""{_LANDING_CTE},
 archived AS (
   SELECT path, channel_id, object_name AS object_key, value, length, obj,
@@ -757,6 +805,9 @@ def reference_queries() -> dict[str, str]:
         "poll_error_catalog": POLL_ERROR_CATALOG_SQL,
         "bronze_last_write_wins": BRONZE_LAST_WRITE_WINS_SQL,
         "landing_overwrite_report": LANDING_OVERWRITE_REPORT_SQL,
+        "alert_incidents": ALERT_INCIDENTS_SQL,
+        "daily_summary_restatements": DAILY_SUMMARY_RESTATEMENTS_SQL,
+        "topic_backfill": TOPIC_BACKFILL_SQL,
         "landing_scan": LANDING_SCAN_SQL,
         "latest_object": LATEST_OBJECT_SQL,
         "object_key_collisions": OBJECT_KEY_COLLISIONS_SQL,
