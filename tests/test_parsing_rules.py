@@ -4,8 +4,8 @@ All inputs here are made up for the test."""
 import datetime as dt
 import math
 
-import pytest
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from weatherwire.functions import decode_utf8, parse_instant, to_float32, to_reading_message
