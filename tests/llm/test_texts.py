@@ -215,9 +215,9 @@ def test_sentencepiece_parity_and_round_trip(spark, odd):
     rnd = random.Random(2)
     parts = [" ", "  ", "a", "the", "\n", "<s>", "</s>", "▁", "é", "日本", "\U0001f600", "\t", "\xa0", " " * 17, "<0x41>"]
     texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 12))) for _ in range(5000)]
-    ids = [x.tolist() for x in codec.encode(texts)]
-    assert ids == own.encode(texts)
-    assert [codec.decode(x) for x in ids] == [t.replace("▁", " ") for t in texts]
+    ids = codec.encode(texts)
+    assert [x.tolist() for x in ids] == own.encode(texts)
+    assert codec.decode(ids) == [t.replace("▁", " ") for t in texts]
     rows = sentencepiece_codec.round_trip(table(spark, odd), path).collect()
     assert len(rows) == len(odd) and all(r.restored and r.n_tokens == len(r.ids) for r in rows)
     assert sorted(r.n_tokens for r in rows) == sorted(len(own.encode(t or "")) for _, t in odd)

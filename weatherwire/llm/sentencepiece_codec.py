@@ -8,9 +8,9 @@ too, and the job stops if the ids differ."""
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator
 from functools import cache
-from itertools import islice
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-#: One text in so many is checked, and characters are encoded together.
-CHECKED, TOGETHER = 32, 500_000
-#: Texts are encoded in stretches that end between two words: merging takes longer than in proportion to the length.
-STRETCH = re.compile(rf"(?s).{{1000,}}?[^{MARK}\s](?={MARK}[^{MARK}\s])|.+\Z")
+#: One text in so many is checked, characters are encoded together, and different words are joined.
+CHECKED, TOGETHER, JOINED = 32, 4_000_000, 512
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
@@ -78,12 +76,16 @@ class Codec:
         os.environ.setdefault("RAYON_NUM_THREADS", str(context.cpus() if context else os.cpu_count()))
         model = read_model(path)
         self.tokenizer, self.own = build(model), SentencePieceProcessor(model_file=path)
-        # A piece that runs on into the next word forbids cutting between words.
-        self.cut = not any(MARK in p.piece.lstrip(MARK) for p in model.pieces)
+        # Words can be encoded apart if no piece runs on into the next one, and told apart if no text is lost.
+        self.by_word = (
+            model.trainer_spec.byte_fallback and not model.normalizer_spec.precompiled_charsmap and not model.normalizer_spec.remove_extra_whitespaces
+            and not any(MARK in p.piece.lstrip(MARK) for p in model.pieces)
+        )
         self.prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
-        self.pieces = [
+        self.pieces = pa.array([
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else b"" if p.type == CONTROL else p.piece.replace(MARK, " ").encode() for p in model.pieces
-        ]
+        ], pa.large_binary())
+        self.sizes = np.array([len(p) for p in self.pieces.to_pylist()])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         found, part, held = [], [], 0
@@ -96,16 +98,46 @@ class Codec:
         return found
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        marked = [(self.prefix + text).replace(" ", MARK) if text else "" for text in texts]
-        parts = [STRETCH.findall(text) if self.cut else [text] for text in marked]
-        coded = iter(self.tokenizer.encode_batch_fast([p for own in parts for p in own], add_special_tokens=False))
-        ids = [np.array([i for e in islice(coded, len(own)) for i in e.ids], np.int32) for own in parts]
+        spaced = [(self.prefix + text).replace(MARK, " ") if text else "" for text in texts]
+        ids = self._by_word(spaced) if self.by_word else [np.array(x, np.int32) for x in self._ids(spaced)]
         if [x.tolist() for x in ids[::CHECKED]] != self.own.encode(texts[::CHECKED], num_threads=1):
             raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on this model")
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.pieces.__getitem__, ids)).decode(errors="replace").removeprefix(self.prefix)
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        marked = [text.replace(" ", MARK) for text in texts]
+        return (e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False))
+
+    def _by_word(self, texts: list[str]) -> list[np.ndarray]:
+        """Encodes each different word once, with the spaces before it. Words are joined for
+        that, as many short texts take longer than a few long ones, and their ids are told
+        apart by their bytes."""
+        coded = [text.encode() for text in texts]
+        text_ends = np.cumsum([0, *map(len, coded)])
+        data = np.frombuffer(b"".join(coded), np.uint8)
+        space = data == ord(" ")
+        first = space & ~np.concatenate([[False], space])[:-1]
+        first[text_ends[text_ends < len(data)]] = True
+        at = np.flatnonzero(first)
+        offsets = pa.py_buffer(np.append(at, len(data)))
+        listed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+        used, (_, offsets, words) = listed.indices.to_numpy(), listed.dictionary.buffers()
+        bounds, words = np.frombuffer(offsets, np.int64)[: len(listed.dictionary) + 1], np.frombuffer(words or b"", np.uint8)
+        # Spaces at the end of a text would join the next word's, and so would a word without any in front.
+        apart = np.flatnonzero(words[bounds[:-1]] != ord(" ")), np.flatnonzero(words[bounds[1:] - 1] == ord(" ")) + 1
+        cuts = bounds[np.unique(np.concatenate([*apart, np.arange(0, len(bounds), JOINED), [len(bounds) - 1]]))]
+        ids = np.fromiter(chain.from_iterable(self._ids([str(words[a:b], "utf-8") for a, b in pairwise(cuts)])), np.int32)
+        starts = np.searchsorted(np.cumsum(self.sizes[ids]), bounds, side="right")
+        lengths = np.diff(starts)[used]
+        past = np.concatenate([[0], np.cumsum(lengths)])
+        found = ids[np.arange(past[-1]) + np.repeat(starts[used] - past[:-1], lengths)]
+        return np.split(found, past[np.searchsorted(at, text_ends[1:-1])])
+
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        joined = self.pieces.take(pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        offsets, data = np.frombuffer(joined.buffers()[1], np.int64), memoryview(joined.buffers()[2] or b"")
+        ends = offsets[np.cumsum([0, *map(len, ids)])]
+        return [str(data[a:b], errors="replace", encoding="utf-8").removeprefix(self.prefix) for a, b in pairwise(ends)]
 
 
 @cache
@@ -132,7 +164,8 @@ def decode(ids: Column | str, model: str) -> Column:
 
     @F.arrow_udf("string")
     def of(lists: pa.Array) -> pa.Array:
-        return pa.array([codec(model).decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
+        texts = codec(model).decode([x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32) for x in lists])
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return of(ids)
 
