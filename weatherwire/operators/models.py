@@ -93,7 +93,9 @@ def cluster_profiles(climatology_temp: DataFrame, k: int = 5, seed: int = 7) ->
     from pyspark.ml.feature import VectorAssembler
 
     hours = list(range(24))
-    prof = climatology_temp.groupBy("channel_id").pivot("local_hour", hours).agg(F.first("mean_value"))
+    # 24 rows a station, read by the count, every step of the fit and the prediction
+    usual = climatology_temp.select("channel_id", "local_hour", "mean_value").checkpoint()
+    prof = usual.groupBy("channel_id").pivot("local_hour", hours).agg(F.first("mean_value"))
     cols = [str(h) for h in hours]
     prof = prof.dropna(subset=cols)
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(prof).select("channel_id", "features")
@@ -185,9 +187,6 @@ def anomaly_scores(elements_zoned: DataFrame, threshold: float = 4.0, min_n: int
     )
 
 
-__all__ = ["anomaly_scores", "cluster_profiles", "forecast_next_hour", "pairwise_correlation"]
-
-
 def silent_estimates(hourly: DataFrame, days: int = 14, history_days: int = 28, groups: int = 16) -> DataFrame:
     """Hourly means of the last ``days`` days, each estimated as if its station had been
     silent since then: the station's usual value at that hour of the day, plus the median

@@ -14,12 +14,9 @@ from weatherwire.functions import (
     trim_ws,
     utc_date,
 )
-from weatherwire.operators.scan import with_neighbors
+from weatherwire.operators.scan import PART, cut, with_neighbors
 from weatherwire.spec import OBJECT_PREFIX, OBJECT_SUFFIX
 
-# Poll-schedule ticks per day (one tick every 120 s): the bucket of poll order.
-TICKS_PER_DAY = 720
-
 
 def unique_polls(polls: DataFrame) -> DataFrame:
     """One row per poll_id (duplicate log lines are identical)."""
@@ -84,8 +81,8 @@ def repeat_rate(kept: DataFrame) -> DataFrame:
     """Per channel: kept polls, distinct created_at texts, repeats of the previous
     kept poll's created_at, and repeats whose body changed."""
     order = ["poll_seq", "polled_at", "poll_id"]
-    b = kept.withColumn("_b", F.floor(F.col("poll_seq") / TICKS_PER_DAY).cast("bigint"))
-    n = with_neighbors(b, ["channel_id"], "_b", order, ["created_at_text", "body"], before=1)
+    parts = cut(kept.select("channel_id", *order, "created_at_text", "body"), ["channel_id"], order)
+    n = with_neighbors(parts, ["channel_id"], PART, order, ["created_at_text", "body"], before=1)
     prev = F.try_element_at(F.col("_before"), F.lit(-1))
     rep = F.coalesce(prev["created_at_text"] == F.col("created_at_text"), F.lit(False))
     changed = rep & (prev["body"] != F.col("body"))
