@@ -41,6 +41,20 @@ def test_near_vectors_equal_brute_force(spark, odd, monkeypatch, cell, block):
     assert got == links(odd, 0.95)
 
 
+@pytest.mark.parametrize("block", [8_192, 8])
+def test_chains_hold_together_in_any_order(spark, monkeypatch, block):
+    """Only neighbours on an arc are near, and neither ids nor rows follow it."""
+    monkeypatch.setattr(vectors, "BLOCK", block)
+    rnd = np.random.default_rng(3)
+    arcs = [[0.0] * p + [float(np.cos(np.pi / 12 * i)), float(np.sin(np.pi / 12 * i))] + [0.0] * (6 - p) for p in (0, 2, 4, 6) for i in range(20)]
+    ids = rnd.permutation(len(arcs)).tolist()
+    rows = [(ids[i], arcs[i], 0) for i in rnd.permutation(len(arcs))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, node int")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_duplicates(frame).collect()}
+    assert got == links(rows, 0.95)
+    assert sum(kept for *_, kept in got.values()) == 4
+
+
 def test_near_vectors_of_a_table(spark, data_root):
     frame = read(spark, f"{data_root}/sf0.01", "embeddings")
     rows = [(r.vec_id, r.embedding, 0) for r in frame.collect()]

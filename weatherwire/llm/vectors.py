@@ -90,14 +90,14 @@ def near_pairs(x: np.ndarray, y: np.ndarray, threshold: float, same: bool) -> tu
     return np.concatenate(rows), np.concatenate(columns)
 
 
-def tally(ids: np.ndarray, copies: np.ndarray, at: np.ndarray, other: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of ``count`` rows that is ``at`` one end of a pair: its position, the copies
-    linked to it and the smallest id among them."""
-    links = np.bincount(at, copies[other], count).astype(np.int64)
-    least = np.full(count, np.iinfo(np.int64).max)
-    np.minimum.at(least, at, ids[other])
-    hit = np.flatnonzero(links)
-    return hit, links[hit], least[hit]
+def roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` rows, the first row that the pairs ``a``, ``b`` lead to."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.95, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -145,9 +145,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, vec_id: str = "
         a, b = left[a], right[b]
         met = home[a] | home[b]
         a, b = a[met], b[met]
-        ends = [tally(ids, copies, *pair, len(ids)) for pair in ((a, b), (b, a))]
-        at, links, other = (np.concatenate(x) for x in zip(*ends, strict=True))
-        return pa.table({"node": ids[at], "links": links, "other": other})
+        links = sum(np.bincount(at, copies[other], len(ids)) for at, other in ((a, b), (b, a))).astype(np.int64)
+        hit = np.flatnonzero(links)
+        return pa.table({"node": ids[hit], "links": links[hit], "other": ids[roots(a, b, len(ids))[hit]]})
 
     keys = ["length", "cell", "p", "q"]
     met = pairs.withColumns({"p": F.least("i", "j"), "q": F.greatest("i", "j")}).repartition(int(tasks or 1), *keys)
