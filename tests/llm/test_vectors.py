@@ -107,6 +107,18 @@ def test_scan_stops_early_on_proof():
     assert Counted.seen < read_all
 
 
+def test_huge_queries_tell_small_rows_apart():
+    """The rows share the component that dominates the queries and differ in the last digits of their scores."""
+    rnd = np.random.default_rng(4)
+    rows = rnd.integers(-20, 21, (500, 8))
+    rows[:, 0] = 64
+    queries = rnd.integers(-20, 21, (50, 8))
+    queries[:, 0] += 1 << 24
+    query, found, exact = search.ImpactIndex(np.arange(500), rows).top(np.arange(1000, 1050), queries, 20)
+    want = [(q, *x) for q, scores in enumerate(queries @ rows.T) for x in sorted(zip((-scores).tolist(), range(500), strict=True))[:20]]
+    assert list(zip(query.tolist(), (-exact).tolist(), found.tolist(), strict=True)) == want
+
+
 def test_tables_without_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vectors.near_duplicates(empty).count() == 0

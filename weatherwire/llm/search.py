@@ -37,24 +37,27 @@ class ImpactIndex:
         order = np.argsort(ids)
         self.ids, self.rows = ids[order], rows[order]
         bands = np.frexp(np.abs(self.rows).astype(float))[1]
-        largest = int(np.abs(self.rows).max(initial=0))
-        self.exact = np.float32 if largest**2 * self.rows.shape[1] < 1 << 24 else np.float64
+        self.largest = largest = int(np.abs(self.rows).max(initial=0))
+        held_in = np.float32 if largest < 1 << 24 else np.float64
         self.segments = []
         for band in range(largest.bit_length(), 0, -1):
             held = np.where(bands == band, self.rows, 0)
             own = np.flatnonzero(held.any(axis=1))
-            self.segments.append((own, held[own].astype(self.exact), np.square(held[own].astype(float)).sum(axis=1)))
+            self.segments.append((own, held[own].astype(held_in), np.square(held[own].astype(float)).sum(axis=1)))
 
     def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query position, row id and exact score of the ``k`` best rows of each query, itself excluded."""
-        scores = np.zeros((len(self.ids), len(queries)), self.exact)
+        # Single precision holds every score only if the queries' impacts are small too; they come from all blocks.
+        highest = self.largest * int(np.abs(queries).max(initial=0)) * self.rows.shape[1]
+        exact_in = np.float32 if highest < 1 << 24 else np.float64
+        scores, asked = np.zeros((len(self.ids), len(queries)), exact_in), queries.T.astype(exact_in)
         own_row = np.minimum(np.searchsorted(self.ids, query_ids), len(self.ids) - 1)
         own = self.ids[own_row] == query_ids
         energy = np.square(self.rows.astype(float)).sum(axis=1)
         size, total = np.linalg.norm(queries.astype(float), axis=1), energy.sum()
         member = None
         for rows, impacts, squares in self.segments:
-            scores[rows] += impacts @ queries.T.astype(self.exact)
+            scores[rows] += impacts.astype(exact_in, copy=False) @ asked
             energy[rows] -= squares
             if energy.sum() < CHECK * total:
                 member = self._possible(scores, energy, size, own_row, own, k)
@@ -74,7 +77,7 @@ class ImpactIndex:
 
     def _possible(self, scores, energy, size, own_row, own, k: int) -> np.ndarray:
         """The rows that may still be among the ``k`` best of each query."""
-        slack = (np.sqrt(np.maximum(energy, 0))[:, None] * size).astype(scores.dtype) * self.exact(1 + 1e-6)
+        slack = (np.sqrt(np.maximum(energy, 0))[:, None] * size).astype(scores.dtype) * scores.dtype.type(1 + 1e-6)
         low = scores - slack
         low[own_row[own], np.flatnonzero(own)] = -np.inf
         bar = np.partition(low, len(low) - k, axis=0)[len(low) - k] if len(low) > k else np.full(len(size), -np.inf)
