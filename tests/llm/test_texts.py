@@ -67,6 +67,15 @@ def test_personal_data_equals_the_patterns():
         assert [s for s in personal_data.find(text) if s[0] in PATTERNS] == want, text
 
 
+def test_values_are_hidden_to_their_end():
+    # All values are made up for the test.
+    token, long = "eyJh1." + "a9_-" * 50 + ".c2ln==", "x7" * 300
+    assert personal_data.hide(f"token: {token}, api_key={long}. Next") == "token: [account], api_key=[account]. Next"
+    assert personal_data.hide("IBAN: DE89 3704 0044 0532 0130 00 at 12 banks") == "IBAN: [account] at 12 banks"
+    assert personal_data.hide("IBAN: DE88 3704 0044 0532 0130 00") == "IBAN: DE88 3704 0044 0532 0130 00"
+    assert personal_data.hide(f"ftp://{long}:{long}@host/") == "ftp://[login]@host/"
+
+
 def test_added_spans_and_redaction(spark, odd):
     text = "é password=abc123def, https://jo:pw1@host.example/x, Account no: DE0012345 and a.b@c.org"  # made up for the test
     assert [(k, text[s:e]) for k, s, e in personal_data.find(text)] == [

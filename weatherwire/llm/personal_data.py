@@ -25,8 +25,12 @@ DIGITS = re.compile(r"[0-9]+")
 CHAIN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: User and password in an address, and the value that follows an identifier cue.
-LOGIN = re.compile(r"[^\s/@:]{1,256}:[^\s/@]{1,256}(?=@)")
-VALUE = re.compile(r"\s{0,3}(?:number|no\.?|id)?\s{0,3}[:=#]\s{0,3}[\"']?([A-Za-z0-9][A-Za-z0-9_+/-]{5,127})", re.IGNORECASE)
+LOGIN = re.compile(r"[^\s/@:]++:[^\s/@]++(?=@)")
+CUED = r"\s{0,3}(?i:number|no\.?|id)?\s{0,3}"
+VALUE = re.compile(CUED + r"[:=#]\s{0,3}[\"']?((?=[A-Za-z0-9])[A-Za-z0-9_+/~-]++(?:={0,2}\.[A-Za-z0-9_+/~-]++)*+={0,2})")
+#: Bank accounts of 15 to 34 characters, often written in groups.
+IBAN = re.compile(CUED + r"[:=#]?\s{0,3}[\"']?([A-Za-z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Za-z0-9]){11,30})")
+SHORTEST = 6
 CUES = ("account", "iban", "passport", "ssn", "password", "passwd", "token", "secret", "api_key", "apikey", "login", "username")
 
 
@@ -48,6 +52,20 @@ def luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[::-2]))) % 10 == 0
 
 
+def iban(text: str, at: int) -> tuple[int, int] | None:
+    """The span of the longest account number after a cue whose check digits are right."""
+    if match := IBAN.match(text, at):
+        start, end = match.span(1)
+        while end > start:
+            number = re.sub("[ \u00a0-]", "", text[start:end])
+            if len(number) < 15:
+                break
+            if not text[end : end + 1].isalnum() and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+                return start, end
+            end -= 1
+    return None
+
+
 def find(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, end exclusive, by kind and then start."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
@@ -79,12 +97,18 @@ def find(text: str) -> list[tuple[str, int, int]]:
                 done["phone"] = match.end()
                 if 9 <= sum(map(str.isdigit, match[0])) <= 15:
                     found["phone"].append(match.span())
-        else:
-            kind, parser = ("login", LOGIN) if anchor == ":" else ("account", VALUE)
-            if at >= done[kind] and (match := parser.match(text, at + 1)):
-                done[kind] = match.end()
-                if kind == "login" or any(map(str.isdigit, match[1])):
-                    found[kind].append(match.span(match.lastindex or 0))
+        elif anchor == ":":
+            if at >= done["login"] and (match := LOGIN.match(text, at + 1)):
+                done["login"] = match.end()
+                found["login"].append(match.span())
+        elif at >= done["account"]:
+            if span := iban(text, at + 1):
+                done["account"] = span[1]
+                found["account"].append(span)
+            elif (match := VALUE.match(text, at + 1)) and len(match[1]) >= SHORTEST:
+                done["account"] = match.end()
+                if any(map(str.isdigit, match[1])):
+                    found["account"].append(match.span(1))
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 
