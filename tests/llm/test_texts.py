@@ -286,6 +286,17 @@ def test_main_text_leaves_furniture_out():
     assert [main_text.extract(x) for x in ("", "   ", "<p>", "<!-- open", "plain text", "<p>a<p>b</p", "<script>x")] == ["", "", "", "", "plain text", "a\nb", ""]
 
 
+LONG = "A paragraph of running text that goes on for long enough to count as such, whatever stands beside it."
+
+
+def test_marks_are_whole_names_and_end_where_their_element_does():
+    for name in ("content no-sidebar", "has-comments"):
+        assert main_text.extract(f"<div class='{name}'><p>{LONG}</p></div>") == LONG
+    assert main_text.extract(f"<div><p class='notice'>We use cookies<p>{LONG}<p>{LONG}</div>") == f"{LONG}\n{LONG}"
+    assert main_text.extract(f"<ul><li class=ad>Buy<li>{LONG}</ul>") == LONG
+    assert main_text.extract(f"<div><ul><li class=ad>Buy</ul><p>{LONG}</div>") == LONG
+
+
 def test_main_text_of_pages(spark, data_root):
     """Against the text inside the one element that the pages put their article in."""
     import html

@@ -29,23 +29,63 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog button head".split())
-MARKED = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|menu|nav(?:bar|igation)?|breadcrumbs?|side-?bar"
-    r"|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|respond|replies|disqus)\b",
-    re.IGNORECASE,
+#: Start tags that end an open element, with what they end and what they look through for it.
+ENDS_P = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
 )
+THROUGH = INLINE | {"p", "div", "address"}
+IMPLIED = {
+    "li": ({"li"}, THROUGH), "dt": ({"dt", "dd"}, THROUGH), "dd": ({"dt", "dd"}, THROUGH), "option": ({"option"}, INLINE),
+    "td": ({"td", "th"}, THROUGH), "th": ({"td", "th"}, THROUGH), "tr": ({"tr"}, THROUGH | {"td", "th"}),
+}
+CELLS = frozenset("td th caption".split())
+TABLE = CELLS | {"table", "tbody", "thead", "tfoot", "tr"}
+
+NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+WORD = (
+    r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|menu|nav(?:bar|igation)?|breadcrumbs?|sidebar|side-bar"
+    r"|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|respond|replies|disqus)"
+)
+BESIDE = r"(?:bar|box|list|links|buttons?|posts|widget|site|top|bottom|main|left|right|[0-9]+)"
+#: A whole name made of such words: "share-bar" is furniture, "no-sidebar" and "has-comments" aren't.
+MARKED = re.compile(rf"(?:{BESIDE}[-_]+)*{WORD}(?:[-_]+(?:{WORD}|{BESIDE}))*", re.IGNORECASE)
+
+
+def marked(attributes: str) -> bool:
+    return any(MARKED.fullmatch(name) for found in NAMES.findall(attributes) for name in "".join(found).split())
+
+
+def _open(stack: list[str], wanted: set[str], through: frozenset[str]) -> int | None:
+    """The place of the innermost open element of ``wanted`` with only ``through`` inside it."""
+    for place in range(len(stack) - 1, -1, -1):
+        if stack[place] in wanted:
+            return place
+        if stack[place] not in through:
+            return None
+    return None
 
 
 def lines(page: str) -> list[str]:
     """One line for each block of text, in page order, and ``WINDOW`` empty ones for each piece of furniture."""
     out, current, at = [], [], 0
-    skipped, depth, inside = None, 0, False
+    stack, skipped, article = [], None, None
 
     def close() -> None:
         if text := " ".join(html.unescape("".join(current)).split()):
             out.append(text)
         current.clear()
 
+    def leave(place: int) -> None:
+        """Ends the element at a place of the stack and all inside it."""
+        nonlocal skipped, article
+        if skipped is None:
+            close()
+        del stack[place:]
+        if skipped is not None and place <= skipped:
+            skipped = None
+        if article is not None and place <= article:
+            article = None
+
     for tag in MARKUP.finditer(page):
         if skipped is None:
             current.append(page[at : tag.start()])
@@ -53,22 +93,36 @@ def lines(page: str) -> list[str]:
         name = (tag[3] or "").lower()
         if not name:
             continue
-        ends = bool(tag[2])
-        if name in ("article", "main"):
-            inside, skipped = not ends, None
-        if skipped is not None:
-            if name == skipped and not tag[4].endswith("/"):
-                depth += -1 if ends else 1
-                skipped = skipped if depth else None
+        if tag[2]:
+            place = len(stack) - 1
+            if not stack or stack[-1] != name:
+                place = _open(stack, {name}, INLINE if name in INLINE else frozenset(stack) - (frozenset() if name in TABLE else CELLS))
+            if place is not None:
+                leave(place)
+            elif skipped is None and name not in INLINE:
+                close()
             continue
-        if name == "br":
-            current.append(" ")
-        elif name not in INLINE:
-            close()
-        if not ends and name not in VOID and ((name in FURNITURE and not (inside and name == "header")) or MARKED.search(tag[4])) and name not in ("html", "body", "article", "main"):
-            close()
-            out += [""] * WINDOW
-            skipped, depth = name, 1
+        if name in ENDS_P and (place := _open(stack, {"p"}, INLINE)) is not None:
+            leave(place)
+        if name in IMPLIED and (place := _open(stack, *IMPLIED[name])) is not None:
+            leave(place)
+        if name in ("article", "main"):
+            if article is None:
+                article = len(stack)
+            skipped = None
+        empty = name in VOID or (tag[4].endswith("/") and tag[4][-2:-1] in "\"' \t\r\n")
+        if skipped is None:
+            if name == "br":
+                current.append(" ")
+            elif name not in INLINE:
+                close()
+            furniture = (name in FURNITURE and not (article is not None and name == "header")) or marked(tag[4])
+            if furniture and not empty and name not in ("html", "body", "article", "main"):
+                close()
+                out += [""] * WINDOW
+                skipped = len(stack)
+        if not empty and (name not in INLINE or skipped is not None):
+            stack.append(name)
     if skipped is None:
         current.append(page[at:])
     close()
