@@ -289,6 +289,19 @@ def test_main_text_leaves_furniture_out():
 LONG = "A paragraph of running text that goes on for long enough to count as such, whatever stands beside it."
 
 
+def test_short_blocks_beside_adverts_stay():
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        page = f"<body>{start}<h1>Storm over the bay</h1><div class='share-bar'>Tell</div><p>{LONG}</p><div class=ad>Buy</div><p>The end.</p>{end}"
+        assert main_text.extract(page) == f"Storm over the bay\n{LONG}\nThe end."
+
+
+def test_unmarked_menus_go():
+    menu = "".join(f"<li><a href=/{i}>A rather long entry of the menu, number {i}</a></li>" for i in range(5))
+    for start, end in (("<article>", "</article>"), ("<div><div>", "</div></div>")):
+        page = f"<body><div><ul>{menu}</ul></div>{start}<h1>Title</h1><p>{LONG}</p>{end}<div>&copy; Somebody</div><ul>{menu}</ul>"
+        assert main_text.extract(page) == f"Title\n{LONG}"
+
+
 def test_marks_are_whole_names_and_end_where_their_element_does():
     for name in ("content no-sidebar", "has-comments"):
         assert main_text.extract(f"<div class='{name}'><p>{LONG}</p></div>") == LONG

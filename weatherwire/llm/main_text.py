@@ -1,9 +1,10 @@
 """The main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped so that each block element gives one line. What a page marks as
-furniture (menus, forms, scripts and the like) turns into empty lines. The text lengths of
-a few neighbouring lines are summed in a sliding window: the sums surge where running
-text begins and dive to nothing where it ends, and the lines between are kept."""
+Markup is stripped so that each block element gives one line. Furniture that a page marks
+(menus, forms, scripts and the like) turns into empty lines, and so do the ends of
+containers. The lengths of a few neighbouring lines, links not counted, are summed in a
+sliding window: the sums surge where running text begins and dive where it ends, and the
+lines between are kept. So is every line that an article or main element holds."""
 
 from __future__ import annotations
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3
-#: A stretch of lines is text if some window in it has as many characters, or the share of the page's fullest window.
+#: Text surges where a window has as many characters, or the share of the page's fullest window.
 SURGE, SHARE = 80, 0.25
 
 MARKUP = re.compile(
@@ -29,6 +30,9 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog button head".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements of text; the end of any other one that holds blocks parts the text.
+TEXT = HEADINGS | frozenset("p li dt dd tr td th tbody thead tfoot pre blockquote figcaption caption summary address ul ol dl table figure center".split())
 #: Start tags that end an open element, with what they end and what they look through for it.
 ENDS_P = frozenset(
     "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
@@ -65,30 +69,52 @@ def _open(stack: list[str], wanted: set[str], through: frozenset[str]) -> int |
     return None
 
 
-def lines(page: str) -> list[str]:
-    """One line for each block of text, in page order, and ``WINDOW`` empty ones for each piece of furniture."""
-    out, current, at = [], [], 0
-    stack, skipped, article = [], None, None
+def lines(page: str) -> list[tuple[str, int, bool]]:
+    """Text, length without links and whether an article or main element holds it, for each
+    block in page order. Empty ones stand for furniture and the ends of containers."""
+    out, current, plain, at = [], [], [], 0
+    stack, skipped, article, link = [], None, None, False
+    blocks, since = [], SURGE
+
+    def add(text: str) -> None:
+        current.append(text)
+        if not link:
+            plain.append(text)
 
     def close() -> None:
+        nonlocal since
         if text := " ".join(html.unescape("".join(current)).split()):
-            out.append(text)
+            heading = bool(stack) and stack[-1] in HEADINGS
+            length = len(text) if heading or len(plain) == len(current) else len(" ".join(html.unescape("".join(plain)).split()))
+            out.append((text, length, article is not None))
+            since = 0 if heading else since + length
+            if blocks:
+                blocks[-1] += 1
         current.clear()
+        plain.clear()
 
     def leave(place: int) -> None:
         """Ends the element at a place of the stack and all inside it."""
-        nonlocal skipped, article
+        nonlocal skipped, article, link
         if skipped is None:
             close()
-        del stack[place:]
+            link = False
+        for name, held in zip(reversed(stack[place:]), reversed(blocks[place:]), strict=True):
+            if skipped is None and held and name not in TEXT and since >= SURGE:
+                out.extend([("", 0, False)] * (WINDOW - 1))
+        held = sum(blocks[place:])
+        del stack[place:], blocks[place:]
+        if blocks:
+            blocks[-1] += held
         if skipped is not None and place <= skipped:
             skipped = None
         if article is not None and place <= article:
             article = None
+            out.extend([("", 0, False)] * WINDOW)
 
     for tag in MARKUP.finditer(page):
         if skipped is None:
-            current.append(page[at : tag.start()])
+            add(page[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
@@ -101,6 +127,7 @@ def lines(page: str) -> list[str]:
                 leave(place)
             elif skipped is None and name not in INLINE:
                 close()
+            link = link and name != "a"
             continue
         if name in ENDS_P and (place := _open(stack, {"p"}, INLINE)) is not None:
             leave(place)
@@ -108,23 +135,28 @@ def lines(page: str) -> list[str]:
             leave(place)
         if name in ("article", "main"):
             if article is None:
+                if skipped is None:
+                    close()
+                out.extend([("", 0, False)] * WINDOW)
                 article = len(stack)
             skipped = None
         empty = name in VOID or (tag[4].endswith("/") and tag[4][-2:-1] in "\"' \t\r\n")
         if skipped is None:
             if name == "br":
-                current.append(" ")
+                add(" ")
             elif name not in INLINE:
                 close()
             furniture = (name in FURNITURE and not (article is not None and name == "header")) or marked(tag[4])
             if furniture and not empty and name not in ("html", "body", "article", "main"):
                 close()
-                out += [""] * WINDOW
+                out.append(("", 0, False))
                 skipped = len(stack)
+            link = link or name == "a"
         if not empty and (name not in INLINE or skipped is not None):
             stack.append(name)
+            blocks.append(0)
     if skipped is None:
-        current.append(page[at:])
+        add(page[at:])
     close()
     return out
 
@@ -132,14 +164,18 @@ def lines(page: str) -> list[str]:
 def extract(page: str) -> str:
     """The main text of a page, blocks joined by a line feed; empty if it has none."""
     rows = lines(page)
-    if not any(rows):
+    if not any(text for text, *_ in rows):
         return ""
-    sums = np.convolve([len(r) for r in rows], np.ones(WINDOW, int))
-    bar = min(SURGE, SHARE * sums.max())
+    sums = np.convolve([length for _, length, _ in rows], np.ones(WINDOW, int))
+    bar = max(1, min(SURGE, SHARE * sums.max()))
     kept, start = [], 0
-    for end in [*(i for i, r in enumerate(rows) if not r), len(rows)]:
-        if end > start and sums[start : end + WINDOW - 1].max() >= bar:
-            kept += rows[start:end]
+    for end in [*(i for i, (text, *_) in enumerate(rows) if not text), len(rows)]:
+        own = rows[start:end]
+        surges = end > start and any(length for _, length, _ in own) and sums[start : end + WINDOW - 1].max() >= bar
+        # A window full of nothing but links is a dive inside the stretch.
+        dives = [i for i in range(start, end - WINDOW + 1) if not sums[i + WINDOW - 1]]
+        links = {i + j for i in dives for j in range(WINDOW)}
+        kept += [text for i, (text, _, held) in enumerate(own, start) if held or (surges and i not in links)]
         start = end + 1
     return "\n".join(kept)
 
