@@ -272,6 +272,15 @@ def test_quality_separates_held_out_documents(spark, data_root, odd):
     assert len(scores) == len(odd) and all(0 <= s <= 1 for s in scores)
 
 
+def test_every_text_is_compared_with_the_library(monkeypatch):
+    codec = sentencepiece_codec.Codec(packing.tokenizer_path("piece_bpe_32k.model"))
+    right = codec._by_word
+    monkeypatch.setattr(codec, "by_word", True)
+    monkeypatch.setattr(codec, "_by_word", lambda texts: [x[:-1] if i == 1 else x for i, x in enumerate(right(texts))])
+    with pytest.raises(ValueError, match="disagree"):
+        codec.encode(["one text", "another text", "a third"])
+
+
 # ---------------------------------------------------------------------- web pages
 
 

@@ -2,8 +2,8 @@
 
 The model file is a protobuf. Its normaliser, white-space marker, piece scores and byte
 fallback are rebuilt as a ``tokenizers`` pipeline that encodes many texts on all
-threads of a task (``spark.task.cpus``). One text in ``CHECKED`` is encoded by the ``sentencepiece`` library
-too, and the job stops if the ids differ."""
+threads of a task (``spark.task.cpus``). The ``sentencepiece`` library encodes
+every text too, and the job stops if the ids differ."""
 
 from __future__ import annotations
 
@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-#: One text in so many is checked, characters are encoded together, and different words are joined.
-CHECKED, TOGETHER, JOINED = 32, 4_000_000, 512
+#: Characters that are encoded together, and different words that are joined.
+TOGETHER, JOINED = 4_000_000, 512
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
@@ -100,7 +100,7 @@ class Codec:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         spaced = [(self.prefix + text).replace(MARK, " ") if text else "" for text in texts]
         ids = self._by_word(spaced) if self.by_word else [np.array(x, np.int32) for x in self._ids(spaced)]
-        if [x.tolist() for x in ids[::CHECKED]] != self.own.encode(texts[::CHECKED], num_threads=1):
+        if any(x.tolist() != self.own.encode(text) for x, text in zip(ids, texts, strict=True)):
             raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on this model")
         return ids
 
