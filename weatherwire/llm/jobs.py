@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherwire.llm import main_text, packing, passages, personal_data, quality, search, sentencepiece_codec, sharding, simhash, vectors
+from weatherwire.llm import (
+    main_text, manifest, packing, passages, periodic_runs, personal_data, quality, search, sentencepiece_codec, sharding, simhash, token_counts, vectors
+)
 from weatherwire.llm.tables import read
 
 #: Score from which a document counts as good.
@@ -82,3 +84,38 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page and its length."""
     pages = read(spark, tables_dir, "pages").select("page_id", "url", main_text.main_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The length of each document in bytes and SentencePiece tokens, and whether it exceeds 4096 tokens."""
+    return token_counts.count_tokens(read(spark, tables_dir, "documents"), packing.tokenizer_path("piece_bpe_32k.model"))
+
+
+def repeated_word_runs(documents: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, the one that repeats most often, and
+    digests of all runs and of the text without the repeats."""
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("times"), (-r["start"]).alias("a"), (-r["period"]).alias("b"), r.alias("run")))
+    most = found.select("*", F.array_max(ranked)["run"].alias("most"))
+    return most.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+#: What a document's leaf in the manifest covers.
+LEAF = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verified_manifest(documents: DataFrame, copies: str = "copy") -> DataFrame:
+    """Each document's place in a manifest with a tree for each language, and whether the copy
+    of its text in the column ``copies`` is the one in the manifest."""
+    copied = manifest.digest(*[copies if c == "text" else c for c in LEAF])
+    leaves = documents.select("doc_id", "lang", manifest.digest(*LEAF).alias("leaf"), copied.alias("copied"))
+    proven = manifest.witnesses(leaves, "lang", "doc_id")
+    siblings = F.array_join(F.transform("witness", lambda step: F.concat(step["before"], step["after"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), manifest.fold("copied", "witness").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
