@@ -3,15 +3,19 @@ All inputs here are made up for the test."""
 
 import datetime as dt
 import math
+import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from weatherwire.functions import decode_utf8, parse_instant, to_float32, to_reading_message
+from weatherwire.functions import (
+    decode_utf8, feed_records, is_json_object, is_json_string, member, parse_feed, parse_instant, parse_object, to_float32, to_reading_message
+)
 from weatherwire.operators import messages as M
 from weatherwire.operators import readings as R
-from weatherwire.spec import TOPIC_SCHEMA
+from weatherwire.spec import FEED_SCHEMA, TOPIC_SCHEMA
 
 TIME_CASES = [
     ("2023-10-20T12:05:07Z", (2023, "Oct", 20, "9:05:7")),
@@ -128,17 +132,71 @@ def test_quarantine_reasons_in_order(spark):
                    "bad_created_at", "bad_entry_id", None]
 
 
+def plain_repair(data: bytes) -> str:
+    """Reads a sequence of one to four bytes where there is one, and skips a byte otherwise."""
+    text = ""
+    while data:
+        for size in (1, 2, 3, 4):
+            try:
+                text, data = text + data[:size].decode(), data[size:]
+                break
+            except UnicodeDecodeError:
+                pass
+        else:
+            text, data = text + "\ufffd", data[1:]
+    return text
+
+
 def test_decode_replaces_each_invalid_byte(spark):
-    df = spark.createDataFrame([(b"a\xffb",), (None,)], "v binary")
-    assert [r[0] for r in df.select(decode_utf8("v")).collect()] == ["a�b", None]
+    """A cut-off sequence counts each of its bytes; bytes made up for the test."""
+    cases = {b"a\xffb": "a\ufffdb", None: None, b"\xe2\x82": "\ufffd\ufffd", b"\xe2\x82\xac": "€", b"\xe2\x82 \xac": "\ufffd\ufffd \ufffd", b"\xed\xa0\x80": "\ufffd" * 3}
+    rnd = random.Random(4)
+    odd = [0x41, 0x80, 0x8F, 0x90, 0x9F, 0xA0, 0xBF, 0xC0, 0xC2, 0xDF, 0xE0, 0xE2, 0xED, 0xEF, 0xF0, 0xF1, 0xF4, 0xF5, 0xFF]
+    cases |= {b: plain_repair(b) for b in (bytes(rnd.choices(odd, k=rnd.randint(0, 9))) for _ in range(5_000))}
+    long = "日本語".encode() * 50_000
+    cases[long + b"\xe2"] = long.decode() + "\ufffd"
+    df = spark.createDataFrame([(b and bytearray(b), t) for b, t in cases.items()], "v binary, want string")
+    assert df.where(~decode_utf8("v").eqNullSafe(F.col("want"))).count() == 0
 
 
 def test_only_one_complete_object_is_a_payload(spark):
     """Texts made up for the test; all but the first two are no single JSON object."""
-    from weatherwire.functions.payload import is_json_object, parse_feed
-
     good = ['{"created_at":"x","entry_id":1}', ' {"created_at":"x","entry_id":1}\n']
     bad = [good[0] + t for t in (" tail", good[0], "," + good[0], "]", "}")] + ["{'created_at':'x','entry_id':1}", '{"created_at":"x","entry_id":NaN}', "", "[]"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
     got = rows.select("i", parse_feed(F.col("t"))["created_at"].alias("c"), is_json_object(F.col("t")).alias("o")).orderBy("i").collect()
     assert [(r.c, r.o) for r in got] == [("x", True)] * 2 + [(None, False)] * len(bad)
+
+
+def test_a_repeated_key_has_its_last_value(spark):
+    """Texts made up for the test."""
+    rows = spark.createDataFrame([('{"created_at":"a","field4":"1","field4":"2"}',), ('{"created_at":1,"created_at":"b"}',), ('{"created_at":"b","created_at":null}',)], "t string")
+    record, text = parse_object(F.col("t")), F.col("t")
+    got = rows.select(parse_feed(text)["field4"], member(record, "created_at")["value"], is_json_string(text, "created_at"), is_json_object(text)).collect()
+    assert [tuple(r) for r in got] == [("2", "a", True, True), (None, "b", True, True), (None, None, False, True)]
+
+
+def test_a_text_cannot_pass_its_own_check(spark):
+    """Texts made up for the test, which hold what a validated payload is wrapped in."""
+    tails = ['{"created_at":"1"}', '{"created_at":"1"}]}', ',{"created_at":"1"}', ',{"":"1"}]}', '],"pair":[{},{"created_at":"1"}']
+    rows = spark.createDataFrame([('{"created_at":"x"}' + t,) for t in tails], "t string")
+    assert rows.where(is_json_object(F.col("t")) | parse_feed(F.col("t"))["created_at"].isNotNull()).count() == 0
+
+
+def test_validation_adds_little_to_the_plain_parse(spark):
+    """One parse does both. Times are compared in the same run, the best of a few."""
+    rows = spark.range(150_000).select(F.format_string('{"created_at":"2024-01-01T00:00:00Z","entry_id":%d,"field3":"81.0","field4":"27.3","field6":"1009.1"}', "id").alias("t"))
+    rows = rows.coalesce(1).cache()
+    rows.count()
+
+    def seconds(parsed) -> float:
+        best = math.inf
+        for _ in range(4):
+            start = time.perf_counter()
+            rows.select(F.inline(parsed)).write.format("noop").mode("overwrite").save()
+            best = min(best, time.perf_counter() - start)
+        return best
+
+    plain = seconds(F.array(F.from_json("t", FEED_SCHEMA)))
+    assert seconds(feed_records(F.col("t"))) < 2.2 * plain + 0.2
+    rows.unpersist()

@@ -15,6 +15,7 @@ def test_transform_parses_once_without_shuffle_or_python(spark, data_root):
     topic = spark.read.parquet(tables.table_path(f"{data_root}/sf0.001", tables.SENSOR_TOPIC))
     plan = _plan(R.readings_long(M.decode_messages(topic)))
     assert plan.count("from_json(") == 1
+    assert not any(name in plan for name in ("parse_json", "json_object_keys", "get_json_object", "variant_get"))
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
 

@@ -252,3 +252,13 @@ def test_keyed_transform_adds_the_channel_only(spark, data_root):
 def test_restarted_alerts_equal_one_run(spark, data_root):
     d = f"{data_root}/sf0.001"
     assert_same_rows(_rows(job("alerts_stream")(spark, d)), _rows(job("threshold_alerts")(spark, d)))
+
+
+def test_dated_folders_get_few_files(spark, data_root):
+    """A micro-batch writes each date with as many files as its volume needs, not one a task."""
+    job = new_job_dir(spark, "files")
+    polls = table_stream(spark, f"{data_root}/sf0.001", tables.POLLS, tables.polls(spark, f"{data_root}/sf0.001").schema)
+    I.start_fanout(polls, f"{job}/landing", f"{job}/topic", f"{job}/bronze", f"{job}/errors", f"{job}/checkpoint", bounded=True)
+    folders = [p for p in Path(job.removeprefix("file:")).glob("landing/*/event_date=*")]
+    assert len(folders) > 50
+    assert all(len(list(p.glob("*.json"))) == 1 for p in folders)

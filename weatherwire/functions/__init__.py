@@ -13,12 +13,12 @@ from weatherwire.functions.instants import (
 )
 from weatherwire.functions.measures import MEASURE_PATTERN, is_finite, to_float32
 from weatherwire.functions.payload import (
-    has_key,
+    feed_records,
     is_json_object,
     is_json_string,
-    json_keys,
-    json_value_text,
+    member,
     parse_feed,
+    parse_object,
 )
 from weatherwire.functions.text import (
     channel_from_key,
@@ -36,15 +36,15 @@ __all__ = [
     "decode_utf8",
     "digits_to_long",
     "floor_instant",
-    "has_key",
+    "feed_records",
     "is_finite",
     "is_json_object",
     "is_json_string",
     "is_valid_utf8",
-    "json_keys",
-    "json_value_text",
+    "member",
     "parse_feed",
     "parse_instant",
+    "parse_object",
     "seconds_between",
     "to_float32",
     "shortest_float",

@@ -1,4 +1,10 @@
-"""Feed payload parsing."""
+"""Feed payload parsing.
+
+A payload has to be one complete JSON object. The JSON functions stop reading after the
+first value, so a payload is read as the first of two elements of a list, the second being
+an object that holds the payload's own hash. If anything else stands behind the first value
+(text, another value, a bracket), the hash isn't found in its place. So one parse gives both
+the fields and the verdict on the whole text. A key that occurs twice has its last value."""
 
 from __future__ import annotations
 
@@ -8,48 +14,53 @@ from pyspark.sql import types as T
 
 from weatherwire.spec import FEED_SCHEMA
 
+#: JSON as it is defined; by default, the parser also takes single quotes and NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def is_one_value(text: Column) -> Column:
-    """True when the text is exactly one JSON value. The JSON functions stop reading after
-    the first value, so it is read inside a list and inside an object: text behind it,
-    another value or a stray bracket then breaks one of them."""
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    held = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
-    return held.isNotNull() & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
 
+def _read(text: Column, kind: T.StructType | T.MapType, mark: str) -> Column:
+    """A list of one element: the text's object read as ``kind``, or NULL if it is no object.
+    ``mark`` is the key that holds the hash in the second element of the pair."""
+    own = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{mark}":"'), own, F.lit('"}]}'))
+    read = F.from_json(pair, T.StructType([T.StructField("pair", T.ArrayType(kind))]), STRICT)["pair"]
+    # A lambda's argument is computed once, however often it is used.
+    return F.transform(F.array(read), lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))[mark] == own), F.get(p, F.lit(0))))
 
-def parse_feed(text: Column, schema: T.StructType = FEED_SCHEMA) -> Column:
-    """Permissive parse of one JSON object into ``schema``. Keys match case-sensitively;
-    unknown keys are ignored; a non-string value of a string field keeps its compact
-    JSON text; a value of the wrong type nulls only its own field; text that is not
-    one JSON object nulls every field."""
-    return F.when(is_one_value(text), F.from_json(text, schema))
 
+def feed_records(text: Column, schema: T.StructType = FEED_SCHEMA) -> Column:
+    """A list of one struct for ``inline``: ``is_object`` and the fields of ``schema``.
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (NULL/empty/truncated/array/scalar: False)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull() & is_one_value(text), F.lit(False))
+    The parse is permissive. Keys match case-sensitively; unknown keys are ignored; a
+    non-string value of a string field keeps its compact JSON text; a value of the wrong
+    type nulls only its own field; text that is not one JSON object nulls every field."""
+    mark = next(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+    fields = lambda r: F.struct(r.isNotNull().alias("is_object"), *[r[f.name].alias(f.name) for f in schema.fields])
+    return F.transform(_read(text, schema, mark), fields)
 
 
-def json_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object, NULL when the text is not one."""
-    return F.json_object_keys(text)
+def parse_feed(text: Column, schema: T.StructType = FEED_SCHEMA) -> Column:
+    """The struct of ``feed_records``."""
+    return F.get(feed_records(text, schema), F.lit(0))
 
 
-def json_value_text(text: Column, key: str) -> Column:
-    """Text of a top-level value: a string's value, other values' compact JSON,
-    'None' for JSON null, NULL when the key is absent or the text is no object."""
-    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    present = F.array_contains(F.json_object_keys(text), F.lit(key))
-    return F.when(present, F.coalesce(as_map[key], F.lit("None")))
+def parse_object(text: Column) -> Column:
+    """The top-level values of a JSON object by key: a string's value, other values' compact
+    JSON text, NULL for JSON null. NULL when the text is not one JSON object."""
+    return F.get(_read(text, T.MapType(T.StringType(), T.StringType()), ""), F.lit(0))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object (NULL/empty/truncated/array/scalar: False)."""
+    return parse_object(text).isNotNull()
 
 
-def has_key(text: Column, key: str) -> Column:
-    """True when the JSON object has the top-level key (False for non-objects)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(key)), F.lit(False))
+def member(record: Column, key: str) -> Column:
+    """A struct with the ``value`` of a key in a ``parse_object`` result, NULL when it has no such key."""
+    return F.try_element_at(F.filter(F.map_entries(record), lambda e: e["key"] == key), F.lit(-1))
 
 
 def is_json_string(text: Column, key: str) -> Column:
-    """True when the top-level value under ``key`` is a JSON string."""
-    value = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant")
+    """True when the text is one JSON object and its top-level value under ``key`` is a string."""
+    value = parse_feed(text, T.StructType([T.StructField("", T.StringType()), T.StructField(key, T.VariantType())]))[key]
     return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))

@@ -76,10 +76,7 @@ def partition_inventory(archived: DataFrame) -> DataFrame:
 def landed_records(scanned: DataFrame) -> DataFrame:
     """Landing side of a reconciliation: files with a channel and a string created_at."""
     rec = F.from_json(F.col("value"), "created_at string")
-    s = scanned.where(
-        F.col("channel_id").isNotNull() & is_json_object(F.col("value"))
-        & is_json_string(F.col("value"), "created_at")
-    )
+    s = scanned.where(F.col("channel_id").isNotNull() & is_json_string(F.col("value"), "created_at"))
     return s.select("channel_id", rec["created_at"].alias("created_at"), "path", "modification_time", "value")
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from weatherwire.functions import (
     channel_from_key,
     decode_utf8,
-    is_json_object,
+    feed_records,
     is_valid_utf8,
-    parse_feed,
     parse_instant,
 )
 from weatherwire.sources.topic import distinct_offsets
@@ -27,7 +26,8 @@ def decode_messages(
     topic: DataFrame, spec: FeedSpec = DEFAULT_SPEC, keep_value_bytes: bool = False
 ) -> DataFrame:
     """Topic rows -> one row per row with ``key_text``, ``channel_id``, ``value_text``,
-    the declared payload fields flattened, and ``event_time`` (NULL when unreadable).
+    ``is_object`` (whether the payload is a JSON object), the declared payload fields
+    flattened, and ``event_time`` (NULL when unreadable).
 
     The payload is parsed exactly once per row: the struct is expanded through a
     generator, so Catalyst cannot clone ``from_json`` into every field access.
@@ -43,13 +43,11 @@ def decode_messages(
         decode_utf8("value").alias("value_text"),
         *([F.col("value").alias("value_bytes")] if keep_value_bytes else []),
     )
-    parsed = base.select(
-        "*", F.inline(F.array(parse_feed(F.col("value_text"), spec.schema).alias("rec")))
-    )
+    parsed = base.select("*", F.inline(feed_records(F.col("value_text"), spec.schema)))
     return parsed.select(
         "topic", "partition", "offset", "timestamp", "key_text", "channel_id", "value_text",
         *(["value_bytes"] if keep_value_bytes else []),
-        *fields,
+        "is_object", *fields,
         parse_instant(F.col(spec.time_field)).alias("event_time"),
     )
 
@@ -58,9 +56,7 @@ def parse_payload_column(df: DataFrame, text: str, spec: FeedSpec = DEFAULT_SPEC
     """Any frame with a payload text column -> its columns plus the declared fields
     (parsed once) and ``event_time``."""
     fields = [f.name for f in spec.schema.fields]
-    parsed = df.select(
-        "*", F.inline(F.array(parse_feed(F.col(text), spec.schema).alias("rec")))
-    )
+    parsed = df.select("*", F.inline(feed_records(F.col(text), spec.schema)))
     return parsed.withColumn("event_time", parse_instant(F.col(spec.time_field))).select(
         *df.columns, *fields, "event_time"
     )
@@ -149,13 +145,13 @@ QUARANTINE_REASONS = (
 
 
 def quarantine_reason(
-    value: Column, value_text: Column, created_at: Column, event_time: Column, entry_id: Column
+    value: Column, is_object: Column, created_at: Column, event_time: Column, entry_id: Column
 ) -> Column:
     """First reason a raw message cannot give a timed reading, NULL when it can."""
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~is_valid_utf8(value), F.lit("invalid_utf8"))
-        .when(~is_json_object(value_text), F.lit("not_json_object"))
+        .when(~is_object, F.lit("not_json_object"))
         .when(created_at.isNull(), F.lit("missing_created_at"))
         .when(event_time.isNull(), F.lit("bad_created_at"))
         .when(entry_id.isNull(), F.lit("bad_entry_id"))
@@ -167,7 +163,7 @@ def quarantine_split(topic: DataFrame, spec: FeedSpec = DEFAULT_SPEC) -> DataFra
     Clean and quarantined rows together are exactly the input."""
     d = decode_messages(topic, spec, keep_value_bytes=True)
     reason = quarantine_reason(
-        F.col("value_bytes"), F.col("value_text"), F.col(spec.time_field),
+        F.col("value_bytes"), F.col("is_object"), F.col(spec.time_field),
         F.col("event_time"), F.col(spec.id_field),
     )
     return d.withColumn("reason", reason).drop("value_bytes")

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherwire.functions import (
-    has_key,
-    is_json_object,
-    json_value_text,
+    member,
     parse_instant,
+    parse_object,
     trim_ws,
     utc_date,
 )
@@ -23,18 +22,22 @@ def unique_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
-def is_kept(status: Column, body: Column) -> Column:
-    """HTTP 200 and a body that is a JSON object with a created_at key."""
-    return F.coalesce(status == 200, F.lit(False)) & is_json_object(body) & has_key(body, "created_at")
+def judged(polls: DataFrame) -> DataFrame:
+    """``polls`` with ``is_object``, whether the body is a JSON object, and ``created``, a
+    struct with its created_at (NULL if it has none). A body is parsed once, and only that
+    of an HTTP 200 answer. These are what all verdicts on a poll are taken from."""
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    found = F.transform(F.array(parse_object(body)), lambda r: F.struct(r.isNotNull().alias("is_object"), member(r, "created_at").alias("created")))
+    return polls.select("*", F.inline(found))
 
 
-def outcome(status: Column, body: Column) -> Column:
-    """ok / no_data / bad_body / http_error / no_response."""
+def outcome() -> Column:
+    """ok / no_data / bad_body / http_error / no_response, of a judged poll."""
     return (
-        F.when(status.isNull(), F.lit("no_response"))
-        .when(status != 200, F.lit("http_error"))
-        .when(is_kept(status, body), F.lit("ok"))
-        .when(F.coalesce(trim_ws(body) == "-1", F.lit(False)), F.lit("no_data"))
+        F.when(F.col("http_status").isNull(), F.lit("no_response"))
+        .when(F.col("http_status") != 200, F.lit("http_error"))
+        .when(F.col("created").isNotNull(), F.lit("ok"))
+        .when(F.coalesce(trim_ws(F.col("body")) == "-1", F.lit(False)), F.lit("no_data"))
         .otherwise(F.lit("bad_body"))
     )
 
@@ -44,33 +47,36 @@ def object_key(created_at_text: Column) -> Column:
     return F.concat(F.lit(OBJECT_PREFIX), created_at_text, F.lit(OBJECT_SUFFIX))
 
 
-def kept_polls(polls: DataFrame, distinct: bool = False) -> DataFrame:
-    """Kept polls, one per poll_id (``distinct``: the input has each once), with ``created_at_text`` ('None' for JSON null),
-    ``object_key`` and the UTC ``event_date`` of the record."""
-    p = (polls if distinct else unique_polls(polls)).where(is_kept(F.col("http_status"), F.col("body")))
-    text = json_value_text(F.col("body"), "created_at")
-    parsed_at = F.from_json(F.col("body"), "created_at string")["created_at"]
-    instant = parse_instant(parsed_at)
-    return p.withColumn("created_at_text", text).withColumn(
-        "object_key", object_key(F.col("created_at_text"))
-    ).withColumn("event_date", utc_date(instant))
+def kept(polls: DataFrame) -> DataFrame:
+    """Judged polls that hold a record: HTTP 200 and a JSON object with a created_at key.
+    They get ``created_at_text`` ('None' for JSON null), ``object_key`` and the UTC
+    ``event_date`` of the record."""
+    text = F.coalesce(F.col("created")["value"], F.lit("None"))
+    found = polls.where(F.col("created").isNotNull()).withColumns({
+        "created_at_text": text, "object_key": object_key(text), "event_date": utc_date(parse_instant(F.col("created")["value"])),
+    })
+    return found.drop("created", "is_object")
 
 
-def failed_polls(polls: DataFrame, distinct: bool = False) -> DataFrame:
-    """Polls that are not kept, one per poll_id (``distinct``: the input has each once), with a reason."""
-    p = polls if distinct else unique_polls(polls)
+def kept_polls(polls: DataFrame) -> DataFrame:
+    """The ``kept`` polls, one per poll_id."""
+    return kept(judged(unique_polls(polls)))
+
+
+def failed(polls: DataFrame) -> DataFrame:
+    """Judged polls that aren't kept, each with a ``reason``."""
     reason = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("http_status").isNull(), F.lit("no response"))
         .when(F.col("http_status") != 200, F.concat(F.lit("HTTP "), F.col("http_status").cast("string")))
-        .when(~is_json_object(F.col("body")), F.lit("body is not a JSON object"))
+        .when(~F.col("is_object"), F.lit("body is not a JSON object"))
         .otherwise(F.lit("record has no created_at"))
     )
-    return p.where(~is_kept(F.col("http_status"), F.col("body"))).withColumn("reason", reason)
+    return polls.where(F.col("created").isNull()).withColumn("reason", reason).drop("created", "is_object")
 
 
 def outcome_daily(polls: DataFrame) -> DataFrame:
-    p = unique_polls(polls).withColumn("_o", outcome(F.col("http_status"), F.col("body")))
+    p = judged(unique_polls(polls)).withColumn("_o", outcome())
     return p.groupBy("channel_id", utc_date(F.col("polled_at")).alias("poll_date")).agg(
         F.count(F.lit(1)).alias("polls"),
         *[F.count_if(F.col("_o") == o).alias(o) for o in ("ok", "no_data", "bad_body", "http_error", "no_response")],

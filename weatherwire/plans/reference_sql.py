@@ -12,9 +12,9 @@ from __future__ import annotations
 
 # A valid UTF-8 sequence (as hex digit pairs), or any other byte.
 _UTF8_SEQ = (
-    r"((?:[0-7][0-9A-F])|(?:[C-D][0-9A-F][89AB][0-9A-F])"
-    r"|(?:E[0-9A-F][89AB][0-9A-F][89AB][0-9A-F])"
-    r"|(?:F[0-4][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]))|([0-9A-F]{2})"
+    r"((?:[0-7][0-9A-F])|(?:(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F])"
+    r"|(?:(?:E0[AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F]|ED[89][0-9A-F])[89AB][0-9A-F])"
+    r"|(?:(?:F0[9AB][0-9A-F]|F[1-3][89AB][0-9A-F]|F48[0-9A-F])[89AB][0-9A-F][89AB][0-9A-F]))|([0-9A-F]{2})"
 )
 
 
@@ -270,7 +270,7 @@ FROM u GROUP BY channel_id, field"""
 UNKNOWN_CHANNEL_MESSAGES_SQL = f"""WITH {MESSAGES_CTE},
 d AS (SELECT DISTINCT "partition", "offset", key_text, channel_id, ts FROM messages),
 r AS (
-  SELECT d.*, CASE WHEN key_text IS NULL THEN 'no_key' WHEN d.channel_id IS NULL THEN 'bad_key'
+  SELECT d.*, CASE WHEN key_text IS NULL THEN 'no_key' WHEN NOT regexp_full_match(key_text, '[0-9]+') THEN 'bad_key'
                    WHEN s.channel_id IS NULL THEN 'unregistered' END AS reason
   FROM d LEFT JOIN stations s ON s.channel_id = d.channel_id
 )

@@ -1,64 +1,67 @@
 """HTTP feeds: fetch many latest-entry URLs in parallel on the executors.
 
-Each executor task fetches the URLs of its partition, one request at a time with a
-timeout, and turns every failure into an ``error`` value for that row only. Any
-scheme ``urllib`` handles works (``https:``, ``http:``, ``file:``, ``data:``).
+Each executor task requests the URLs of its partition all at once and turns every failure
+into an ``error`` value for that row only. Any scheme ``urllib`` handles works (``https:``,
+``http:``, ``file:``, ``data:``).
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+RESULT = [T.StructField("value", T.StringType()), T.StructField("error", T.StringType()), T.StructField("http_status", T.IntegerType()), T.StructField("elapsed_ms", T.IntegerType())]
 
-def _fetcher(url_col: str, timeout_s: float):
-    def fetch_partition(batches):
-        import time
-        import urllib.request
 
-        import pandas as pd
+def get(url: str, timeout_s: float) -> tuple[int, bytes]:
+    """Status and body of one URL. The whole answer has to arrive within the timeout, so a
+    server that sends a byte now and then can't hold up the others."""
+    import urllib.request
+
+    end, parts = time.monotonic() + timeout_s, []
+    with urllib.request.urlopen(url, timeout=timeout_s) as response:
+        while part := response.read1(1 << 16):
+            parts.append(part)
+            if time.monotonic() > end:
+                raise TimeoutError(f"no complete answer within {timeout_s:g} s")
+        return response.status or 200, b"".join(parts)  # schemes without a status have answered
+
+
+def _timed(request: Callable[[str, float], tuple[int, bytes]], url: str, timeout_s: float) -> tuple[str | None, str | None, int | None, int]:
+    """The columns of ``RESULT`` for one URL."""
+    start = time.monotonic()
+    try:
+        status, body = request(url, timeout_s)
+        value, error = body.decode("utf-8", errors="replace"), None
+    except Exception as problem:  # every failure becomes this row's error
+        value, error, status = None, f"{type(problem).__name__}: {problem}", getattr(problem, "code", None)
+    return value, error, status, int((time.monotonic() - start) * 1000)
 
-        for pdf in batches:
-            values, errors, statuses, elapsed = [], [], [], []
-            for url in pdf[url_col]:
-                t0, status = time.monotonic(), None
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                        raw, status = resp.read(), resp.status or 200  # schemes without a status have answered
-                    values.append(raw.decode("utf-8", errors="replace"))
-                    errors.append(None)
-                except Exception as exc:  # every failure becomes this row's error
-                    values.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}" or type(exc).__name__)
-                    status = getattr(exc, "code", None)
-                statuses.append(status)
-                elapsed.append(int((time.monotonic() - t0) * 1000))
-            out = pdf.copy()
-            out["value"] = values
-            out["error"] = errors
-            out["http_status"] = pd.array(statuses, dtype="Int32")
-            out["elapsed_ms"] = elapsed
-            yield out
-
-    return fetch_partition
-
-
-def fetch(urls: DataFrame, url_col: str = "url", timeout_s: float = 10.0, per_task: int = 50) -> DataFrame:
+
+def fetch(
+    urls: DataFrame, url_col: str = "url", timeout_s: float = 10.0, per_task: int = 100, request: Callable[[str, float], tuple[int, bytes]] = get
+) -> DataFrame:
     """Add ``value`` (response text), ``error``, ``http_status`` and ``elapsed_ms`` to every
-    row. Requests are spread over tasks of about ``per_task`` URLs, so the slowest task
-    waits for so many timeouts at most, however many feeds there are."""
-    df = urls.repartition(-(-urls.count() // per_task) or 1)
-    schema = T.StructType(
-        df.schema.fields
-        + [
-            T.StructField("value", T.StringType()),
-            T.StructField("error", T.StringType()),
-            T.StructField("http_status", T.IntegerType()),
-            T.StructField("elapsed_ms", T.IntegerType()),
-        ]
-    )
-    return df.mapInPandas(_fetcher(url_col, timeout_s), schema)
+    row. Requests are spread over tasks of about ``per_task`` URLs, which a task makes at the
+    same time. So a task takes about one timeout at most, however many feeds are down.
+    ``request`` makes one request, for feeds that need headers or another client."""
+
+    def requests(batches):
+        import pandas as pd
+
+        with ThreadPoolExecutor(per_task) as pool:
+            for rows in batches:
+                found = pool.map(lambda url: _timed(request, url, timeout_s), rows[url_col])
+                columns = pd.DataFrame(found, columns=[f.name for f in RESULT], index=rows.index).astype({"http_status": "Int32"})
+                yield rows.assign(**columns)
+
+    spread = urls.repartition(-(-urls.count() // per_task) or 1)
+    return spread.mapInPandas(requests, T.StructType([*urls.schema.fields, *RESULT]))
 
 
 def data_url(body) -> F.Column:

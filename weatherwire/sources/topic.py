@@ -77,15 +77,3 @@ def distinct_offsets(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset), as a topic reader delivers them.
     Replayed copies of a message are identical, so any copy serves."""
     return messages.dropDuplicates(["topic", "partition", "offset"])
-
-
-def keyless_values(df: DataFrame, value: str = "value") -> DataFrame:
-    """The ``value`` column alone, as a keyless producer sends it."""
-    return df.select(F.col(value).cast("string").alias("value"))
-
-
-def keyed_values(df: DataFrame, key: str, value: str = "value") -> DataFrame:
-    """``key`` and ``value`` as strings, as a keyed producer sends them."""
-    return df.select(
-        F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value")
-    )

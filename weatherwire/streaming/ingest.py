@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weatherwire.functions import json_value_text
+from weatherwire.functions import member, parse_object
 from weatherwire.operators import landing as L
 from weatherwire.operators import polls as P
 from weatherwire.sources.feeds import fetch
 from weatherwire.sources.topic import KafkaTopic
-from weatherwire.streaming.runs import greatest_version, run_bounded, write_batch_version
+from weatherwire.streaming.runs import adaptive, greatest_version, run_bounded, write_batch_version
 
 POLL_COLUMNS = ["poll_id", "channel_id", "poll_seq", "polled_at", "url", "http_status", "body", "error", "elapsed_ms"]
 LISTING_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -113,7 +113,7 @@ def read_ingested(spark: SparkSession, job: str, topic: str) -> DataFrame:
     landed = read_landed(spark, f"{job}/landing").groupBy(*keys).agg(F.count(F.lit(1)).alias("landed"))
     sent = read_topic_messages(spark, topic).select(
         F.col("key").cast("bigint").alias("channel_id"),
-        P.object_key(json_value_text(F.col("value"), "created_at")).alias("object_key"),
+        P.object_key(F.coalesce(member(parse_object(F.col("value")), "created_at")["value"], F.lit("None"))).alias("object_key"),
     ).groupBy(*keys).agg(F.count(F.lit(1)).alias("published"))
     counted = read_bronze(spark, f"{job}/bronze").join(landed, keys, "left").join(sent, keys, "left")
     return counted.select(*keys, "value", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("landed", "published")])
@@ -132,13 +132,12 @@ def fanout_batch(
     """One micro-batch of polls, each poll_id once, to the landing table, the raw topic, the bronze table
     and the error table. Every write is keyed by the batch id, so a replayed batch
     rewrites its own output instead of adding to it (Kafka: at-least-once)."""
-    batch = batch.persist()
-    kept = P.kept_polls(batch, distinct=True).persist()
+    judged = P.judged(batch).persist()
+    kept = P.kept(judged)
     landed = kept.select("poll_id", "channel_id", "poll_seq", "object_key", F.col("body").alias("value"), "event_date")
     # rows are grouped by date, with as many tasks for a date as its volume needs
-    landed.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").json(
-        f"{landing}/_batch={batch_id}"
-    )
+    with adaptive(batch):
+        landed.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").json(f"{landing}/_batch={batch_id}")
     msgs = kept.select(F.col("channel_id").cast("string").alias("key"), F.col("body").alias("value"))
     if isinstance(topic, KafkaTopic):
         msgs.write.format("kafka").options(**topic.sink_options()).save()
@@ -149,10 +148,9 @@ def fanout_batch(
         "channel_id", "object_key", "_b.poll_seq", "_b.polled_at", "_b.poll_id", "_b.value"
     )
     write_batch_version(latest, bronze, batch_id)
-    failed = P.failed_polls(batch, distinct=True).select("poll_id", "channel_id", "poll_seq", "polled_at", "reason")
+    failed = P.failed(judged).select("poll_id", "channel_id", "poll_seq", "polled_at", "reason")
     failed.write.mode("overwrite").parquet(f"{errors}/_batch={batch_id}")
-    kept.unpersist()
-    batch.unpersist()
+    judged.unpersist()
 
 
 def start_fanout(
@@ -218,8 +216,9 @@ def start_archive(listing_stream: DataFrame, archive: str, checkpoint: str, boun
     write, with as many tasks for a date as its volume needs. A batch that is run again
     after a stop rewrites its own folder, so restarts neither skip nor repeat a file."""
     def store(rows: DataFrame, batch_id: int) -> None:
-        grouped = rows.hint("rebalance", "event_date")
-        grouped.write.mode("overwrite").partitionBy("event_date").parquet(f"{archive}/_batch={batch_id}")
+        with adaptive(rows):
+            grouped = rows.hint("rebalance", "event_date")
+            grouped.write.mode("overwrite").partitionBy("event_date").parquet(f"{archive}/_batch={batch_id}")
 
     rows = L.archive_rows(L.scan(listing_stream))
     return _go(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), bounded)

@@ -30,12 +30,12 @@ def split_quarantine(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _with_reason(topic: DataFrame) -> DataFrame:
     """Every input row kept whole in ``_row``, with its quarantine reason."""
-    from weatherwire.functions import decode_utf8, parse_feed, parse_instant
+    from weatherwire.functions import decode_utf8, feed_records, parse_instant
 
     base = topic.select(F.struct(*topic.columns).alias("_row"), decode_utf8("value").alias("_value_text"))
-    parsed = base.select("*", F.inline(F.array(parse_feed(F.col("_value_text")).alias("rec"))))
+    parsed = base.select("*", F.inline(feed_records(F.col("_value_text"))))
     reason = M.quarantine_reason(
-        F.col("_row.value"), F.col("_value_text"), F.col("created_at"),
+        F.col("_row.value"), F.col("is_object"), F.col("created_at"),
         parse_instant(F.col("created_at")), F.col("entry_id"),
     )
     return parsed.select("_row", "_value_text", reason.alias("_reason"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,20 @@ def run_bounded(writer: DataStreamWriter, timeout_s: int = 1800, path: str | Non
     return q
 
 
+@contextmanager
+def adaptive(batch: DataFrame) -> Iterator[None]:
+    """Lets what is computed from a micro-batch adapt to its volume. Streams turn adaptive
+    execution off for their own plan, and then ``rebalance`` hints have no effect: each
+    task would write a file to every date folder."""
+    conf = batch.sparkSession.conf
+    before = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "true")
+    try:
+        yield
+    finally:
+        conf.set("spark.sql.adaptive.enabled", before)
+
+
 # ---------------------------------------------------------------- upsert tables
 #
 # A keyed table updated by micro-batches is kept as a log of per-batch versions,
