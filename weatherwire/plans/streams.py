@@ -11,6 +11,7 @@ from weatherwire.spec import TOPIC_SCHEMA
 from weatherwire.streaming import ingest as I
 from weatherwire.streaming import state as ST
 from weatherwire.streaming import transform as TR
+from weatherwire.streaming import watch as W
 from weatherwire.streaming.runs import new_job_dir, table_stream
 
 
@@ -87,6 +88,25 @@ def entry_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{job}/entries").select("channel_id", "entry_id", "created_at")
 
 
+def silence_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of over a day as the running watch reports them, also when it is stopped and
+    started again: the second run on the checkpoint adds nothing."""
+    job = new_job_dir(spark, "silence_alerts_stream")
+    for _ in range(2):
+        W.start_silence_alerts(_topic(spark, tables_dir), job, f"{job}/checkpoint", bounded=True)
+    return W.read_silence_alerts(spark, job)
+
+
+def unpublished_fetches_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched records that reached the raw topic over ten minutes late or never, watched in
+    two runs on one checkpoint."""
+    job = new_job_dir(spark, "unpublished_fetches_stream")
+    for _ in range(2):
+        polls = table_stream(spark, tables_dir, tables.POLLS, _schema_of(spark, tables_dir, tables.POLLS))
+        W.start_unpublished_watch(polls, _topic(spark, tables_dir), job, f"{job}/checkpoint", bounded=True)
+    return W.read_unpublished(spark, job)
+
+
 def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of channel activity (gaps up to thirty minutes), late rows merging."""
     job = new_job_dir(spark, "activity_sessions")

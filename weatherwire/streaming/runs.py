@@ -93,9 +93,12 @@ def write_batch_version(batch: DataFrame, table: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def latest_version(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Merge a version log by taking, per key, the row of the newest batch."""
+def latest_version(spark: SparkSession, table: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Merge a version log by taking, per key, the row of the newest batch (``before``: of
+    those with a smaller number)."""
     log = _versions(spark, table)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in cols]))
     return log.groupBy(*keys).agg(best.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
