@@ -2,18 +2,24 @@
 upserts are idempotent, and the fetcher isolates failures."""
 
 import base64
+import datetime as dt
+import json
+import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.jobs import job
+from weatherwire.operators import messages as M
+from weatherwire.operators import readings as R
 from weatherwire.sources import tables
 from weatherwire.sources.feeds import fetch
 from weatherwire.spec import TOPIC_SCHEMA
 from weatherwire.streaming import ingest as I
 from weatherwire.streaming import state as ST
 from weatherwire.streaming import transform as TR
-from weatherwire.streaming.runs import new_job_dir, run_bounded, write_batch_version
+from weatherwire.streaming.runs import new_job_dir, run_bounded, table_stream, write_batch_version
 
 
 def _rows(df):
@@ -262,3 +268,23 @@ def test_dated_folders_get_few_files(spark, data_root):
     folders = [p for p in Path(job.removeprefix("file:")).glob("landing/*/event_date=*")]
     assert len(folders) > 50
     assert all(len(list(p.glob("*.json"))) == 1 for p in folders)
+
+
+def test_alerts_follow_the_earliest_copy(spark):
+    """Copies of an entry that differ, made up for the test, in one and in several micro-batches."""
+    rnd, rows = random.Random(5), []
+    for i in range(400):
+        at = dt.datetime(2024, 1, 1, 0, 0, rnd.randrange(60), rnd.randrange(1_000_000))
+        created = rnd.choice(["2024-01-01T00:00:00.123456Z", "2024-01-01T01:00:00Z", "bad"])
+        value = json.dumps({"created_at": created, "entry_id": i % 90, "field3": str(rnd.choice([20, 50, 200])), "field4": str(rnd.choice([10, 20, 40, 85]))})
+        rows.append((str(i % 2).encode(), value.encode(), "t", i % 3, i, at, 0))
+    topic = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    kept = M.entry_dedup(M.decode_messages(topic), carry=["field3", "field4", "field6"])
+    want = _rows(kept.select("channel_id", "entry_id", "event_time", F.inline(R.message_alerts())))
+    assert any(r[2].microsecond for r in want)
+    for parts in (1, 5):
+        job_dir = new_job_dir(spark, "copies")
+        for part in range(parts):
+            topic.where(F.col("offset") % parts == part).coalesce(1).write.parquet(f"{job_dir}/raw/part={part}")
+        ST.start_entry_alerts(_stream(spark, job_dir), f"{job_dir}/alerts", f"{job_dir}/checkpoint", bounded=True)
+        assert_same_rows(_rows(ST.read_entry_alerts(spark, f"{job_dir}/alerts")), want)

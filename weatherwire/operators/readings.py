@@ -94,6 +94,17 @@ DEFAULT_ALERT_RULES = (
 )
 
 
+def message_alerts(spec: FeedSpec = DEFAULT_SPEC) -> Column:
+    """The alerts of a parsed message as an array of (Sensor, Value, alert), from plausible
+    measures only. Empty without a readable event time."""
+    found = []
+    for field, name in spec.sensors:
+        value, sensor = to_float32(F.col(field)), F.lit(name)
+        alert = F.when(validity_status(F.col(field), value, sensor, spec.ranges) == "ok", alert_column(sensor, value))
+        found.append(F.when(F.col("event_time").isNotNull() & alert.isNotNull(), F.struct(sensor.alias("Sensor"), value.alias("Value"), alert.alias("alert"))))
+    return F.array_compact(F.array(*found))
+
+
 def alert_column(sensor: Column, value: Column, rules=DEFAULT_ALERT_RULES) -> Column:
     """Name of the first alert rule the reading meets, else NULL."""
     out = None

@@ -16,7 +16,7 @@ from weatherwire.operators import stats as ST
 from weatherwire.sources import tables
 from weatherwire.spec import DEFAULT_SPEC, TOPIC_SCHEMA
 from weatherwire.streaming.runs import new_job_dir, table_stream
-from weatherwire.streaming.state import read_alerts, start_alerts
+from weatherwire.streaming.state import read_entry_alerts, start_entry_alerts
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,12 +127,12 @@ def exact_sensor_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Low humidity and high/low temperature alerts, once per feed entry, as the
-    continuous job publishes them to its alerts topic."""
+    """Low humidity and high/low temperature alerts by the earliest copy of each feed entry,
+    as the continuous job publishes them to its alerts topic."""
     job = new_job_dir(spark, "threshold_alerts")
     topic = table_stream(spark, tables_dir, tables.SENSOR_TOPIC, TOPIC_SCHEMA)
-    start_alerts(topic, f"{job}/alerts", f"{job}/checkpoint", bounded=True)
-    return read_alerts(spark, f"{job}/alerts")
+    start_entry_alerts(topic, f"{job}/alerts", f"{job}/checkpoint", bounded=True)
+    return read_entry_alerts(spark, f"{job}/alerts")
 
 
 def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

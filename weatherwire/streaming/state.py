@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weatherwire.functions import decode_utf8, is_finite, to_json_message, utc_date
+from weatherwire.functions import decode_utf8, is_finite, utc_date
 from weatherwire.operators import messages as M
 from weatherwire.operators import readings as R
 from weatherwire.operators.activity import sessions
@@ -235,21 +235,24 @@ def read_silver(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------ alerts
 
+ALERT = "channel_id long, entry_id long, event_time timestamp, Sensor string, Value float, alert string"
+#: Messages keep the microseconds of an event time.
+MICROS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def _entries(topic_stream: DataFrame) -> DataFrame:
+    """Messages that name a feed entry."""
+    return M.keyed(M.decode_messages(topic_stream)).where(F.col("entry_id").isNotNull())
+
+
 def start_alerts(
     topic_stream: DataFrame, sink: KafkaTopic | str, checkpoint: str, bounded: bool = False
 ) -> StreamingQuery:
-    """Alerts over the raw topic, once per feed entry (first arrival), published as
+    """Alerts over the raw topic, once per feed entry (first copy processed), published as
     JSON messages to an alerts topic (Kafka, or JSON lines under a folder)."""
-    msgs = M.keyed(M.decode_messages(topic_stream)).where(F.col("entry_id").isNotNull())
-    first = msgs.dropDuplicates(["channel_id", "entry_id"]).where(F.col("event_time").isNotNull())
-    v = R.sensor_values(first, DEFAULT_SPEC, keep=["channel_id", "entry_id", "event_time"])
-    ok = R.validity_status(F.col("raw_text"), F.col("Value"), F.col("Sensor"), DEFAULT_SPEC.ranges) == "ok"
-    alerts = v.where(ok).withColumn("alert", R.alert_column(F.col("Sensor"), F.col("Value")))
-    alerts = alerts.where(F.col("alert").isNotNull())
-    out = alerts.select(
-        F.col("channel_id").cast("string").alias("key"),
-        to_json_message("channel_id", "entry_id", "event_time", "Sensor", "Value", "alert").alias("value"),
-    )
+    first = _entries(topic_stream).dropDuplicates(["channel_id", "entry_id"])
+    alerts = first.select("channel_id", "entry_id", "event_time", F.inline(R.message_alerts()))
+    out = alerts.select(F.col("channel_id").cast("string").alias("key"), F.to_json(F.struct("*"), MICROS).alias("value"))
     writer = out.writeStream.option("checkpointLocation", checkpoint)
     if isinstance(sink, KafkaTopic):
         return _go(writer.format("kafka").options(**sink.sink_options()), bounded)
@@ -258,5 +261,31 @@ def start_alerts(
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     """Alerts published to a file topic, as columns."""
-    fields = "channel_id long, entry_id long, event_time timestamp, Sensor string, Value float, alert string"
-    return spark.read.schema("key string, value string").json(sink).select(F.from_json("value", fields).alias("a")).select("a.*")
+    return spark.read.schema("key string, value string").json(sink).select(F.from_json("value", ALERT, MICROS).alias("a")).select("a.*")
+
+
+ARRIVAL = ["timestamp", "partition", "offset"]
+VERDICT = "channel_id long, entry_id long, timestamp timestamp, partition int, offset long, event_time timestamp, alerts array<struct<Sensor: string, Value: float, alert: string>>"
+
+
+def start_entry_alerts(topic_stream: DataFrame, sink: KafkaTopic | str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
+    """Alerts over the raw topic that follow each entry's earliest arrival, also when it is
+    read after a later copy. A message to the alerts topic (Kafka, or JSON lines under a folder) holds an entry's
+    arrival and its list of alerts. If an earlier copy turns up, another message
+    replaces it; its list is empty when that copy gives no alert. Entries of which no copy
+    gave one are never published."""
+    verdict = F.min(F.struct(*ARRIVAL, "event_time", "alerts")).alias("_first")
+    judged = _entries(topic_stream).withColumn("alerts", R.message_alerts()).groupBy("channel_id", "entry_id").agg(verdict, F.max(F.size("alerts")).alias("_most"))
+    told = judged.where("_most > 0").select("channel_id", "entry_id", "_first.*")
+    out = told.select(F.col("channel_id").cast("string").alias("key"), F.to_json(F.struct("*"), MICROS).alias("value"))
+    writer = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    if isinstance(sink, KafkaTopic):
+        return _go(writer.format("kafka").options(**sink.sink_options()), bounded)
+    return _go(writer.foreachBatch(lambda b, i: b.write.mode("overwrite").json(f"{sink}/_batch={i}")), bounded)
+
+
+def read_entry_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts that hold, by the earliest copy of each entry on a file topic."""
+    told = spark.read.schema("key string, value string, _batch long").json(sink).select(F.from_json("value", VERDICT, MICROS).alias("v")).select("v.*")
+    first = told.groupBy("channel_id", "entry_id").agg(F.min(F.struct(*ARRIVAL, "event_time", "alerts")).alias("v"))
+    return first.select("channel_id", "entry_id", F.col("v.event_time").alias("event_time"), F.inline("v.alerts"))
