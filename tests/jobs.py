@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ["processing", "reports", "polling", "archive", "analytics", "streams"]
+PLAN_MODULES = ["processing", "reports", "polling", "archive", "analytics", "monitoring", "streams"]
 
 
 def job(name: str):

@@ -115,6 +115,25 @@ def greatest_version(spark: SparkSession, table: str, keys: list[str], order: li
     )
 
 
+def log_changes(current: DataFrame, log: str, batch_id: int, keys: list[str], within: DataFrame | None = None) -> None:
+    """Write to ``log`` what differs between ``current`` and the reports of earlier batches:
+    new and changed ones, and those that no longer hold, marked ``withdrawn``. With ``within``,
+    only reports under its keys can be withdrawn."""
+    spark, values = current.sparkSession, [c for c in current.columns if c not in keys]
+    now = current.withColumn("withdrawn", F.lit(False))
+    if batch_id > 0:
+        before = latest_version(spark, log, keys, before=batch_id).where(~F.col("withdrawn")).select(*keys, F.struct(*values).alias("_before"))
+        now = now.join(before, keys, "left").where(~F.struct(*values).eqNullSafe(F.col("_before"))).drop("_before")
+        gone = before.join(current.select(*keys), keys, "left_anti").select(*keys, "_before.*", F.lit(True).alias("withdrawn"))
+        now = now.unionByName(gone if within is None else gone.join(within.select(*keys), keys, "left_semi"))
+    write_batch_version(now, log, batch_id)
+
+
+def read_changes(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
+    """What holds by a log of changes."""
+    return latest_version(spark, log, keys).where(~F.col("withdrawn")).drop("withdrawn")
+
+
 def _folded(table: str) -> str:
     """Where ``compact`` keeps its folds, beside the log that the stream writes."""
     return f"{table.rstrip('/')}-folded"

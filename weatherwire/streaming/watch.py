@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weatherwire.functions import channel_from_key, is_json_string, parse_feed
 from weatherwire.operators.messages import decode_messages
-from weatherwire.streaming.runs import adaptive, latest_version, run_bounded, write_batch_version
+from weatherwire.streaming.runs import adaptive, latest_version, log_changes, read_changes, run_bounded, write_batch_version
 
 
 def _later(instant: str | Column, seconds: int) -> Column:
@@ -32,24 +32,6 @@ def _start(updates: DataFrame, handle: Callable[[DataFrame, int], None], checkpo
     return run_bounded(writer) if bounded else writer.start()
 
 
-def _log_changes(current: DataFrame, log: str, batch_id: int, keys: list[str], within: DataFrame | None = None) -> None:
-    """Write to ``log`` what differs between ``current`` and the reports of earlier batches:
-    new and changed ones, and those that no longer hold, marked ``withdrawn``. With ``within``,
-    only reports under its keys can be withdrawn."""
-    spark, values = current.sparkSession, [c for c in current.columns if c not in keys]
-    now = current.withColumn("withdrawn", F.lit(False))
-    if batch_id > 0:
-        before = latest_version(spark, log, keys, before=batch_id).where(~F.col("withdrawn")).select(*keys, F.struct(*values).alias("_before"))
-        now = now.join(before, keys, "left").where(~F.struct(*values).eqNullSafe(F.col("_before"))).drop("_before")
-        gone = before.join(current.select(*keys), keys, "left_anti").select(*keys, "_before.*", F.lit(True).alias("withdrawn"))
-        now = now.unionByName(gone if within is None else gone.join(within.select(*keys), keys, "left_semi"))
-    write_batch_version(now, log, batch_id)
-
-
-def _read_log(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    return latest_version(spark, log, keys).where(~F.col("withdrawn")).drop("withdrawn")
-
-
 # ------------------------------------------------------------ silent stations
 
 SILENCE = ["channel_id", "silent_since"]
@@ -80,14 +62,14 @@ def start_silence_alerts(topic_stream: DataFrame, job: str, checkpoint: str, sil
     def report(batch: DataFrame, batch_id: int) -> None:
         write_batch_version(batch.select("channel_id", F.col("_day.start").alias("day"), "first", "last"), f"{job}/heard", batch_id)
         known = latest_version(batch.sparkSession, f"{job}/heard", ["channel_id", "day"])
-        _log_changes(silences(known, silence_s), f"{job}/alerts", batch_id, SILENCE)
+        log_changes(silences(known, silence_s), f"{job}/alerts", batch_id, SILENCE)
 
     return _start(heard, report, checkpoint, bounded)
 
 
 def read_silence_alerts(spark: SparkSession, job: str) -> DataFrame:
     """``(channel_id, silent_since, alert_at, recovered_at)`` for each silence as known now."""
-    return _read_log(spark, f"{job}/alerts", SILENCE)
+    return read_changes(spark, f"{job}/alerts", SILENCE)
 
 
 # ------------------------------------------------------------ fetched but not published
@@ -132,7 +114,7 @@ def start_unpublished_watch(
         passed = F.coalesce(now > F.unix_micros(deadline), F.lit(False))
         judged = changed.withColumn("_passed", passed).persist()
         late = judged.where(F.col("_passed") & (F.col("published_at").isNull() | (F.col("published_at") > deadline))).drop("_passed")
-        _log_changes(late, f"{job}/reports", batch_id, RECORD, within=judged)
+        log_changes(late, f"{job}/reports", batch_id, RECORD, within=judged)
         waiting = judged.where(~F.col("_passed") & F.col("published_at").isNull()).drop("_passed")
         clock = batch.sparkSession.range(1).select(now.alias("_now"))
         write_batch_version(waiting.unionByName(clock, allowMissingColumns=True), f"{job}/waiting", batch_id)
@@ -144,4 +126,4 @@ def start_unpublished_watch(
 
 def read_unpublished(spark: SparkSession, job: str) -> DataFrame:
     """``(channel_id, created_at, fetched_at, published_at)`` of the records that came late or never."""
-    return _read_log(spark, f"{job}/reports", RECORD)
+    return read_changes(spark, f"{job}/reports", RECORD)
