@@ -342,3 +342,56 @@ def test_tables_without_texts(spark, rows):
     assert docs.select(quality.score("text", model)).count() == len(rows)
     assert hashlib.sha256(b"").hexdigest() == docs.unionByName(table(spark, [(1, None)])).select(
         F.sha2(main_text.main_text("text"), 256).alias("h")).first().h
+
+
+def test_articles_of_others_go_with_what_holds_them():
+    """Reader comments and cards that are marked up as articles; made up for the test."""
+    comment = f"<article class='comment-body'><p>{LONG}</p></article>"
+    main = f"<article><h1>Title</h1><p>{LONG}</p></article>"
+    for beside in (
+        f"<section id=comments><ol>{comment * 2}</ol></section>", f"<div>{comment}</div>", f"<aside><article><p>{LONG}</p></article></aside>",
+        f"<div class='related-posts'><article>{LONG}</article></div>", f"<div class='comment-body'>{LONG}</div>", f"<div class='user-comments'><p>{LONG}</p></div>",
+    ):
+        assert main_text.extract(f"<body>{main}{beside}</body>") == f"Title\n{LONG}", beside
+    assert main_text.extract(f"<div class='comments-open'>{main}</div>") == f"Title\n{LONG}"
+
+
+def test_a_form_around_the_page_is_no_search_box():
+    search = "<form action=/find><p>Search these pages</p><input></form>"
+    for main in (f"<article><p>{LONG}</p></article>", f"<div><p>{LONG}</p><p>{LONG}</p></div>"):
+        text = main_text.extract(f"<body>{search}{main}</body>")
+        assert text and main_text.extract(f"<body><form id=page>{search.replace('form', 'div')}{main}</form></body>").endswith(text)
+
+
+def test_quotes_inside_unquoted_values_are_text_of_the_value():
+    assert main_text.extract(f"<p title=don't>{LONG}</p><p title='a > b' id=x>{LONG}</p><p data-x=\"it's\">{LONG}") == "\n".join([LONG] * 3)
+
+
+def test_time_grows_with_the_length_of_a_page():
+    import time
+
+    def seconds(n: int) -> float:
+        start = time.perf_counter()
+        main_text.extract("<div>a</p>" * n)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(20_000) < 12 * seconds(4_000) + 0.2
+
+
+def test_passages_take_any_column_names(spark):
+    rows = [(1, prose(2, 60), 5, 6, 7, 8), (2, prose(2, 60), 5, 6, 7, 8)]
+    names = ["_id", "_repeated", "_cut", "a.b"]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    got = passages.remove_repeats(docs)
+    assert got.columns == [*docs.columns, "n_words", "n_removed", "kept_text"]
+    assert sorted((r[0], *r[2:8]) for r in got.collect()) == [(1, 5, 6, 7, 8, 60, 0), (2, 5, 6, 7, 8, 60, 60)]
+
+
+def test_a_differing_text_has_the_ids_of_its_library(monkeypatch):
+    codec = sentencepiece_codec.Codec(packing.tokenizer_path("piece_bpe_32k.model"))
+    right = codec._by_word
+    monkeypatch.setattr(codec, "_by_word", lambda texts: [x[:-1] if i == 1 else x for i, x in enumerate(right(texts))])
+    texts = ["one text", "another text", "a third", "one text"]
+    ids, agreed = codec.checked(texts)
+    assert [x.tolist() for x in ids] == codec.own.encode(texts) and agreed == [True, False, True, True]

@@ -4,12 +4,14 @@ Markup is stripped so that each block element gives one line. Furniture that a p
 (menus, forms, scripts and the like) turns into empty lines, and so do the ends of
 containers. The lengths of a few neighbouring lines, links not counted, are summed in a
 sliding window: the sums surge where running text begins and dive where it ends, and the
-lines between are kept. So is every line that an article or main element holds."""
+lines between are kept. Inside an article or main element, they widen to all of it."""
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ SURGE, SHARE = 80, 0.25
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -50,13 +52,24 @@ WORD = (
     r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|menu|nav(?:bar|igation)?|breadcrumbs?|sidebar|side-bar"
     r"|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|respond|replies|disqus)"
 )
+ASIDE = frozenset("related recommended sidebar respond replies disqus sponsored promo".split())
 BESIDE = r"(?:bar|box|list|links|buttons?|posts|widget|site|top|bottom|main|left|right|[0-9]+)"
 #: A whole name made of such words: "share-bar" is furniture, "no-sidebar" and "has-comments" aren't.
 MARKED = re.compile(rf"(?:{BESIDE}[-_]+)*{WORD}(?:[-_]+(?:{WORD}|{BESIDE}))*", re.IGNORECASE)
 
 
-def marked(attributes: str) -> bool:
-    return any(MARKED.fullmatch(name) for found in NAMES.findall(attributes) for name in "".join(found).split())
+#: Words beside "comment" in the name of an element that isn't one.
+STATES = frozenset("has no with without open closed enabled disabled".split())
+
+
+def marked(attributes: str) -> tuple[bool, bool]:
+    """Whether a name among the attributes marks furniture, and whether it marks something
+    that has articles of its own, such as reader comments and related pages."""
+    names = [name for found in NAMES.findall(attributes) for name in "".join(found).split()]
+    parts = [set(re.split("[-_]", name.lower())) for name in names]
+    comments = any(p & {"comment", "comments"} and not p & STATES for p in parts)
+    beside = any(MARKED.fullmatch(name) and p & ASIDE for name, p in zip(names, parts, strict=True))
+    return comments or any(map(MARKED.fullmatch, names)), comments or beside
 
 
 def _open(stack: list[str], wanted: set[str], through: frozenset[str]) -> int | None:
@@ -69,11 +82,16 @@ def _open(stack: list[str], wanted: set[str], through: frozenset[str]) -> int |
     return None
 
 
-def lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text, length without links and whether an article or main element holds it, for each
-    block in page order. Empty ones stand for furniture and the ends of containers."""
+FORM_END = re.compile("</form", re.IGNORECASE)
+
+
+def lines(page: str) -> list[tuple[str, int, int]]:
+    """Text, length without links and the number of the article or main element around it (0:
+    none), for each block in page order. Empty ones stand for furniture and the ends of containers."""
     out, current, plain, at = [], [], [], 0
     stack, skipped, article, link = [], None, None, False
+    names, firm, articles = Counter(), False, 0
+    form_ends = [m.start() for m in FORM_END.finditer(page)]
     blocks, since = [], SURGE
 
     def add(text: str) -> None:
@@ -86,7 +104,7 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
         if text := " ".join(html.unescape("".join(current)).split()):
             heading = bool(stack) and stack[-1] in HEADINGS
             length = len(text) if heading or len(plain) == len(current) else len(" ".join(html.unescape("".join(plain)).split()))
-            out.append((text, length, article is not None))
+            out.append((text, length, articles if article is not None else 0))
             since = 0 if heading else since + length
             if blocks:
                 blocks[-1] += 1
@@ -101,8 +119,9 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
             link = False
         for name, held in zip(reversed(stack[place:]), reversed(blocks[place:]), strict=True):
             if skipped is None and held and name not in TEXT and since >= SURGE:
-                out.extend([("", 0, False)] * (WINDOW - 1))
+                out.extend([("", 0, 0)] * (WINDOW - 1))
         held = sum(blocks[place:])
+        names.subtract(stack[place:])
         del stack[place:], blocks[place:]
         if blocks:
             blocks[-1] += held
@@ -110,7 +129,7 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
             skipped = None
         if article is not None and place <= article:
             article = None
-            out.extend([("", 0, False)] * WINDOW)
+            out.extend([("", 0, 0)] * WINDOW)
 
     for tag in MARKUP.finditer(page):
         if skipped is None:
@@ -121,7 +140,9 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
             continue
         if tag[2]:
             place = len(stack) - 1
-            if not stack or stack[-1] != name:
+            if not names[name]:
+                place = None
+            elif stack[-1] != name:
                 place = _open(stack, {name}, INLINE if name in INLINE else frozenset(stack) - (frozenset() if name in TABLE else CELLS))
             if place is not None:
                 leave(place)
@@ -133,12 +154,13 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
             leave(place)
         if name in IMPLIED and (place := _open(stack, *IMPLIED[name])) is not None:
             leave(place)
-        if name in ("article", "main"):
+        furniture, aside = marked(tag[4]) if "=" in tag[4] else (False, False)
+        if name == "main" or (name == "article" and not aside and not (skipped is not None and firm)):
             if article is None:
                 if skipped is None:
                     close()
-                out.extend([("", 0, False)] * WINDOW)
-                article = len(stack)
+                out.extend([("", 0, 0)] * WINDOW)
+                article, articles = len(stack), articles + 1
             skipped = None
         empty = name in VOID or (tag[4].endswith("/") and tag[4][-2:-1] in "\"' \t\r\n")
         if skipped is None:
@@ -146,14 +168,19 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
                 add(" ")
             elif name not in INLINE:
                 close()
-            furniture = (name in FURNITURE and not (article is not None and name == "header")) or marked(tag[4])
-            if furniture and not empty and name not in ("html", "body", "article", "main"):
+            if name == "form":  # one that holds most of the page is no search box
+                end = bisect(form_ends, tag.end())
+                furniture |= 2 * ((form_ends[end] if end < len(form_ends) else len(page)) - tag.end()) < len(page)
+            elif name in FURNITURE:
+                furniture |= name != "header" or article is None
+            if furniture and not empty and name not in ("html", "body", "main") and (name != "article" or aside):
                 close()
-                out.append(("", 0, False))
-                skipped = len(stack)
+                out.append(("", 0, 0))
+                skipped, firm = len(stack), aside or name in ("aside", "nav", "footer")
             link = link or name == "a"
         if not empty and (name not in INLINE or skipped is not None):
             stack.append(name)
+            names[name] += 1
             blocks.append(0)
     if skipped is None:
         add(page[at:])
@@ -168,6 +195,8 @@ def extract(page: str) -> str:
         return ""
     sums = np.convolve([length for _, length, _ in rows], np.ones(WINDOW, int))
     bar = max(1, min(SURGE, SHARE * sums.max()))
+    # A surge inside an article or main element widens to all of it, so that its short blocks stay.
+    around = {rows[min(max(i + shift, 0), len(rows) - 1)][2] for i in np.flatnonzero(sums >= bar) for shift in range(1 - WINDOW, 1)} - {0}
     kept, start = [], 0
     for end in [*(i for i, (text, *_) in enumerate(rows) if not text), len(rows)]:
         own = rows[start:end]
@@ -175,7 +204,7 @@ def extract(page: str) -> str:
         # A window full of nothing but links is a dive inside the stretch.
         dives = [i for i in range(start, end - WINDOW + 1) if not sums[i + WINDOW - 1]]
         links = {i + j for i in dives for j in range(WINDOW)}
-        kept += [text for i, (text, _, held) in enumerate(own, start) if held or (surges and i not in links)]
+        kept += [text for i, (text, _, held) in enumerate(own, start) if held in around or (not held and surges and i not in links)]
         start = end + 1
     return "\n".join(kept)
 

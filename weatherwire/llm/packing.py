@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from weatherwire.llm.tokens import byte_bpe
 
-#: The id that ends a document, and the open sequences of a packer.
-END, OPEN = 2, 1024
+#: The id that ends a document, and the open sequences of a packer. The long pieces of a batch
+#: come first, so that many sequences have to stay open until the short ones come.
+END, OPEN = 2, 4096
 
 
 class BestFit:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherwire.llm.tables import materialize
+from weatherwire.llm.tables import free_name, materialize, quoted
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -126,8 +126,9 @@ def remove_repeats(documents: DataFrame, window: int = 50, doc_id: str = "doc_id
     suspects = gather(_shared(halves))
     texts = documents.select(key, content).join(suspects, "doc_id")
     windows = materialize(texts.select("doc_id", hashes("text", "hashes").alias("hashes")))
-    repeated = gather(_shared(windows).where("first < doc_id")).select(F.col("doc_id").alias("_id"), F.col("hashes").alias("_repeated"))
-    joined = documents.join(repeated, documents[doc_id].cast("long") == F.col("_id"), "left").drop("_id")
-    added = joined.withColumn("_cut", cut(F.col(text), F.col("_repeated")))
-    kept = [added[c] for c in documents.columns if c not in ("n_words", "n_removed", "kept_text")]
-    return added.select(*kept, "_cut.n_words", "_cut.n_removed", "_cut.kept_text")
+    own, found, result = (free_name(documents, name) for name in ("own_id", "repeated", "cut"))
+    repeated = gather(_shared(windows).where("first < doc_id")).select(F.col("doc_id").alias(own), F.col("hashes").alias(found))
+    joined = documents.join(repeated, documents[doc_id].cast("long") == F.col(own), "left")
+    added = joined.withColumn(result, cut(F.col(text), F.col(found)))
+    kept = [quoted(c) for c in documents.columns if c not in ("n_words", "n_removed", "kept_text")]
+    return added.select(*kept, f"{result}.n_words", f"{result}.n_removed", f"{result}.kept_text")

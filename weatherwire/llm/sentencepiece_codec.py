@@ -3,7 +3,7 @@
 The model file is a protobuf. Its normaliser, white-space marker, piece scores and byte
 fallback are rebuilt as a ``tokenizers`` pipeline that encodes many texts on all
 threads of a task (``spark.task.cpus``). The ``sentencepiece`` library encodes
-every text too, and the job stops if the ids differ."""
+every text too. Where it differs, its ids are taken and the text is marked."""
 
 from __future__ import annotations
 
@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-#: Characters that are encoded together, and different words that are joined.
-TOGETHER, JOINED = 4_000_000, 512
+#: Characters that are encoded together, different words that are joined, and texts that the
+#: model's own library encodes in one call.
+TOGETHER, JOINED, COMPARED = 4_000_000, 512, 64
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
@@ -88,21 +89,28 @@ class Codec:
         self.sizes = np.array([len(p) for p in self.pieces.to_pylist()])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        found, part, held = [], [], 0
-        for number, text in enumerate(texts, 1):
+        ids, agreed = self.checked(texts)
+        if not all(agreed):
+            raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on this model")
+        return ids
+
+    def checked(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """The ids of each text and whether both libraries give them. Where they differ, the
+        ids are those of the model's own library. Equal texts are encoded once."""
+        different, found, part, held = list(dict.fromkeys(texts)), {}, [], 0
+        for number, text in enumerate(different, 1):
             part.append(text)
             held += len(text)
-            if held > TOGETHER or number == len(texts):
-                found += self._encode(part)
+            if held > TOGETHER or number == len(different):
+                found.update(zip(part, self._encode(part), strict=True))
                 part, held = [], 0
-        return found
+        return [found[t][0] for t in texts], [found[t][1] for t in texts]
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
         spaced = [(self.prefix + text).replace(MARK, " ") if text else "" for text in texts]
         ids = self._by_word(spaced) if self.by_word else [np.array(x, np.int32) for x in self._ids(spaced)]
-        if any(x.tolist() != self.own.encode(text) for x, text in zip(ids, texts, strict=True)):
-            raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree on this model")
-        return ids
+        theirs = chain.from_iterable(self.own.encode(texts[i : i + COMPARED], num_threads=1) for i in range(0, len(texts), COMPARED))
+        return [(x, True) if x.tolist() == y else (np.array(y, np.int32), False) for x, y in zip(ids, theirs, strict=True)]
 
     def _ids(self, texts: list[str]) -> Iterator[list[int]]:
         marked = [text.replace(" ", MARK) for text in texts]
@@ -146,19 +154,25 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode(text: Column | str, model: str) -> Column:
-    """The ids of a text column; null texts have none. ``model`` is the path of a
-    ``.model`` file on every executor."""
+def _coded(text: Column | str, model: str) -> Column:
+    """A struct of the ``ids`` of a text and whether both libraries ``agreed`` on them."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, agreed: boolean>")
     def of(texts: pa.Array) -> pa.Array:
-        ids = codec(model).encode([t or "" for t in texts.to_pylist()])
+        ids, agreed = codec(model).checked([t or "" for t in texts.to_pylist()])
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        return pa.StructArray.from_arrays([listed, pa.array(agreed, pa.bool_())], names=["ids", "agreed"])
 
     return of(text)
 
 
+def encode(text: Column | str, model: str) -> Column:
+    """The ids of a text column; null texts have none. ``model`` is the path of a
+    ``.model`` file on every executor."""
+    return _coded(text, model)["ids"]
+
+
 def decode(ids: Column | str, model: str) -> Column:
     """The texts of an id column; null stays null, and bytes that are no UTF-8 become U+FFFD."""
 
@@ -171,7 +185,9 @@ def decode(ids: Column | str, model: str) -> Column:
 
 
 def round_trip(documents: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, n_tokens, ids, restored)`` for every row: the ids of its text and whether
-    they decode to the same text. A text that holds the marker U+2581 comes back with a space there."""
-    coded = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), encode(text, model).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (decode("ids", model) == F.col("text")).alias("restored"))
+    """``(doc_id, n_tokens, ids, restored, agreed)`` for every row: the ids of its text, whether
+    they decode to the same text, and whether both libraries give them. A text that
+    holds the marker U+2581 comes back with a space there."""
+    coded = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), _coded(text, model).alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), ids.alias("ids"), (decode(ids, model) == F.col("text")).alias("restored"), "coded.agreed")
