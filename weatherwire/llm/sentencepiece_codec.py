@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 #: Characters that are encoded together, different words that are joined, and texts that the
 #: model's own library encodes in one call.
-TOGETHER, JOINED, COMPARED = 4_000_000, 512, 64
+TOGETHER, JOINED, COMPARED = 1_000_000, 512, 64
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
