@@ -2,7 +2,10 @@
 
 Low-quality documents go, one document of each group of near copies stays, passages that
 an earlier document has are cut, personal data is hidden, and the rest is packed. Each
-stage takes ``(spark, documents, tables_dir)``; all but the last return documents."""
+stage takes ``(spark, documents, tables_dir)``; all but the last return documents.
+
+Null texts count as empty ones for scores, fingerprints and tokens, and stay null while they
+are kept. Rows that repeat a kept row stay as well. Empty tables stay empty."""
 
 from __future__ import annotations
 
