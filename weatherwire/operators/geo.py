@@ -31,6 +31,21 @@ def _cells(df: DataFrame, size: float, prefix: str) -> DataFrame:
     )
 
 
+#: Cubes aren't made smaller than a few metres.
+SMALLEST_CELL = 1e-6
+
+
+def _first_cell(points: DataFrame, size: float, most: int) -> float:
+    """A cube edge of at most ``size`` with which about ``most`` stations lie in the fullest cube,
+    so that a city full of stations isn't compared pairwise."""
+    while size > SMALLEST_CELL:
+        fullest = _cells(points, size, "").groupBy("cell").count().agg(F.max("count")).first()[0] or 0
+        if fullest <= 2 * most:
+            break
+        size *= max((most / fullest) ** 0.5, 1 / 64)
+    return size
+
+
 def nearest(stations: DataFrame, k: int = 3, first_cell: float = 0.01) -> DataFrame:
     """(channel_id, rank, neighbor_id, distance_km) for the ``k`` nearest other stations.
 
@@ -38,19 +53,20 @@ def nearest(stations: DataFrame, k: int = 3, first_cell: float = 0.01) -> DataFr
     station is joined only with stations in its own and the 26 adjacent cubes; every
     station within chord distance ``h`` is among them, so once a station has at
     least ``k`` such candidates its top ``k`` is exact. Unresolved stations retry
-    with a doubled ``h``; once ``h`` spans the sphere every station is resolved.
+    with a doubled ``h``; once ``h`` spans the sphere every station is resolved. The first
+    ``h`` is ``first_cell`` or less, by the density of the stations.
     Each level is checkpointed so the plan does not grow with the levels."""
     pts = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "channel_id", "latitude", "longitude"
     )
     pts = _unit_vector(pts, "latitude", "longitude", "")
+    h = _first_cell(pts, first_cell, 10 * k)
     total = Window.partitionBy()
     pts = pts.withColumn("_n", F.count(F.lit(1)).over(total))
     offsets = F.array(*[
         F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.lit(c).alias("z"))
         for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)
     ])
-    h = first_cell
     pending = pts
     found = None
     while True:
