@@ -10,6 +10,7 @@ from weatherwire.operators import geo as G
 from weatherwire.operators import messages as M
 from weatherwire.operators import models as MD
 from weatherwire.operators import readings as R
+from weatherwire.operators import segments as SG
 from weatherwire.operators import series as SE
 from weatherwire.operators import stations as S
 from weatherwire.operators import stats as ST
@@ -78,6 +79,12 @@ def sensor_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.sensor_deltas(_elements(spark, tables_dir))
 
 
+def series_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor series as straight lines within a fixed error of every reading, for
+    charts and archives of long histories."""
+    return SG.segments(_elements(spark, tables_dir))
+
+
 def rolling_mean_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moving average of each reading and its five predecessors."""
     return SE.rolling_mean(_elements(spark, tables_dir), 5)
