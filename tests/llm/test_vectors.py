@@ -31,9 +31,9 @@ def links(rows, threshold):
     return {i: (len(near.get(i, [])), c, c == i) for i, c in component.items()}
 
 
-@pytest.mark.parametrize(("cell", "block"), [(16_384, 8_192), (10, 8)])
-def test_near_vectors_equal_brute_force(spark, odd, monkeypatch, cell, block):
-    monkeypatch.setattr(vectors, "CELL", cell)
+@pytest.mark.parametrize(("cells", "block"), [(4, 4_096), (12, 8), (1, 8)])
+def test_near_vectors_equal_brute_force(spark, odd, monkeypatch, cells, block):
+    monkeypatch.setattr(vectors, "LEAST_CELLS", cells)
     monkeypatch.setattr(vectors, "BLOCK", block)
     frame = spark.createDataFrame(odd, "vec_id long, embedding array<float>, node int")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_duplicates(frame).collect()}
@@ -72,13 +72,15 @@ def best(rows, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("block", "batch"), [(16_384, 4_096), (30, 2)])
-def test_top_k_equals_brute_force(spark, odd, data_root, monkeypatch, block, batch):
+@pytest.mark.parametrize(("block", "held"), [(4_096, 1 << 21), (30, 1 << 11), (5, 40)])
+def test_top_k_equals_brute_force(spark, odd, data_root, monkeypatch, block, held):
     monkeypatch.setattr(search, "BLOCK", block)
-    monkeypatch.setattr(search, "BATCH", batch)
+    monkeypatch.setattr(search, "HELD", held)
     frame = spark.createDataFrame(odd, "vec_id long, embedding array<float>, id int")
     asks = F.col("vec_id") % 20 == 0
     assert sorted(map(tuple, search.top_k(frame, asks, 20).collect())) == best(odd, 20)
+    if held < 1 << 11:  # a block for nearly every vector of the table
+        return
     frame = read(spark, f"{data_root}/sf0.01", "embeddings")
     rows = [(r.vec_id, r.embedding, 0) for r in frame.collect()]
     assert sorted(map(tuple, search.top_k(frame, asks, 20).collect())) == best(rows, 20)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from weatherwire.llm.tables import materialize
 
-#: Vectors in an indexed block, queries sent to a block together, and queries scored at once.
-BLOCK, BATCH, STRIP = 16_384, 4_096, 256
+#: The fewest vectors in an indexed block, the most components of a block or of the queries
+#: sent to it together, and the queries scored at once.
+BLOCK, HELD, STRIP = 4_096, 1 << 21, 256
 #: Share of rows that may stay possible members when the scan of segments ends, and the
 #: share of the squared impacts left from which on that is looked at.
 MEMBERS, CHECK = 1 / 32, 1 / 8
@@ -101,8 +102,15 @@ def top_k(
         .withColumn("length", F.size("v"))
     )
     impacts = materialize(impacts)
-    sizes = impacts.groupBy("length").agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.greatest(F.lit(1), F.ceil(F.count_if("asks") / BATCH)).cast("int").alias("batches")
+    # Each vector is sent once for every batch of queries, and each query once for every block:
+    # that is least, for blocks that fit in memory, if both are as large as can be.
+    most = F.greatest(F.lit(1), F.floor(HELD / F.greatest("length", F.lit(1))))
+    asking = F.greatest(F.lit(1), F.col("asking"))
+    sizes = (
+        impacts.groupBy("length").agg(F.count("*").alias("rows"), F.count_if("asks").alias("asking"))
+        .withColumn("batches", F.ceil(asking / most).cast("int"))
+        .withColumn("blocks", F.ceil(F.col("rows") / F.least(most, F.greatest(F.lit(BLOCK), asking / F.col("batches")))).cast("int"))
+        .select("length", "blocks", "batches")
     )
     sized = impacts.join(sizes, "length")
     split = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")

@@ -1,11 +1,14 @@
 """Near-duplicate vectors: spherical k-means cells with exact borders, compared in
 blocks of cosine products.
 
+Cells grow in number with the square root of the table, as does the sample they come from.
 If two unit vectors are at most a chord ``c`` apart and lie in different cells, the one
 in the later cell is at most ``c`` beyond the plane halfway between the two centres. It
 visits every earlier cell for which that holds, so each near pair meets in exactly one
-cell, wherever the borders run. Vectors without any structure visit many cells and the
-work tends to that of comparing all blocks; clustered ones stay at home."""
+cell, wherever the borders run. A cell's own vectors are compared with one another and
+with its visitors, and visitors not among themselves. So vectors without any structure,
+which visit many cells, cost what comparing all pairs of blocks would; clustered ones
+stay at home."""
 
 from __future__ import annotations
 
@@ -17,12 +20,10 @@ from pyspark.sql import functions as F
 from weatherwire.llm.components import connected_components
 from weatherwire.llm.tables import materialize
 
-#: Vectors that the centres are fitted on, and the most centres.
-SAMPLE, MOST_CELLS = 20_000, 256
-#: Vectors wanted in a cell, and those compared with one another at once.
-CELL, BLOCK = 16_384, 8_192
-#: Rows of a product held at once, and twice the rounding error of one in single precision.
-STRIP, DOUBT = 256, 2e-5
+#: The fewest cells, and the vectors for each that the centres are fitted on.
+LEAST_CELLS, SAMPLE = 4, 64
+#: Vectors of a block; two blocks are compared at once, and so many rows of their product held.
+BLOCK, STRIP = 4_096, 256
 
 
 def usable(vector: Column) -> Column:
@@ -49,9 +50,9 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 8) -> np.ndarra
 
 
 def fit_cells(distinct: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """Centres for each vector length, from a sample of at most ``SAMPLE`` vectors drawn by hash."""
-    drawn = distinct.orderBy(F.xxhash64("vector"), "node").limit(SAMPLE).select("vector").toArrow().column(0).to_pylist()
-    cells = min(MOST_CELLS, max(1, round(count / CELL)))
+    """Centres for each vector length, from ``SAMPLE`` vectors a cell, drawn by hash."""
+    cells = max(LEAST_CELLS, round(count**0.5 / 16))
+    drawn = distinct.orderBy(F.xxhash64("vector"), "node").limit(SAMPLE * cells).select("vector").toArrow().column(0).to_pylist()
     by_length: dict[int, list] = {}
     for v in drawn:
         by_length.setdefault(len(v), []).append(v)
@@ -74,13 +75,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def near_pairs(x: np.ndarray, y: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``x`` and ``y`` whose product reaches the threshold in double precision; of one
-    block with itself, each pair once. Single precision settles all but the closest calls."""
+    block with itself, each pair once. Single precision settles all but the closest calls: its
+    error in a product of unit vectors is below 2**-24 for each dimension and rounded input."""
+    doubt = (x.shape[1] + 8) * 2.0**-23
     rows, columns, short = [], [], (x.astype(np.float32), y.astype(np.float32))
     for s in range(0, len(x), STRIP):
         first = s if same else 0
         product = short[0][s : s + STRIP] @ short[1][first:].T
-        r, c = np.nonzero(product >= threshold - DOUBT)
-        close = np.flatnonzero(product[r, c] < threshold + DOUBT)
+        r, c = np.nonzero(product >= threshold - doubt)
+        close = np.flatnonzero(product[r, c] < threshold + doubt)
         sure = np.ones(len(r), bool)
         sure[close] = np.einsum("ij,ij->i", x[s + r[close]], y[first + c[close]]) >= threshold
         if same:
@@ -129,22 +132,24 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, vec_id: str = "
                 )
 
     placed = materialize(distinct.select("node", "copies", "vector").mapInArrow(place, f"node long, copies long, vector {item}, length int, cell int, home boolean"))
-    sizes = placed.groupBy("length", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    # Blocks of a cell's own vectors are numbered first, then those of its visitors.
+    blocks = lambda which: F.ceil(F.count_if(which) / BLOCK).cast("int")
+    sizes = placed.groupBy("length", "cell").agg(blocks(F.col("home")).alias("own"), blocks(~F.col("home")).alias("guests")).where("own > 0")
+    drawn = lambda n: F.pmod(F.xxhash64("node"), F.greatest(n, F.lit(1))).cast("int")
+    mine = F.when(F.col("home"), drawn(F.col("own"))).otherwise(F.col("own") + drawn(F.col("guests")))
+    others = F.when(F.col("home"), F.col("own") + F.col("guests")).otherwise(F.col("own"))
     pairs = placed.join(sizes, ["length", "cell"]).select(
-        "node", "copies", "vector", "length", "cell", "home", mine.alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j")
+        "node", "copies", "vector", "length", "cell", mine.alias("i"), F.explode(F.sequence(F.lit(0), others - 1)).alias("j")
     )
 
-    tasks = sizes.agg(F.sum(F.col("blocks") * (F.col("blocks") + 1) / 2)).first()[0]
+    tasks = sizes.agg(F.sum(F.col("own") * (F.col("own") + 1) / 2 + F.col("own") * F.col("guests"))).first()[0]
 
     def compare(group: pa.Table) -> pa.Table:
-        i, j, ids, copies, home = (group.column(c).to_numpy() for c in ("i", "j", "node", "copies", "home"))
+        i, j, ids, copies = (group.column(c).to_numpy() for c in ("i", "j", "node", "copies"))
         x = unit(_matrix(group.column("vector").combine_chunks()))
         left, right = np.flatnonzero(i <= j), np.flatnonzero(i >= j)
         a, b = near_pairs(x[left], x[right], threshold, same=len(left) == len(right) == len(i))
         a, b = left[a], right[b]
-        met = home[a] | home[b]
-        a, b = a[met], b[met]
         links = sum(np.bincount(at, copies[other], len(ids)) for at, other in ((a, b), (b, a))).astype(np.int64)
         hit = np.flatnonzero(links)
         return pa.table({"node": ids[hit], "links": links[hit], "other": ids[roots(a, b, len(ids))[hit]]})
