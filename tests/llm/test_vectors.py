@@ -31,7 +31,7 @@ def links(rows, threshold):
     return {i: (len(near.get(i, [])), c, c == i) for i, c in component.items()}
 
 
-@pytest.mark.parametrize(("cells", "block"), [(4, 4_096), (12, 8), (1, 8)])
+@pytest.mark.parametrize(("cells", "block"), [(4, 8_192), (12, 8), (1, 8)])
 def test_near_vectors_equal_brute_force(spark, odd, monkeypatch, cells, block):
     monkeypatch.setattr(vectors, "LEAST_CELLS", cells)
     monkeypatch.setattr(vectors, "BLOCK", block)

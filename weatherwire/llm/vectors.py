@@ -23,7 +23,7 @@ from weatherwire.llm.tables import materialize
 #: The fewest cells, and the vectors for each that the centres are fitted on.
 LEAST_CELLS, SAMPLE = 4, 64
 #: Vectors of a block; two blocks are compared at once, and so many rows of their product held.
-BLOCK, STRIP = 4_096, 256
+BLOCK, STRIP = 8_192, 256
 
 
 def usable(vector: Column) -> Column:
@@ -50,8 +50,9 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 8) -> np.ndarra
 
 
 def fit_cells(distinct: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """Centres for each vector length, from ``SAMPLE`` vectors a cell, drawn by hash."""
-    cells = max(LEAST_CELLS, round(count**0.5 / 16))
+    """Centres for each vector length, from ``SAMPLE`` vectors a cell, drawn by hash. Cells
+    that don't fill a block would only send their visitors about more often."""
+    cells = max(LEAST_CELLS, round(min(count**0.5 / 16, count / BLOCK)))
     drawn = distinct.orderBy(F.xxhash64("vector"), "node").limit(SAMPLE * cells).select("vector").toArrow().column(0).to_pylist()
     by_length: dict[int, list] = {}
     for v in drawn:
