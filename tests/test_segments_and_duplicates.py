@@ -83,7 +83,7 @@ def test_segments_are_the_fewest(spark, monkeypatch, parts):
     series = {seed: made_up_series(seed, 60) for seed in range(12)} | {99: [(i, 5.0) for i in range(300)], 100: [(0, 1.0)]}
     got = segments.segments(elements_of(spark, series)).collect()
     for channel, own in series.items():
-        assert check_lines([r for r in got if r.channel_id == channel], own, 1.0) == fewest(own, 1.0) if len(own) < 100 else 1
+        assert check_lines([r for r in got if r.channel_id == channel], own, 1.0) == (fewest(own, 1.0) if len(own) < 100 else 1)
 
 
 def test_borders_cost_few_segments(spark, monkeypatch):
@@ -96,6 +96,12 @@ def test_borders_cost_few_segments(spark, monkeypatch):
     assert count[0] <= count[1] <= 1.02 * count[0] + 1
 
 
+def test_sensors_without_an_allowed_error_are_met_exactly(spark):
+    elements = elements_of(spark, {1: [(0, 1.0), (60, 1.5), (120, 2.0), (180, 2.25)]}).withColumn("Sensor", F.lit("Wind"))
+    got = segments.segments(elements).orderBy("start_time").collect()
+    assert [(r.readings, round(r.start_value, 5), round(r.end_value, 5)) for r in got] == [(3, 1.0, 2.0), (1, 2.25, 2.25)]
+
+
 def test_segments_of_a_topic_hold_every_reading(spark, data_root):
     elements = SE.series_elements(M.decode_messages(tables.sensor_topic(spark, f"{data_root}/sf0.001"))).checkpoint()
     runs = segments.segments(elements).checkpoint()

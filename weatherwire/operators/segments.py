@@ -133,7 +133,8 @@ def _fit(elements: DataFrame, by: str, allowed: dict[str, float]) -> DataFrame:
         yield table()
 
     value = F.col("Value").cast("double")
-    error = F.create_map(*[F.lit(x) for pair in allowed.items() for x in pair])[F.col("Sensor")] + F.abs(value) * ROUNDING
+    own_error = F.create_map(*[F.lit(x) for pair in allowed.items() for x in pair])[F.col("Sensor")]
+    error = F.coalesce(own_error, F.lit(0.0)) + F.abs(value) * ROUNDING
     placed = elements.repartition(*SERIES, by).sortWithinPartitions(*SERIES, by, *ORDER)
     columns = [*SERIES, F.col(by).cast("int"), "entry_id", F.unix_micros("event_time").alias("at"), value.alias("value"), error.alias("error")]
     return placed.select(*columns).mapInArrow(runs, RUN.format(by=by))
@@ -141,7 +142,8 @@ def _fit(elements: DataFrame, by: str, allowed: dict[str, float]) -> DataFrame:
 
 def segments(elements: DataFrame, allowed: dict[str, float] | None = None) -> DataFrame:
     """Runs of consecutive elements of each series, each with the line that replaces it.
-    Every element is within its sensor's ``allowed`` error of its run's line.
+    Every element is within its sensor's ``allowed`` error of its run's line; sensors that
+    ``allowed`` doesn't name are met exactly, but for rounding.
 
     A long series is cut into parts that are fitted on their own. Each border may cost a
     run, which doesn't matter where a part has many. Parts with few runs are joined
