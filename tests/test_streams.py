@@ -288,3 +288,19 @@ def test_alerts_follow_the_earliest_copy(spark):
             topic.where(F.col("offset") % parts == part).coalesce(1).write.parquet(f"{job_dir}/raw/part={part}")
         ST.start_entry_alerts(_stream(spark, job_dir), f"{job_dir}/alerts", f"{job_dir}/checkpoint", bounded=True)
         assert_same_rows(_rows(ST.read_entry_alerts(spark, f"{job_dir}/alerts")), want)
+
+
+def test_folder_archive_takes_new_files_only(spark, tmp_path):
+    """Files of a tree, made up for the test, archived in two runs with new ones in between."""
+    texts = {"a/12/at 10:00:00Z.json": '{"created_at": "2024-01-01T10:00:00Z"}', "a/12/None.json": '{"created_at": null}', "b/c/7/x.json": "-1", "top.txt": "{}"}
+    later = {"b/c/7/50%20.json": '{"created_at": "2024-01-02", "note": "é"}', "new/8/y.json": "{}"}
+    folder, job_dir, want = tmp_path / "landing", new_job_dir(spark, "folder-archive"), set()
+    for files in (texts, later, {}):
+        for name, text in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text(text, encoding="utf-8")
+            if name.endswith(".json") and text.startswith("{"):
+                want.add((name, int(name.split("/")[-2]), len(text.encode()), text))
+        I.start_folder_archive(spark, folder.as_uri(), job_dir, bounded=True)
+        got = I.read_folder_archive(spark, f"{job_dir}/archive", folder.as_uri()).collect()
+        assert sorted((r.relative_path, r.channel_id, r.length, r.value) for r in got) == sorted(want)

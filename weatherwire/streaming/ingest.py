@@ -6,7 +6,8 @@
   event date), to the raw topic, and to the bronze table (last write wins per
   channel and object key); failed polls go to an error table with a reason.
 * ``start_archive``: landed files are discovered incrementally and copied, content
-  unchanged, into a bronze archive partitioned by event date.
+  unchanged, into a bronze archive partitioned by event date; ``start_folder_archive``
+  finds them in a folder tree.
 * ``start_replay``: landed files are turned into readings, for backfills.
 """
 
@@ -22,11 +23,12 @@ from weatherwire.functions import member, parse_object
 from weatherwire.operators import landing as L
 from weatherwire.operators import polls as P
 from weatherwire.sources.feeds import fetch
+from weatherwire.sources.folders import list_tree, read_files
 from weatherwire.sources.topic import KafkaTopic
 from weatherwire.streaming.runs import adaptive, greatest_version, run_bounded, write_batch_version
 
 POLL_COLUMNS = ["poll_id", "channel_id", "poll_seq", "polled_at", "url", "http_status", "body", "error", "elapsed_ms"]
-LISTING_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+FOUND_DDL = "path string, modificationTime timestamp, length bigint"
 ARCHIVE_DDL = "path string, channel_id bigint, object_key string, length bigint, value string, event_date date, _batch bigint"
 LANDED_DDL = "poll_id bigint, channel_id bigint, poll_seq bigint, object_key string, value string"
 
@@ -202,31 +204,47 @@ def publish_records(records: DataFrame, topic: KafkaTopic | str, log: str) -> No
 
 # ------------------------------------------------------------ archive and replay
 
-def landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the files of a folder tree, new ones as they appear, as a listing with
-    contents. On a local disk, names may hold colons, which only the raw file system reads."""
-    local = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-    reader = spark.readStream.format("binaryFile").options(**local).option("recursiveFileLookup", "true")
-    return reader.schema(LISTING_DDL).load(folder)
+def _store_archive(rows: DataFrame, archive: str, batch_id: int) -> None:
+    """Write one batch of the archive. Rows are grouped by date, with as many tasks for a
+    date as its volume needs."""
+    with adaptive(rows):
+        grouped = rows.hint("rebalance", "event_date")
+        grouped.write.mode("overwrite").partitionBy("event_date").parquet(f"{archive}/_batch={batch_id}")
+
+
+def start_folder_archive(spark: SparkSession, folder: str, job: str, period_s: int = 120, bounded: bool = False) -> StreamingQuery:
+    """Archive the JSON files of a folder tree as ``start_archive`` does, every period those
+    that have appeared. Each batch logs the paths that it found under ``job``, beside
+    the archive and the checkpoint, and later batches leave them out. The names stay in tables, so
+    the tree may hold any number of files. A batch cut short by a stop rewrites what it wrote."""
+    def archive_new(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        with adaptive(batch):
+            session = batch.sparkSession
+            new = list_tree(session, folder, f"{job}/listed/{batch_id}")
+            if batch_id:
+                seen = session.read.parquet(f"{job}/found").where(F.col("batch_id") < batch_id)
+                new = new.join(seen, "path", "left_anti")
+            write_batch_version(new, f"{job}/found", batch_id)
+            files = read_files(session.read.schema(FOUND_DDL).parquet(f"{job}/found/batch_id={batch_id}"), folder)
+            _store_archive(L.archive_rows(L.scan(files)), f"{job}/archive", batch_id)
+
+    return _on_ticks(spark, archive_new, f"{job}/checkpoint", period_s, 1, bounded)
 
 
 def start_archive(listing_stream: DataFrame, archive: str, checkpoint: str, bounded: bool = False) -> StreamingQuery:
     """Archive each landed JSON file once, content unchanged, partitioned by
-    event_date (NULL dates in their own partition). Rows are grouped by date before the
-    write, with as many tasks for a date as its volume needs. A batch that is run again
+    event_date (NULL dates in their own partition). A batch that is run again
     after a stop rewrites its own folder, so restarts neither skip nor repeat a file."""
-    def store(rows: DataFrame, batch_id: int) -> None:
-        with adaptive(rows):
-            grouped = rows.hint("rebalance", "event_date")
-            grouped.write.mode("overwrite").partitionBy("event_date").parquet(f"{archive}/_batch={batch_id}")
-
     rows = L.archive_rows(L.scan(listing_stream))
-    return _go(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), bounded)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    return _go(writer.foreachBatch(lambda batch, batch_id: _store_archive(batch, archive, batch_id)), bounded)
 
 
 def read_folder_archive(spark: SparkSession, archive: str, folder: str) -> DataFrame:
     """The archive of a landing folder, with paths relative to it and sizes in bytes."""
-    relative = F.substr("path", F.instr("path", folder) + len(folder) + 1)
+    relative = F.substr("path", F.lit(len(folder.rstrip("/")) + 2))
     return spark.read.schema(ARCHIVE_DDL).parquet(archive).select(
         relative.alias("relative_path"), "channel_id", "object_key", "event_date", "length", "value"
     )
