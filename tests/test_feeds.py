@@ -30,6 +30,13 @@ def test_requests_of_a_task_overlap(spark):
         assert 400 < row["elapsed_ms"] < 5_000
 
 
+def test_tasks_do_not_grow_with_the_urls(spark):
+    urls = spark.range(5000).selectExpr("id", "concat('feed:', id) url")
+    got = fetch(urls, per_task=10, request=lambda url, timeout_s: (200, url.encode()))
+    assert got.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted((r["id"], r["value"]) for r in got.collect()) == [(i, f"feed:{i}") for i in range(5000)]
+
+
 def test_no_urls(spark):
     assert fetch(spark.createDataFrame([], "url string")).collect() == []
 

@@ -1,7 +1,7 @@
 """HTTP feeds: fetch many latest-entry URLs in parallel on the executors.
 
-Each executor task requests the URLs of its partition all at once and turns every failure
-into an ``error`` value for that row only. Any scheme ``urllib`` handles works (``https:``,
+Each executor task keeps many requests going at once and turns every failure into an
+``error`` value for that row only. Any scheme ``urllib`` handles works (``https:``,
 ``http:``, ``file:``, ``data:``).
 """
 
@@ -47,20 +47,29 @@ def fetch(
     urls: DataFrame, url_col: str = "url", timeout_s: float = 10.0, per_task: int = 100, request: Callable[[str, float], tuple[int, bytes]] = get
 ) -> DataFrame:
     """Add ``value`` (response text), ``error``, ``http_status`` and ``elapsed_ms`` to every
-    row. Requests are spread over tasks of about ``per_task`` URLs, which a task makes at the
-    same time. So a task takes about one timeout at most, however many feeds are down.
+    row. A task makes ``per_task`` requests at the same time. There is a task for every
+    ``per_task`` URLs, so that it takes about one timeout at most, however many feeds are
+    down, but no more tasks than a shuffle has partitions: with more URLs, each task takes more of them.
     ``request`` makes one request, for feeds that need headers or another client."""
 
     def requests(batches):
         import pandas as pd
 
+        def take_turns(waiting, found):
+            for i, url in waiting:
+                found[i] = _timed(request, url, timeout_s)
+
         with ThreadPoolExecutor(per_task) as pool:
             for rows in batches:
-                found = pool.map(lambda url: _timed(request, url, timeout_s), rows[url_col])
+                # All threads draw from one iterator: a future for each URL takes longer than a quick answer.
+                waiting, found = enumerate(rows[url_col].tolist()), [None] * len(rows)
+                for thread in [pool.submit(take_turns, waiting, found) for _ in range(min(per_task, len(rows)))]:
+                    thread.result()
                 columns = pd.DataFrame(found, columns=[f.name for f in RESULT], index=rows.index).astype({"http_status": "Int32"})
                 yield rows.assign(**columns)
 
-    spread = urls.repartition(-(-urls.count() // per_task) or 1)
+    most = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = urls.repartition(min(-(-urls.count() // per_task) or 1, most))
     return spread.mapInPandas(requests, T.StructType([*urls.schema.fields, *RESULT]))
 
 
