@@ -15,6 +15,7 @@ from weatherwire.operators import messages as M
 from weatherwire.operators import readings as R
 from weatherwire.sources import tables
 from weatherwire.sources.feeds import fetch
+from weatherwire.sources.topic import stream_topic
 from weatherwire.spec import TOPIC_SCHEMA
 from weatherwire.streaming import ingest as I
 from weatherwire.streaming import state as ST
@@ -304,3 +305,13 @@ def test_folder_archive_takes_new_files_only(spark, tmp_path):
         I.start_folder_archive(spark, folder.as_uri(), job_dir, bounded=True)
         got = I.read_folder_archive(spark, f"{job_dir}/archive", folder.as_uri()).collect()
         assert sorted((r.relative_path, r.channel_id, r.length, r.value) for r in got) == sorted(want)
+
+
+def test_small_topic_files_share_a_micro_batch(spark, data_root):
+    topic, j = tables.sensor_topic(spark, f"{data_root}/sf0.001"), new_job_dir(spark, "topic-bytes")
+    topic.repartition(5).write.parquet(f"{j}/topic")
+    for most, batches in ((1 << 30, 1), (1, 5)):
+        writer = stream_topic(spark, f"{j}/topic", max_bytes=most).writeStream.format("parquet")
+        query = run_bounded(writer.option("checkpointLocation", f"{j}/ck{most}"), path=f"{j}/copy{most}")
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == batches
+        assert spark.read.parquet(f"{j}/copy{most}").count() == topic.count()

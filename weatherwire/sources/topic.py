@@ -58,9 +58,12 @@ def stream_topic(
     spark: SparkSession,
     source: KafkaTopic | str,
     max_per_trigger: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Streaming read of a topic from its earliest offset. A file topic discovers new
-    files incrementally; the checkpoint of the writer remembers what was read."""
+    files incrementally; the checkpoint of the writer remembers what was read. Its
+    micro-batches are bounded by ``max_bytes``, so that each has work for all cores
+    however small the files are, or by ``max_per_trigger`` files."""
     if isinstance(source, KafkaTopic):
         return (
             spark.readStream.format("kafka")
@@ -70,6 +73,8 @@ def stream_topic(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     return reader.parquet(source)
 
 
