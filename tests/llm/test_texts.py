@@ -232,6 +232,11 @@ def test_sentencepiece_parity_and_round_trip(spark, odd):
     assert sorted(r.n_tokens for r in rows) == sorted(len(own.encode(t or "")) for _, t in odd)
 
 
+def test_round_trip_takes_one_worker_a_task(spark, odd, capsys):
+    sentencepiece_codec.round_trip(table(spark, odd), packing.tokenizer_path("piece_bpe_32k.model")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 # ------------------------------------------------------------- sharding, quality
 
 

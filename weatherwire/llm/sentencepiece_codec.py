@@ -154,15 +154,21 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def _coded(text: Column | str, model: str) -> Column:
-    """A struct of the ``ids`` of a text and whether both libraries ``agreed`` on them."""
+def _coded(text: Column | str, model: str, restore: bool = False) -> Column:
+    """A struct of the ``ids`` of a text and whether both libraries ``agreed`` on them. With
+    ``restore``, also whether the ids decode to the text (``restored``); the same worker finds out,
+    so that a task holds one codec and the ids aren't sent back to Python."""
 
-    @F.arrow_udf("struct<ids: array<int>, agreed: boolean>")
+    @F.arrow_udf("struct<ids: array<int>, agreed: boolean" + (", restored: boolean>" if restore else ">"))
     def of(texts: pa.Array) -> pa.Array:
-        ids, agreed = codec(model).checked([t or "" for t in texts.to_pylist()])
+        known, given = codec(model), [t or "" for t in texts.to_pylist()]
+        ids, agreed = known.checked(given)
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
-        return pa.StructArray.from_arrays([listed, pa.array(agreed, pa.bool_())], names=["ids", "agreed"])
+        found = {"ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))), "agreed": pa.array(agreed, pa.bool_())}
+        if restore:
+            decoded = chain.from_iterable(known.decode(ids[i : i + COMPARED]) for i in range(0, len(ids), COMPARED))
+            found["restored"] = pa.array([a == b for a, b in zip(decoded, given, strict=True)], pa.bool_())
+        return pa.StructArray.from_arrays([*found.values()], names=[*found])
 
     return of(text)
 
@@ -188,6 +194,6 @@ def round_trip(documents: DataFrame, model: str, doc_id: str = "doc_id", text: s
     """``(doc_id, n_tokens, ids, restored, agreed)`` for every row: the ids of its text, whether
     they decode to the same text, and whether both libraries give them. A text that
     holds the marker U+2581 comes back with a space there."""
-    coded = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), _coded(text, model).alias("coded"))
+    coded = documents.select(F.col(doc_id).alias("doc_id"), _coded(text, model, restore=True).alias("coded"))
     ids = F.col("coded.ids")
-    return coded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), ids.alias("ids"), (decode(ids, model) == F.col("text")).alias("restored"), "coded.agreed")
+    return coded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), ids.alias("ids"), "coded.restored", "coded.agreed")
