@@ -8,8 +8,10 @@ Each executor task keeps many requests going at once and turns every failure int
 from __future__ import annotations
 
 import time
+from base64 import b64decode
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,10 @@ RESULT = [T.StructField("value", T.StringType()), T.StructField("error", T.Strin
 
 def get(url: str, timeout_s: float) -> tuple[int, bytes]:
     """Status and body of one URL. The whole answer has to arrive within the timeout, so a
-    server that sends a byte now and then can't hold up the others."""
+    server that sends a byte now and then can't hold up the others. A ``data:`` URL holds its
+    answer, so it is decoded without the headers and streams of a response."""
+    if url.startswith("data:"):
+        return 200, _data_in(url)
     import urllib.request
 
     end, parts = time.monotonic() + timeout_s, []
@@ -32,6 +37,13 @@ def get(url: str, timeout_s: float) -> tuple[int, bytes]:
         return response.status or 200, b"".join(parts)  # schemes without a status have answered
 
 
+def _data_in(url: str) -> bytes:
+    """What a ``data:`` URL holds."""
+    media_type, data = url.strip().removeprefix("data:").split(",", 1)
+    content = unquote_to_bytes(data)
+    return b64decode(content) if media_type.endswith(";base64") else content
+
+
 def _timed(request: Callable[[str, float], tuple[int, bytes]], url: str, timeout_s: float) -> tuple[str | None, str | None, int | None, int]:
     """The columns of ``RESULT`` for one URL."""
     start = time.monotonic()
@@ -53,7 +65,7 @@ def fetch(
     ``request`` makes one request, for feeds that need headers or another client."""
 
     def requests(batches):
-        import pandas as pd
+        import pyarrow as pa
 
         def take_turns(waiting, found):
             for i, url in waiting:
@@ -62,15 +74,16 @@ def fetch(
         with ThreadPoolExecutor(per_task) as pool:
             for rows in batches:
                 # All threads draw from one iterator: a future for each URL takes longer than a quick answer.
-                waiting, found = enumerate(rows[url_col].tolist()), [None] * len(rows)
-                for thread in [pool.submit(take_turns, waiting, found) for _ in range(min(per_task, len(rows)))]:
+                waiting, found = enumerate(rows.column(url_col).to_pylist()), [None] * rows.num_rows
+                for thread in [pool.submit(take_turns, waiting, found) for _ in range(min(per_task, rows.num_rows))]:
                     thread.result()
-                columns = pd.DataFrame(found, columns=[f.name for f in RESULT], index=rows.index).astype({"http_status": "Int32"})
-                yield rows.assign(**columns)
+                kinds = (pa.string(), pa.string(), pa.int32(), pa.int32())
+                columns = [pa.array([answer[i] for answer in found], kind) for i, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *columns], names=[*rows.schema.names, *[f.name for f in RESULT]])
 
     most = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = urls.repartition(min(-(-urls.count() // per_task) or 1, most))
-    return spread.mapInPandas(requests, T.StructType([*urls.schema.fields, *RESULT]))
+    return spread.mapInArrow(requests, T.StructType([*urls.schema.fields, *RESULT]))
 
 
 def data_url(body) -> F.Column:

@@ -134,7 +134,7 @@ def fanout_batch(
     """One micro-batch of polls, each poll_id once, to the landing table, the raw topic, the bronze table
     and the error table. Every write is keyed by the batch id, so a replayed batch
     rewrites its own output instead of adding to it (Kafka: at-least-once)."""
-    judged = P.judged(batch).persist()
+    judged = P.judged(batch.select("poll_id", "channel_id", "poll_seq", "polled_at", "http_status", "body", "error")).persist()
     kept = P.kept(judged)
     landed = kept.select("poll_id", "channel_id", "poll_seq", "object_key", F.col("body").alias("value"), "event_date")
     # rows are grouped by date, with as many tasks for a date as its volume needs
