Make the points of a regular grid after the last shuffle

Symptom: regular_grid_resample shuffled 276 MB for 0.01 GB of input, and on 0.04 GB it was stopped for taking more than 2.3 GB of disk.
Evidence: every grid point was created first, then shuffled and sorted together with the readings; there are about 300 points for each message read, and the readings themselves were shuffled twice.
Fix: one reading a step is kept, a window finds the next one in its series, and each reading is spread over the grid points up to there as the last step.
Effect: at 1 GB of input CPU 1799 -> 980 s, shuffle 5.99 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 82 -> 35 s, peak JVM execution memory of a task 881 -> 570 MB; at 6 GB of input CPU 5122 -> 2764 s, shuffle 22.51 -> 9.79 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 75 -> 44 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1711 -> 906 s, shuffle 5.99 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 82 -> 33 s, peak JVM execution memory of a task 881 -> 570 MB.

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherwire.functions import floor_instant, is_finite, seconds_between
+from weatherwire.functions import is_finite, seconds_between
 from weatherwire.operators.messages import entry_dedup
 from weatherwire.operators.readings import finite_values, sensor_values
-from weatherwire.operators.scan import PART, cut, day_bucket, equal_runs, with_neighbors
+from weatherwire.operators.scan import PART, cut, equal_runs, with_neighbors
 from weatherwire.spec import DEFAULT_SPEC, FeedSpec
 
 SERIES = ["channel_id", "Sensor"]
@@ -130,51 +130,33 @@ def regular_grid(elements: DataFrame, step_s: int = 600, max_age_s: int = 3600)
     each point forward for at most ``max_age_s`` seconds.
 
     Only the last element between two grid points can be carried, so elements are first
-    reduced to one a step, before any shuffle by day. Grid points are generated per
-    (series, day) and merged with the elements of the same day in one sorted pass; the
-    last element of the previous day is the only carry a point can need, since
-    ``max_age_s`` is under a day."""
-    assert max_age_s < 86400 and 86400 % step_s == 0
-    el = F.struct("event_time", "entry_id", "Value")
-    step = F.ceil(F.unix_micros("event_time") / F.lit(step_s * 1_000_000))
-    e = elements.groupBy(*SERIES, step.alias("_step")).agg(F.max(el).alias("_e"), F.min("event_time").alias("_t0"))
-    e = e.select(*SERIES, "_t0", "_e.*").withColumn("_day", day_bucket(F.col("event_time")))
-    bounds = e.groupBy(*SERIES).agg(
-        floor_instant(F.min("_t0"), step_s).alias("_g0"),
-        floor_instant(F.max("event_time"), step_s).alias("_g1"),
-    )
-    days = bounds.select(
-        *SERIES, "_g0", "_g1",
-        F.explode(F.sequence(day_bucket(F.col("_g0")), day_bucket(F.col("_g1")))).alias("_day"),
-    )
-    per_day = 86400 // step_s
-    grid = days.select(
-        *SERIES, "_day", "_g0", "_g1",
-        F.explode(F.sequence(F.lit(0), F.lit(per_day - 1))).alias("_i"),
-    ).select(
-        *SERIES, "_day",
-        F.timestamp_seconds(F.col("_day") * 86400 + F.col("_i") * step_s).alias("t"),
-        "_g0", "_g1",
-    ).where(F.col("t").between(F.col("_g0"), F.col("_g1"))).drop("_g0", "_g1")
-
-    rows = e.select(*SERIES, "_day", F.col("event_time").alias("_ts"), F.lit(0).alias("_kind"),
-                    F.col("entry_id").alias("_eid"), el.alias("_el")).unionByName(
-        grid.select(*SERIES, "_day", F.col("t").alias("_ts"), F.lit(1).alias("_kind"),
-                    F.lit(None).cast("bigint").alias("_eid"),
-                    F.lit(None).cast(e.select(el.alias("x")).schema["x"].dataType).alias("_el"))
-    )
-    w = Window.partitionBy(*SERIES, "_day").orderBy("_ts", "_kind", "_eid").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    scanned = rows.withColumn("_src", F.last("_el", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
-    last_of_day = e.groupBy(*SERIES, (F.col("_day") + 1).alias("_day")).agg(F.max(el).alias("_carry"))
-    joined = scanned.join(last_of_day, [*SERIES, "_day"], "left")
-    src = F.coalesce(F.col("_src"), F.col("_carry"))
-    fresh = seconds_between(F.col("_ts"), src["event_time"]) <= max_age_s
-    return joined.select(
-        *SERIES, F.col("_ts").alias("t"),
-        F.when(fresh, src["event_time"]).alias("source_time"),
-        F.when(fresh, src["Value"]).alias("value"),
+    reduced to one a step, before any shuffle by series. A series then has a row a step at
+    most, whatever it sends, so one window holds it. Each row stands for the grid points up
+    to the next one. The points can be far more than the elements, so they are made last,
+    after every shuffle."""
+    assert 86400 % step_s == 0
+    step, day = F.lit(step_s * 1_000_000).cast("long"), F.lit(86_400_000_000)
+    down, up = (lambda us: us - F.pmod(us, step)), (lambda us: us + F.pmod(-us, step))
+    at = F.unix_micros("event_time")
+    newest = F.max(F.struct("event_time", "entry_id", "Value"))
+    e = elements.groupBy(*SERIES, up(at).alias("_step")).agg(newest.alias("_e"), F.min(at).alias("_first"))
+
+    along = Window.partitionBy(*SERIES).orderBy("_first")
+    opens, following = F.lag("_first").over(along).isNull(), F.lead("_first").over(along)
+    spans = e.select(*SERIES, "_first", "_e.event_time", "_e.Value").select(
+        *SERIES, "event_time", "Value",
+        F.when(opens, down(F.col("_first"))).otherwise(up(at)).alias("_from"),
+        F.coalesce(up(following) - step, down(at)).alias("_to"),
+    ).where(F.col("_from") <= F.col("_to"))
+
+    # A silence may last for years, so a list holds only its days or the points of one day.
+    midnight = lambda us: us - F.pmod(us, day)
+    days = spans.select("*", F.explode(F.sequence(midnight(F.col("_from")), midnight(F.col("_to")), day)).alias("_day"))
+    points = F.sequence(F.greatest("_from", "_day"), F.least("_to", F.col("_day") + day - step), step)
+    grid = days.select(*SERIES, "event_time", "Value", F.explode(points).alias("_us")).withColumn("t", F.timestamp_micros("_us"))
+    fresh = seconds_between(F.col("t"), F.col("event_time")).between(0, max_age_s)
+    return grid.select(
+        *SERIES, "t", F.when(fresh, F.col("event_time")).alias("source_time"), F.when(fresh, F.col("Value")).alias("value")
     )
 
 
