@@ -19,6 +19,7 @@ from weatherwire.operators import outages as O
 from weatherwire.operators import trends as T
 from weatherwire.plans import monitoring
 from weatherwire.spec import TOPIC_SCHEMA
+from weatherwire.streaming import runs
 
 START, HOUR, DAY = dt.datetime(2024, 1, 1), dt.timedelta(hours=1), dt.timedelta(days=1)
 
@@ -101,6 +102,21 @@ def test_history_and_senders_of_the_tables(spark, data_root, folder):
     assert keyless.where("(candidates = 1) != (channel_id IS NOT NULL)").count() == 0
 
 
+def test_changes_are_found_in_one_reading(spark, tmp_path, monkeypatch):
+    """Rows with a null key never match an earlier report."""
+    log, fields = str(tmp_path / "log"), "k long, v string"
+    runs.log_changes(spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (None, "n")], fields), log, 0, ["k"])
+    written = []
+    monkeypatch.setattr(runs, "write_batch_version", lambda rows, log, batch_id: written.append(rows))
+    current = spark.createDataFrame([(1, "a"), (2, "x"), (4, None), (None, "n")], fields)
+    runs.log_changes(current, log, 1, ["k"])
+    runs.log_changes(current, log, 1, ["k"], within=current)
+    changed = [(2, "x", False), (4, None, False), (None, "n", False)]
+    assert_same_rows(rows_of(written[0]), [*changed, (3, None, True), (None, "n", True)])
+    assert_same_rows(rows_of(written[1]), changed)
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
 def plain_shared(outages, neighbors):
     """Looks at every moment at which something begins or ends, and between them."""
     out = lambda c, low, high: any(o[0] == c and o[1] < high and low < o[2] for o in outages)

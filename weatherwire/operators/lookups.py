@@ -49,11 +49,13 @@ def entry_history(records: DataFrame, sources: list[str], spec: FeedSpec = DEFAU
     """Each feed entry once, in the version that arrived last (ties: the greatest text), with
     the sources that hold it and its number of different versions. ``records`` has parsed
     payloads of all ``sources`` with ``channel_id``, ``source``, ``arrived_at`` and ``text``."""
-    compared = [spec.time_field, *spec.sensor_fields]
-    newest = F.max(F.struct("arrived_at", "text", "event_time", *compared))
-    entries = records.where(F.col("channel_id").isNotNull() & F.col(spec.id_field).isNotNull()).groupBy("channel_id", spec.id_field).agg(
-        newest.alias("_v"), *[F.bool_or(F.col("source") == s).alias(f"in_{s}") for s in sources], F.count_distinct(F.struct(*compared)).alias("versions")
-    )
-    return entries.select("channel_id", spec.id_field, "_v.*", *[f"in_{s}" for s in sources], "versions").select(
-        "channel_id", spec.id_field, spec.time_field, "event_time", *_measures(spec), *[f"in_{s}" for s in sources], "versions"
+    compared, held = [spec.time_field, *spec.sensor_fields], [f"in_{s}" for s in sources]
+    known = records.where(F.col("channel_id").isNotNull() & F.col(spec.id_field).isNotNull())
+    # Records are first merged by version, so that a version's fields are shuffled once and an
+    # entry that is fetched over and over is merged before the shuffle.
+    versions = known.groupBy("channel_id", spec.id_field, *compared).agg(
+        F.max(F.struct("arrived_at", "text", "event_time")).alias("_v"), *[F.bool_or(F.col("source") == s).alias(f"in_{s}") for s in sources]
     )
+    newest = F.max(F.struct("_v.arrived_at", "_v.text", spec.time_field, "_v.event_time", *_measures(spec)))
+    entries = versions.groupBy("channel_id", spec.id_field).agg(newest.alias("_v"), *[F.bool_or(h).alias(h) for h in held], F.count("*").alias("versions"))
+    return entries.select("channel_id", spec.id_field, "_v.*", *held, "versions").drop("arrived_at", "text")

@@ -119,13 +119,15 @@ def log_changes(current: DataFrame, log: str, batch_id: int, keys: list[str], wi
     """Write to ``log`` what differs between ``current`` and the reports of earlier batches:
     new and changed ones, and those that no longer hold, marked ``withdrawn``. With ``within``,
     only reports under its keys can be withdrawn."""
-    spark, values = current.sparkSession, [c for c in current.columns if c not in keys]
+    values = [c for c in current.columns if c not in keys]
     now = current.withColumn("withdrawn", F.lit(False))
     if batch_id > 0:
-        before = latest_version(spark, log, keys, before=batch_id).where(~F.col("withdrawn")).select(*keys, F.struct(*values).alias("_before"))
-        now = now.join(before, keys, "left").where(~F.struct(*values).eqNullSafe(F.col("_before"))).drop("_before")
-        gone = before.join(current.select(*keys), keys, "left_anti").select(*keys, "_before.*", F.lit(True).alias("withdrawn"))
-        now = now.unionByName(gone if within is None else gone.join(within.select(*keys), keys, "left_semi"))
+        before = latest_version(current.sparkSession, log, keys, before=batch_id).where(~F.col("withdrawn")).select(*keys, F.struct(*values).alias("_before"))
+        both = current.select(*keys, F.struct(*values).alias("_now")).join(before, keys, "full").where(~F.col("_now").eqNullSafe(F.col("_before")))
+        now = both.select(*keys, F.coalesce("_now", "_before").alias("_v"), F.col("_now").isNull().alias("withdrawn")).select(*keys, "_v.*", "withdrawn")
+        if within is not None:
+            gone = now.where(F.col("withdrawn")).join(within.select(*keys), keys, "left_semi")
+            now = now.where(~F.col("withdrawn")).unionByName(gone)
     write_batch_version(now, log, batch_id)
 
 
