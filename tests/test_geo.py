@@ -1,8 +1,12 @@
-"""Nearest stations against all pairs, with a city full of stations made up for the test."""
+"""Nearest stations against all pairs, and stations against their neighbours, made up for the test."""
+
+import datetime as dt
 
 import numpy as np
 
+from tests.compare import assert_same_rows
 from weatherwire.operators import geo
+from weatherwire.operators.trends import drift
 
 
 def test_a_crowded_city_is_searched_in_small_cells(spark):
@@ -27,3 +31,25 @@ def test_a_crowded_city_is_searched_in_small_cells(spark):
     size = geo._first_cell(points, 0.01, 30)
     assert geo.SMALLEST_CELL < size < 0.001
     assert geo._cells(points, size, "").groupBy("cell").count().where("count > 60").count() == 0
+
+
+def test_neighbor_deviation_equals_the_rule_in_one_reading(spark):
+    """A neighbour listed twice counts twice; hours that only one side has are left out."""
+    hour = lambda h: dt.datetime(2024, 1, 1, h)
+    means = {(1, 0): 10.0, (1, 1): 11.0, (2, 0): 12.0, (3, 0): 18.0, (3, 1): 5.0, (3, 2): 7.0, (4, 0): 1.0, (4, 2): 2.0}
+    near = [(1, 2), (1, 3), (2, 1), (2, 1), (2, 3), (3, 4), (5, 1)]
+    hourly = spark.createDataFrame([(c, hour(h), m) for (c, h), m in means.items()], "channel_id long, hour timestamp, mean_value double")
+    found = geo.neighbor_deviation(hourly, spark.createDataFrame(near, "channel_id long, neighbor_id long"))
+    want = []
+    for (c, h), m in means.items():
+        theirs = [means[n, h] for own, n in near if own == c and (n, h) in means]
+        if theirs:
+            want.append((c, hour(h), m, sum(theirs) / len(theirs), len(theirs), m - sum(theirs) / len(theirs)))
+    assert_same_rows([tuple(r) for r in found.collect()], want)
+    scans = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LogicalRDD" in line and "mean_value" in line]
+    assert len(scans) == 1
+
+
+def test_drift_shuffles_once_by_channel(spark):
+    plan = drift(spark.createDataFrame([], "channel_id long, hour timestamp, deviation double"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

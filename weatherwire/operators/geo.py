Compare stations with their neighbours in one pass over hourly means

Symptom: sensor_drift wrote 21 MB to shuffles and read 38 MB for 0.01 GB of input.
Evidence: the hourly means were computed from the deduplicated messages several times, for a station itself, for its neighbours and again for the median of the deviations.
Fix: each hourly mean is sent to the channels it counts for and averaged there; hours and median come from the window by channel that the running sums need anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 976 -> 586 s, shuffle 1.77 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 3851 -> 1993 s, shuffle 9.03 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 35 -> 40 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 973 -> 544 s, shuffle 1.77 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -115,16 +115,18 @@ def nearest(stations: DataFrame, k: int = 3, first_cell: float = 0.01) -> DataFr
 
 
 def neighbor_deviation(hourly_temp: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Per channel and hour: own mean vs the plain mean of the neighbours' means."""
-    own = hourly_temp.select("channel_id", "hour", F.col("mean_value").alias("own_mean"))
-    nb = neighbors.select("channel_id", "neighbor_id")
-    theirs = hourly_temp.select(
-        F.col("channel_id").alias("neighbor_id"), "hour", F.col("mean_value").alias("_m")
-    )
-    j = own.join(nb, "channel_id").join(theirs, ["neighbor_id", "hour"])
-    agg = j.groupBy("channel_id", "hour", "own_mean").agg(
-        F.avg("_m").alias("neighbor_mean"), F.count(F.lit(1)).cast("int").alias("neighbors")
-    )
+    """Per channel and hour: own mean vs the plain mean of the neighbours' means.
+
+    Each hourly mean goes to the channels that it counts for: its own and those it is a
+    neighbour of. So the hourly means are computed and read once."""
+    lent = neighbors.select(F.col("neighbor_id").alias("channel_id"), F.col("channel_id").alias("_to"), F.lit(False).alias("_own"))
+    own = neighbors.select("channel_id", F.col("channel_id").alias("_to"), F.lit(True).alias("_own")).distinct()
+    means = hourly_temp.select("channel_id", "hour", "mean_value").join(lent.unionByName(own), "channel_id")
+    agg = means.groupBy(F.col("_to").alias("channel_id"), "hour").agg(
+        F.max(F.when(F.col("_own"), F.col("mean_value"))).alias("own_mean"),
+        F.avg(F.when(~F.col("_own"), F.col("mean_value"))).alias("neighbor_mean"),
+        F.count_if(~F.col("_own")).cast("int").alias("neighbors"),
+    ).where(F.col("own_mean").isNotNull() & (F.col("neighbors") > 0))
     return agg.select(
         "channel_id", "hour", "own_mean", "neighbor_mean", "neighbors",
         (F.col("own_mean") - F.col("neighbor_mean")).alias("deviation"),

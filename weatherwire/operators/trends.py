@@ -18,12 +18,14 @@ def drift(deviations: DataFrame, least_hours: int = 10, limit: float = 3.0, slac
     Differences from the channel's median, limited to ±``limit`` and less ``slack``, are added
     up; a negative sum starts again at 0. That sum is the prefix sum above its running
     minimum. A channel has a row an hour at most, whatever it sends, so one window
-    holds it."""
+    holds it, and all steps share one shuffle by channel."""
     series = Window.partitionBy("channel_id")
-    middle = deviations.groupBy("channel_id").agg(F.count("*").alias("hours"), F.median("deviation").alias("_median")).where(F.col("hours") >= least_hours)
+    known = deviations.where(F.col("channel_id").isNotNull()).select(
+        "channel_id", "hour", "deviation", F.count("*").over(series).alias("hours"), F.median("deviation").over(series).alias("_median")
+    ).where(F.col("hours") >= least_hours)
     off = F.greatest(F.lit(-limit), F.least(F.lit(limit), F.col("deviation") - F.col("_median")))
     toward = lambda name, step: F.struct(F.lit(name).alias("direction"), (step - slack).alias("_step"))
-    steps = deviations.join(middle, "channel_id").select("channel_id", "hour", "hours", F.inline(F.array(toward("up", off), toward("down", -off))))
+    steps = known.select("channel_id", "hour", "hours", F.inline(F.array(toward("up", off), toward("down", -off))))
 
     along = Window.partitionBy("channel_id", "direction").orderBy("hour")
     sums = steps.withColumn("_prefix", F.sum("_step").over(along))
